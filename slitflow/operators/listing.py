@@ -88,3 +88,62 @@ def tags_in_several_nights(images: DataFrame) -> DataFrame:
             .agg(F.count_distinct("night").alias("n_nights"),
                  F.array_sort(F.collect_set("night")).alias("nights"))
             .where(F.col("n_nights") >= 2))
+
+
+# DuckDB statements over the raw_frames table that state what the listing
+# returns for the default root; the tests compare the Spark jobs with them.
+_ROOT_SQL = DEFAULT_ROOT + "/"
+
+LATEST_FRAME_VERSIONS_SQL = """
+SELECT path,
+       max(modification_time) AS modification_time,
+       arg_max(length, modification_time) AS length,
+       count(*) AS n_deliveries,
+       count(DISTINCT modification_time) AS n_versions
+FROM raw_frames
+GROUP BY path
+"""
+
+_CLASSIFIED_SQL = f"""
+WITH v AS (
+  SELECT path, max(modification_time) AS modification_time,
+         arg_max(length, modification_time) AS length
+  FROM raw_frames GROUP BY path
+), r AS (
+  SELECT *, CASE WHEN starts_with(path, '{_ROOT_SQL}')
+                 THEN substr(path, {len(_ROOT_SQL) + 1}) END AS rest
+  FROM v
+), p AS (
+  SELECT *, coalesce(regexp_full_match(rest, '[0-9]{{8}}/[^/]+'), false) AS placed,
+         regexp_extract(rest, '^([0-9]{{8}})/([^/]+)$', 1) AS night0,
+         regexp_extract(rest, '^([0-9]{{8}})/([^/]+)$', 2) AS tag0
+  FROM r
+)
+SELECT path, modification_time, length,
+       CASE WHEN placed THEN night0 END AS night,
+       CASE WHEN placed THEN tag0 END AS tag,
+       CASE WHEN NOT placed THEN 'wrong_place'
+            WHEN NOT suffix(tag0, '.fits') THEN 'not_fits'
+            WHEN starts_with(tag0, '_') THEN 'hidden'
+            WHEN length <= 0 THEN 'empty' END AS reason
+FROM p
+"""
+
+LIST_CAMPAIGN_SQL = f"""
+SELECT night, tag, path, modification_time, length
+FROM ({_CLASSIFIED_SQL}) c
+WHERE reason IS NULL
+"""
+
+IGNORED_PATHS_SQL = f"""
+SELECT path, reason
+FROM ({_CLASSIFIED_SQL}) c
+WHERE reason IS NOT NULL
+"""
+
+TAGS_IN_SEVERAL_NIGHTS_SQL = f"""
+SELECT tag, count(DISTINCT night) AS n_nights, list_sort(list(DISTINCT night)) AS nights
+FROM ({LIST_CAMPAIGN_SQL}) l
+GROUP BY tag
+HAVING count(DISTINCT night) >= 2
+"""

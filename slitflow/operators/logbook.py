@@ -90,3 +90,65 @@ def repeated_logbook_lines(text: DataFrame) -> DataFrame:
             .join(distinct_counts, "tag", "left")
             .where(F.col("tag").isNotNull())
             .select("tag", "n_lines", "n_distinct", (F.col("n_distinct") > 1).alias("conflicting")))
+
+
+# DuckDB statements over the logbook table that state what the parsers
+# return; the tests compare the Spark jobs with them.
+def _clean_sql(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN lower({t}) IN ('', '-', '?', 'nan') THEN NULL ELSE {t} END"
+
+
+def _integral_sql(c: str) -> str:
+    d = f"TRY_CAST({c} AS DOUBLE)"
+    return (f"CASE WHEN {d} IS NOT NULL AND NOT isnan({d}) AND {d} = floor({d}) "
+            f"AND abs({d}) < 2147483648 THEN CAST({d} AS INTEGER) END")
+
+
+_TS_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+
+
+def _timestamp_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, '{_TS_PATTERN}') "
+            f"THEN TRY_CAST(replace({c}, 'T', ' ') || '+00' AS TIMESTAMPTZ) END")
+
+
+_CLEAN_LINES_SQL = ("SELECT DISTINCT " + ", ".join(f"{_clean_sql(c)} AS {c}" for c in LOGBOOK_COLUMNS)
+                    + " FROM logbook")
+
+READ_LOGBOOK_SQL = f"""
+SELECT tag, {_timestamp_sql('date_obs')} AS date_obs, target,
+       {_integral_sql('xpos')} AS xpos, {_integral_sql('ypos')} AS ypos,
+       TRY_CAST(exptime AS DOUBLE) AS exptime, TRY_CAST(airmass AS DOUBLE) AS airmass,
+       filter, disperser, TRY_CAST(seeing AS DOUBLE) AS seeing,
+       coalesce(skip = '1', false) AS skip, comment
+FROM ({_CLEAN_LINES_SQL}) c
+WHERE tag IS NOT NULL
+"""
+
+LOGBOOK_QUARANTINE_SQL = f"""
+WITH c AS ({_CLEAN_LINES_SQL}),
+cells AS (
+  SELECT tag, 'xpos' AS column_name, xpos AS raw_value, {_integral_sql('xpos')} IS NULL AS bad FROM c
+  UNION ALL SELECT tag, 'ypos', ypos, {_integral_sql('ypos')} IS NULL FROM c
+  UNION ALL SELECT tag, 'exptime', exptime, TRY_CAST(exptime AS DOUBLE) IS NULL FROM c
+  UNION ALL SELECT tag, 'airmass', airmass, TRY_CAST(airmass AS DOUBLE) IS NULL FROM c
+  UNION ALL SELECT tag, 'seeing', seeing, TRY_CAST(seeing AS DOUBLE) IS NULL FROM c
+  UNION ALL SELECT tag, 'date_obs', date_obs, {_timestamp_sql('date_obs')} IS NULL FROM c
+)
+SELECT DISTINCT tag, column_name, raw_value
+FROM cells
+WHERE tag IS NOT NULL AND raw_value IS NOT NULL AND bad
+"""
+
+REPEATED_LOGBOOK_LINES_SQL = f"""
+WITH raw AS (
+  SELECT {", ".join(f"{_clean_sql(c)} AS {c}" for c in LOGBOOK_COLUMNS)} FROM logbook
+), n AS (
+  SELECT tag, count(*) AS n_lines FROM raw WHERE tag IS NOT NULL GROUP BY tag HAVING count(*) >= 2
+), d AS (
+  SELECT tag, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM raw) x GROUP BY tag
+)
+SELECT n.tag, n.n_lines, d.n_distinct, d.n_distinct > 1 AS conflicting
+FROM n JOIN d USING (tag)
+"""

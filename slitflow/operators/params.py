@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slitflow.operators.listing import LIST_CAMPAIGN_SQL
+from slitflow.operators.logbook import READ_LOGBOOK_SQL
+
 
 def with_params(images: DataFrame, logbook: DataFrame) -> DataFrame:
     """Add the logbook line of each image (by exact tag) and its usable flag.
@@ -62,3 +65,46 @@ def campaign_manifest_by_night(params: DataFrame) -> DataFrame:
                  F.sum("length").cast("long").alias("total_bytes"),
                  F.count_if(F.col("logged")).alias("n_logged"),
                  F.count_if(F.col("usable")).alias("n_usable")))
+
+
+# DuckDB statements over raw_frames and logbook that state what the lookups
+# return for the default root; the tests compare the Spark jobs with them.
+_LOGBOOK = f"({READ_LOGBOOK_SQL})"
+_IMAGES = f"({LIST_CAMPAIGN_SQL})"
+
+_PARAMS_SQL = f"""
+SELECT i.night, i.tag, i.length, l.tag IS NOT NULL AS logged,
+       (l.tag IS NOT NULL AND NOT l.skip AND l.target IS NOT NULL
+        AND l.xpos IS NOT NULL AND l.ypos IS NOT NULL) AS usable,
+       l.target AS l_target, l.xpos AS l_xpos, l.ypos AS l_ypos
+FROM {_IMAGES} i LEFT JOIN {_LOGBOOK} l ON i.tag = l.tag
+"""
+
+IMAGE_PARAMS_SQL = f"""
+SELECT night, tag,
+       CASE WHEN usable THEN l_target END AS target,
+       CASE WHEN usable THEN l_xpos END AS xpos,
+       CASE WHEN usable THEN l_ypos END AS ypos,
+       usable
+FROM ({_PARAMS_SQL}) p
+"""
+
+UNLOGGED_FRAMES_SQL = f"""
+SELECT i.night, i.tag, i.path
+FROM {_IMAGES} i
+WHERE NOT EXISTS (SELECT 1 FROM {_LOGBOOK} l WHERE l.tag = i.tag)
+"""
+
+ORPHAN_LOGBOOK_LINES_SQL = f"""
+SELECT l.tag, l.target, l.date_obs
+FROM {_LOGBOOK} l
+WHERE NOT EXISTS (SELECT 1 FROM {_IMAGES} i WHERE i.tag = l.tag)
+"""
+
+CAMPAIGN_MANIFEST_BY_NIGHT_SQL = f"""
+SELECT night, count(*) AS n_files, CAST(sum(length) AS BIGINT) AS total_bytes,
+       count(*) FILTER (WHERE logged) AS n_logged,
+       count(*) FILTER (WHERE usable) AS n_usable
+FROM ({_PARAMS_SQL}) p
+GROUP BY night
+"""

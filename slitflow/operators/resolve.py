@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slitflow.functions.columns import bounded_broadcast, name_key, trimmed
+from slitflow.operators.params import IMAGE_PARAMS_SQL
 
 # Largest name index (catalog names plus aliases) that is broadcast.
 MAX_BROADCAST_NAMES = 2_000_000
@@ -40,3 +41,35 @@ def unresolved_target_names(resolved: DataFrame) -> DataFrame:
             .groupBy("name_key")
             .agg(F.count(F.lit(1)).alias("n_images"),
                  F.array_sort(F.collect_set(trimmed("target"))).alias("spellings")))
+
+
+# DuckDB statements over raw_frames, logbook and targets that state what the
+# resolution returns for the default root; the tests compare with them.
+_NAME_INDEX_SQL = """
+SELECT upper(regexp_replace(name, '\\s+', '', 'g')) AS name_key,
+       min(target) AS catalog_target
+FROM (SELECT target, unnest(list_prepend(target, aliases)) AS name FROM targets) n
+GROUP BY 1
+"""
+
+_RESOLVED_SQL = f"""
+SELECT p.night, p.tag, p.target, x.catalog_target, t.ra_deg, t.dec_deg,
+       x.catalog_target IS NOT NULL AS resolved,
+       upper(regexp_replace(p.target, '\\s+', '', 'g')) AS name_key
+FROM ({IMAGE_PARAMS_SQL}) p
+LEFT JOIN ({_NAME_INDEX_SQL}) x ON upper(regexp_replace(p.target, '\\s+', '', 'g')) = x.name_key
+LEFT JOIN targets t ON t.target = x.catalog_target
+WHERE p.usable
+"""
+
+RESOLVE_TARGETS_SQL = f"""
+SELECT night, tag, target, catalog_target, ra_deg, dec_deg, resolved FROM ({_RESOLVED_SQL}) r
+"""
+
+UNRESOLVED_TARGET_NAMES_SQL = f"""
+SELECT name_key, count(*) AS n_images,
+       list_sort(list(DISTINCT regexp_replace(target, '^\\s+|\\s+$', '', 'g'))) AS spellings
+FROM ({_RESOLVED_SQL}) r
+WHERE NOT resolved
+GROUP BY name_key
+"""

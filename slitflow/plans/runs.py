@@ -150,25 +150,30 @@ def merge_redelivered(spark: SparkSession, raw: DataFrame, logbook_text: DataFra
     """Upsert a spectra table after re-deliveries.
 
     ``used_versions`` gives (night, tag, modification_time) of the version each
-    stored spectrum was extracted from. Images whose newest version differs
+    stored image was extracted from. Images whose newest version differs
     lose all their rows and get the rows of the newest version (none if it is
-    no longer ok); other images keep theirs. Returns the merged table.
+    no longer ok); images no longer in the listing lose their rows; other
+    images keep theirs untouched. Returns the merged table.
     """
     images = campaign_images(raw, root)
-    changed = (images.join(used_versions.withColumnRenamed("modification_time", "used_time"),
-                           ["night", "tag"], "left")
+    used = used_versions.select("night", "tag", F.col("modification_time").alias("used_time"))
+    changed = (images.join(used, ["night", "tag"], "left")
                .where(F.col("used_time").isNull() | (F.col("used_time") != F.col("modification_time")))
                .drop("used_time"))
+    gone = used.join(images.select("night", "tag"), ["night", "tag"], "left_anti").select("night", "tag")
     results = image_outcomes(raw, logbook_text, targets, root, images=changed)
     ensure_checkpoint_dir(spark)
     results = results.checkpoint(eager=True)
-    _upsert_spectra(spark, results, spectra_dir)
+    _upsert_spectra(spark, results, spectra_dir, gone)
     return read_by_night(spark, spectra_dir, schemas.SPECTRA).where(F.col("tag").isNotNull())
 
 
-def _upsert_spectra(spark: SparkSession, results: DataFrame, spectra_dir: str) -> None:
+def _upsert_spectra(spark: SparkSession, results: DataFrame, spectra_dir: str,
+                    removed: DataFrame | None = None) -> None:
     keys = results.select("night", "tag")
-    nights = results.select("night").distinct()
+    if removed is not None:
+        keys = keys.unionByName(removed)
+    nights = keys.select("night").distinct()
     old = _read_or_empty(spark, spectra_dir, schemas.SPECTRA).join(nights, "night", "left_semi")
     merged = (old.join(keys, ["night", "tag"], "left_anti")
               .unionByName(spectra_of(results).select(*schemas.SPECTRA.fieldNames()))
