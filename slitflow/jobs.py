@@ -20,7 +20,7 @@ from slitflow.operators import headers as hdr
 from slitflow.operators import listing, logbook as lb, outcomes as oc, params as pm, resolve as rs
 from slitflow.operators import spectra as sp
 from slitflow.operators import shapes
-from slitflow.operators.frames import attach_content, dedupe_copies, frame_products
+from slitflow.operators.frames import decode_work
 from slitflow.operators.safe_map import apply_with_outcomes as safe_apply
 from slitflow.operators.safe_map import measure_frame
 from slitflow.plans import campaign as cp
@@ -50,9 +50,8 @@ def _results(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> Data
 def _listed_content(spark: SparkSession, folder: str, root: str, want, min_axes: int = 2) -> DataFrame:
     """Newest bytes of every campaign image decoded once into ``want`` products."""
     raw = src.read_raw_frames(spark, folder)
-    images = listing.campaign_images(raw, root).select("path", "modification_time", "n_copies", "night", "tag")
-    decoded = frame_products(attach_content(images, raw), want, min_axes=min_axes)
-    return dedupe_copies(decoded, ["path", "modification_time"])
+    images = listing.campaign_images(raw, root).select("path", "modification_time", "copy", "night", "tag")
+    return decode_work(images, raw, want, min_axes=min_axes)
 
 
 # Listing and logbook -------------------------------------------------------

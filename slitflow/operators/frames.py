@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slitflow.functions import fits
+from slitflow.session import ensure_checkpoint_dir
 
 # Extraction window: 64 bins along x, rows ypos-4 .. ypos+4.
 WINDOW_LENGTH = 64
@@ -72,46 +73,71 @@ def _ship_code() -> None:
     cloudpickle.register_pickle_by_value(slitflow)
 
 
-def attach_content(work: DataFrame, raw: DataFrame,
-                   limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Join image bytes to work items on (path, modification_time) without a shuffle.
+def estimated_bytes(df: DataFrame) -> int:
+    """Upper estimate of a small table's size in a broadcast: strings plus 64 bytes a row."""
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    size = F.sum(F.lit(64) + sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in strings), F.lit(0)))
+    return int(df.agg(size).first()[0] or 0)
 
-    The work items are broadcast when their estimated size is within
-    ``limit_bytes``. Otherwise they are cut into hash slices of path that each
-    fit, and every slice is broadcast against the matching slice of the raw
-    scan: the bytes are re-scanned once per slice but still never shuffled.
-    Identical delivery copies all match; ``dedupe_copies`` removes them after
-    the Python pass, when the rows are small.
+
+def attach_content(work: DataFrame, raw: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
+                   materialize: bool = True) -> tuple[DataFrame, bool]:
+    """Join image bytes to work items without shuffling the bytes.
+
+    Returns (rows, unique). When the work items carry a ``copy`` (a delivery
+    record chosen among identical copies) and ``raw`` carries delivery ids,
+    the join is on that record, so each image gets exactly one row
+    (unique=True). Otherwise it is on (path, modification_time) and identical
+    copies all match (unique=False).
+
+    The work items are first checkpointed (unless ``materialize`` is false
+    because the caller already did), so the metadata pipeline runs once and
+    a lost executor during the long decoding stage never recomputes it. They
+    are broadcast when their estimated size is within ``limit_bytes``;
+    otherwise they are cut into hash slices of path that each fit, and every
+    slice is broadcast against the matching slice of the raw scan: the bytes
+    are re-scanned once per slice but still never shuffled.
     """
-    strings = [f.name for f in work.schema.fields if isinstance(f.dataType, T.StringType)]
-    size_expr = F.sum(F.lit(64) + sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in strings), F.lit(0)))
-    n_rows, est = work.agg(F.count(F.lit(1)), size_expr).first()
-    est = est or 0
-    payload = raw.select("path", "modification_time", "content")
-    if est <= limit_bytes:
-        return payload.join(F.broadcast(work), ["path", "modification_time"], "inner")
-    slices = int(math.ceil(est / limit_bytes))
-    bucket = F.pmod(F.xxhash64("path"), F.lit(slices))
-    parts = [
-        payload.where(bucket == i).join(F.broadcast(work.where(bucket == i)),
-                                        ["path", "modification_time"], "inner")
-        for i in range(slices)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def dedupe_copies(df: DataFrame, keys: list[str], copies_col: str = "n_copies") -> DataFrame:
-    """Keep one row per key among identical delivery copies.
-
-    Only images delivered more than once go through the (map-side
-    pre-aggregated) de-duplication; the rest pass through untouched.
+    if materialize:
+        ensure_checkpoint_dir(work.sparkSession)
+        work = work.checkpoint(eager=True)
+    by_copy = ("copy" in work.columns and "delivery_row" in raw.columns
+               and "delivery_file" in raw.columns)
+    if by_copy:
+        work = work.select("*", F.col("copy.delivery_file").alias("delivery_file"),
+                           F.col("copy.delivery_row").alias("delivery_row")).drop("copy")
+        keys = ["delivery_file", "delivery_row"]
+        payload = raw.select(*keys, "content")
+    else:
+        work = work.drop("copy")
+        keys = ["path", "modification_time"]
+        payload = raw.select(*keys, "content")
+    est = estimated_bytes(work)
+    slices = max(1, int(math.ceil(est / limit_bytes)))
+    if slices == 1:
+        out = payload.join(F.broadcast(work), keys, "inner")
+    else:
+        bucket = F.pmod(F.xxhash64(keys[0]), F.lit(slices))
+        parts = [payload.where(bucket == i).join(F.broadcast(work.where(bucket == i)), keys, "inner")
+                 for i in range(slices)]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+    if by_copy:
+        out = out.drop("delivery_file", "delivery_row")
+    return out, by_copy
+
+
+def decode_work(work: DataFrame, raw: DataFrame, want, min_axes: int = 2,
+                materialize: bool = True, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Decode the newest bytes of each work item once into the ``want`` products.
+
+    If the bytes could not be fetched one copy per image, identical copies are
+    removed after decoding, when the rows are small.
     """
-    single = df.where(F.col(copies_col) <= 1)
-    multi = df.where(F.col(copies_col) > 1).dropDuplicates(keys)
-    return single.unionByName(multi)
+    rows, unique = attach_content(work, raw, limit_bytes, materialize)
+    out = frame_products(rows, want, min_axes=min_axes)
+    return out if unique else out.dropDuplicates(["path", "modification_time"])
 
 
 def _list_array(arrays, value_type):

@@ -17,19 +17,31 @@ from slitflow import DEFAULT_ROOT
 CAMPAIGN_PATH = r"^([0-9]{8})/([^/]+)$"
 
 
+COPY_TYPE = "struct<delivery_file:string,delivery_row:bigint>"
+
+
+def _copy_id(raw: DataFrame):
+    """One delivery record among identical copies, when the rows carry an identity."""
+    if "delivery_row" in raw.columns and "delivery_file" in raw.columns:
+        return F.min(F.struct("delivery_file", "delivery_row"))
+    return F.lit(None).cast(COPY_TYPE)
+
+
 def file_versions(raw: DataFrame) -> DataFrame:
-    """One row per (path, modification_time) with its copy count and length."""
+    """One row per (path, modification_time): copy count, length and one chosen copy."""
     return (raw.groupBy("path", "modification_time")
-            .agg(F.count(F.lit(1)).alias("n_copies"), F.max("length").alias("length")))
+            .agg(F.count(F.lit(1)).alias("n_copies"), F.max("length").alias("length"),
+                 _copy_id(raw).alias("copy")))
 
 
 def latest_frame_versions(raw: DataFrame) -> DataFrame:
     """One row per stored path: newest version, its length, delivery counts.
 
     Also carries ``n_copies`` (identical delivery records of the newest
-    version) and ``first_time`` (the oldest version), which later stages use.
+    version), ``copy`` (the one record to read) and ``first_time`` (the
+    oldest version), which later stages use.
     """
-    newest = F.struct("modification_time", "length", "n_copies")
+    newest = F.struct("modification_time", "length", "n_copies", "copy")
     return (file_versions(raw)
             .groupBy("path")
             .agg(F.max_by(newest, "modification_time").alias("v"),
@@ -41,6 +53,7 @@ def latest_frame_versions(raw: DataFrame) -> DataFrame:
                     F.col("v.length").alias("length"),
                     "n_deliveries", "n_versions",
                     F.col("v.n_copies").alias("n_copies"),
+                    F.col("v.copy").alias("copy"),
                     "first_time"))
 
 

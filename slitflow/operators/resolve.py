@@ -1,8 +1,9 @@
 """Resolving observers' target names against the catalog snapshot.
 
 The catalog is a fixed snapshot (tens to thousands of objects), so its name
-index is broadcast behind a row-count check; the image side is never
-shuffled for this join.
+index is broadcast after counting its names (one scan of the catalog, no
+shuffle); the image side is never shuffled for this join. A catalog too
+large for that falls back to a shuffle join.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slitflow.functions.columns import bounded_broadcast, name_key, trimmed
+from slitflow.functions.columns import name_key, trimmed
 from slitflow.operators.params import IMAGE_PARAMS_SQL
 
 # Largest name index (catalog names plus aliases) that is broadcast.
@@ -29,7 +30,10 @@ def name_index(targets: DataFrame) -> DataFrame:
 
 def resolve_targets(usable: DataFrame, targets: DataFrame) -> DataFrame:
     """Attach catalog data to usable images; ``resolved`` is false when no name matched."""
-    index = bounded_broadcast(name_index(targets), MAX_BROADCAST_NAMES)
+    n_names = targets.agg(F.sum(1 + F.size("aliases"))).first()[0] or 0
+    index = name_index(targets)
+    if n_names <= MAX_BROADCAST_NAMES:
+        index = F.broadcast(index)
     return (usable.withColumn("name_key", name_key("target"))
             .join(index, "name_key", "left")
             .withColumn("resolved", F.col("catalog_target").isNotNull()))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slitflow.functions import fits
-from slitflow.operators.frames import WINDOW_HALF, WINDOW_LENGTH, _ship_code, attach_content, dedupe_copies
+from slitflow.operators.frames import WINDOW_HALF, WINDOW_LENGTH, _ship_code, attach_content
 from slitflow.operators.outcomes import with_labels
 
 
@@ -38,7 +38,6 @@ RESULT_SCHEMA = T.StructType([
     T.StructField("tag", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("modification_time", T.TimestampType()),
-    T.StructField("n_copies", T.LongType()),
     T.StructField("status", T.StringType()),
     T.StructField("result", T.StringType()),
 ])
@@ -59,8 +58,8 @@ def call_safely(fn, path, target, xpos, ypos, content):
 def apply_with_outcomes(usable: DataFrame, raw: DataFrame, fn) -> DataFrame:
     """Outcome of ``fn`` for each usable image: night, tag, path, status, error, label, result."""
     _ship_code()
-    work = usable.select("path", "modification_time", "n_copies", "night", "tag", "target", "xpos", "ypos")
-    rows = attach_content(work, raw)
+    work = usable.select("path", "modification_time", "copy", "night", "tag", "target", "xpos", "ypos")
+    rows, unique = attach_content(work, raw)
 
     def run(batches):
         for pdf in batches:
@@ -69,10 +68,12 @@ def apply_with_outcomes(usable: DataFrame, raw: DataFrame, fn) -> DataFrame:
                                             pdf["content"])]
             yield pd.DataFrame({
                 "night": pdf["night"], "tag": pdf["tag"], "path": pdf["path"],
-                "modification_time": pdf["modification_time"], "n_copies": pdf["n_copies"],
+                "modification_time": pdf["modification_time"],
                 "status": [s for s, _ in out], "result": [r for _, r in out]})
 
-    applied = dedupe_copies(rows.mapInPandas(run, RESULT_SCHEMA), ["path", "modification_time"])
+    applied = rows.mapInPandas(run, RESULT_SCHEMA)
+    if not unique:
+        applied = applied.dropDuplicates(["path", "modification_time"])
     return with_labels(applied).select("night", "tag", "path", "status", "error", "label", "result")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from slitflow.functions.columns import bounded_broadcast
 from slitflow.operators.extract import WINDOW_LENGTH, aperture_pixels, background_pixels
 
 # Largest reference table (target x bin rows) that is broadcast.
@@ -43,7 +42,9 @@ def reference_arrays(reference: DataFrame, length: int = WINDOW_LENGTH) -> DataF
 
 def calibrate_spectra(arrays: DataFrame, reference: DataFrame) -> DataFrame:
     """Each spectrum bin divided by the target's reference flux; one row per bin."""
-    ref = bounded_broadcast(reference_arrays(reference), MAX_REFERENCE_ROWS)
+    ref = reference_arrays(reference)
+    if reference.limit(MAX_REFERENCE_ROWS + 1).count() <= MAX_REFERENCE_ROWS:
+        ref = F.broadcast(ref)
     joined = arrays.join(ref, "target", "left")
     rows = joined.select(
         "night", "tag", "target",

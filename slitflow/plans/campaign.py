@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from slitflow import DEFAULT_ROOT
 from slitflow.operators.extract import spectra_long, spectrum_array
-from slitflow.operators.frames import attach_content, dedupe_copies, frame_products
+from slitflow.operators.frames import decode_work
 from slitflow.operators.listing import campaign_images, file_versions
 from slitflow.operators.logbook import read_logbook
 from slitflow.operators.outcomes import status_column, with_labels
 from slitflow.operators.params import with_params
 from slitflow.operators.resolve import resolve_targets
+from slitflow.session import ensure_checkpoint_dir
 
 OUTCOME_COLUMNS = ["night", "tag", "path", "status", "error", "label"]
 
@@ -33,14 +34,16 @@ def select_version(images: DataFrame, raw: DataFrame, version: str = "newest") -
         return images
     if version != "oldest":
         raise ValueError("version must be 'newest' or 'oldest'")
-    versions = file_versions(raw.select("path", "modification_time", "length")).select(
+    versions = file_versions(raw).select(
         "path", F.col("modification_time").alias("first_time"),
-        F.col("n_copies").alias("first_copies"), F.col("length").alias("first_length"))
+        F.col("n_copies").alias("first_copies"), F.col("length").alias("first_length"),
+        F.col("copy").alias("first_copy"))
     return (images.join(versions, ["path", "first_time"], "inner")
             .withColumn("modification_time", F.col("first_time"))
             .withColumn("n_copies", F.col("first_copies"))
             .withColumn("length", F.col("first_length"))
-            .drop("first_copies", "first_length"))
+            .withColumn("copy", F.col("first_copy"))
+            .drop("first_copies", "first_length", "first_copy"))
 
 
 def campaign_params(raw: DataFrame, logbook_text: DataFrame, root: str = DEFAULT_ROOT,
@@ -58,8 +61,24 @@ def resolved_params(params: DataFrame, targets: DataFrame) -> DataFrame:
     return resolve_targets(params.where(F.col("usable")), targets)
 
 
+def image_metadata(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
+                   root: str = DEFAULT_ROOT, nights: list[str] | None = None,
+                   images: DataFrame | None = None) -> DataFrame:
+    """Every campaign image with logbook parameters and catalog match, checkpointed.
+
+    This narrow per-image table is the work list of the decoding stage. It is
+    written to the shared checkpoint folder once, so the listing, logbook and
+    catalog shuffles run a single time per job.
+    """
+    params = (campaign_params(raw, logbook_text, root, nights, images)
+              .withColumn("xpos_log", F.col("xpos")).withColumn("ypos_log", F.col("ypos")))
+    meta = resolve_targets(params, targets)
+    ensure_checkpoint_dir(meta.sparkSession)
+    return meta.checkpoint(eager=True)
+
+
 def processed_images(raw: DataFrame, resolved: DataFrame, want=frozenset({"window"}),
-                     keep: tuple[str, ...] = ()) -> DataFrame:
+                     keep: tuple[str, ...] = (), materialize: bool = True) -> DataFrame:
     """Decode the bytes of usable images once and give each its status.
 
     Positions are passed only for resolved images, so the extraction window
@@ -67,14 +86,13 @@ def processed_images(raw: DataFrame, resolved: DataFrame, want=frozenset({"windo
     modification_time, status, target (the catalog name), xpos, ypos, the
     requested products, and any ``keep`` columns of ``resolved``.
     """
-    work = resolved.select(
-        "path", "modification_time", "n_copies", "night", "tag",
+    work = resolved.where(F.col("usable")).select(
+        "path", "modification_time", "copy", "night", "tag",
         F.col("catalog_target").alias("target"), "resolved",
         F.when(F.col("resolved"), F.col("xpos")).alias("xpos"),
         F.when(F.col("resolved"), F.col("ypos")).alias("ypos"),
         *keep)
-    decoded = frame_products(attach_content(work, raw), set(want) | {"window"})
-    decoded = dedupe_copies(decoded, ["path", "modification_time"])
+    decoded = decode_work(work, raw, set(want) | {"window"}, materialize=materialize)
     status = status_column(F.lit(True), F.col("valid"), F.col("resolved"), F.col("in_bounds"))
     return decoded.withColumn("status", status)
 
@@ -91,18 +109,15 @@ def image_outcomes(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
     the catalog ``target`` and the spectrum ``flux`` array (both null unless
     ok), ``catalog_target``/``resolved`` (null when skipped) and the logbook
     context columns of ``CONTEXT_COLUMNS``."""
-    params = (campaign_params(raw, logbook_text, root, nights, images)
-              .withColumn("xpos_log", F.col("xpos")).withColumn("ypos_log", F.col("ypos")))
-    resolved = resolved_params(params, targets)
-    processed = processed_images(
-        raw, resolved,
-        keep=("catalog_target",) + tuple(c for c in CONTEXT_COLUMNS))
+    meta = image_metadata(raw, logbook_text, targets, root, nights, images)
+    processed = processed_images(raw, meta, keep=("catalog_target",) + tuple(CONTEXT_COLUMNS),
+                                 materialize=False)
     done = processed.select(
         "night", "tag", "path", "modification_time", "status",
         F.when(F.col("status") == "ok", F.col("target")).alias("target"),
         F.when(F.col("status") == "ok", spectrum_array()).alias("flux"),
         "catalog_target", "resolved", *CONTEXT_COLUMNS)
-    skipped = params.where(~F.col("usable")).select(
+    skipped = meta.where(~F.col("usable")).select(
         "night", "tag", "path", "modification_time", F.lit("skipped").alias("status"),
         F.lit(None).cast("string").alias("target"),
         F.lit(None).cast("array<double>").alias("flux"),
@@ -128,6 +143,6 @@ def spectra_of(results: DataFrame) -> DataFrame:
 def good_images(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
                 root: str = DEFAULT_ROOT, want=frozenset({"window"})) -> DataFrame:
     """Images whose status is ok, with decoded products and logbook position."""
-    params = campaign_params(raw, logbook_text, root)
-    processed = processed_images(raw, resolved_params(params, targets), want)
+    meta = image_metadata(raw, logbook_text, targets, root)
+    processed = processed_images(raw, meta, want, materialize=False)
     return processed.where(F.col("status") == "ok")

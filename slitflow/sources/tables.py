@@ -19,8 +19,21 @@ def _table(folder: str, name: str) -> str:
 
 
 def read_raw_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """File deliveries: path, modification_time, length, content."""
-    return spark.read.schema(schemas.RAW_FRAMES).parquet(_table(folder, "raw_frames"))
+    """File deliveries: path, modification_time, length, content.
+
+    Also adds ``delivery_file`` and ``delivery_row``, the Parquet file and row
+    index of each delivery record. They identify one copy among identical
+    repeated deliveries, so a job can fetch exactly one copy of each image's
+    bytes without de-duplicating (and shuffling) the bytes themselves.
+    """
+    df = spark.read.schema(schemas.RAW_FRAMES).parquet(_table(folder, "raw_frames"))
+    return with_delivery_ids(df)
+
+
+def with_delivery_ids(df: DataFrame) -> DataFrame:
+    """Add delivery_file and delivery_row from a Parquet scan's file metadata."""
+    return df.select("*", F.col("_metadata.file_path").alias("delivery_file"),
+                     F.col("_metadata.row_index").alias("delivery_row"))
 
 
 def read_logbook_text(spark: SparkSession, folder: str) -> DataFrame:

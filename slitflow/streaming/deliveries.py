@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from slitflow import DEFAULT_ROOT, schemas
-from slitflow.operators.listing import classify_paths
+from slitflow.operators.listing import COPY_TYPE, classify_paths
 from slitflow.operators.outcomes import nightly_run_summary
 from slitflow.plans.campaign import image_outcomes, outcomes_of, spectra_of
 from slitflow.session import ensure_checkpoint_dir
@@ -84,7 +84,8 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, logbook_text: DataFr
 
     # Images whose newest version changed: fresh outcomes for those that are
     # campaign images now, removal for those that no longer are.
-    classified = classify_paths(changed.withColumn("n_deliveries", F.lit(None).cast("long"))
+    classified = classify_paths(changed.withColumn("copy", F.lit(None).cast(COPY_TYPE))
+                                .withColumn("n_deliveries", F.lit(None).cast("long"))
                                 .withColumn("n_versions", F.lit(None).cast("long"))
                                 .withColumn("first_time", F.col("modification_time")), root)
     images = classified.where(F.col("reason").isNull()).drop("reason")
