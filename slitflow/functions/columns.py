@@ -9,57 +9,60 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ["", "-", "?", "nan"]
 
 
-def trimmed(col: Column | str) -> Column:
+def _name(col: str) -> str:
+    return "`" + col.replace("`", "``") + "`"
+
+
+# The helpers below are written as SQL text: one expression parse instead of
+# dozens of client round trips per column keeps plan construction cheap.
+
+def trimmed_sql(col: str) -> str:
+    return rf"regexp_replace({_name(col)}, '^\\s+|\\s+$', '')"
+
+
+def trimmed(col: str) -> Column:
     """Text without surrounding white space."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.expr(trimmed_sql(col))
 
 
-def clean_cell(col: Column | str) -> Column:
+def clean_cell(col: str) -> Column:
     """Trimmed text, or null for a missing-value token."""
-    t = trimmed(col)
-    return F.when(F.lower(t).isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(t)
+    t = trimmed_sql(col)
+    tokens = ", ".join(f"'{v}'" for v in NULL_TOKENS)
+    return F.expr(f"CASE WHEN lower({t}) IN ({tokens}) THEN NULL ELSE {t} END")
 
 
-def name_key(col: Column | str) -> Column:
+def name_key(col: str) -> Column:
     """Catalog lookup key: upper case with all white space removed."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.regexp_replace(c, r"\s+", ""))
+    return F.expr(rf"upper(regexp_replace({_name(col)}, '\\s+', ''))")
 
 
-def as_double(col: Column | str) -> Column:
+def as_double(col: str) -> Column:
     """The number a text cell holds, else null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return _try_double(c)
-
-
-def _try_double(c: Column) -> Column:
-    return c.try_cast("double")
+    return F.expr(f"try_cast({_name(col)} AS DOUBLE)")
 
 
-def as_integral(col: Column | str) -> Column:
+def as_integral(col: str) -> Column:
     """The integer a text cell holds ('34', '34.0', '-2'), else null."""
-    d = _try_double(F.col(col) if isinstance(col, str) else col)
-    ok = d.isNotNull() & ~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < F.lit(2147483648.0))
-    return F.when(ok, d.cast("int"))
+    d = f"try_cast({_name(col)} AS DOUBLE)"
+    return F.expr(f"CASE WHEN {d} IS NOT NULL AND NOT isnan({d}) AND {d} = floor({d}) "
+                  f"AND abs({d}) < 2147483648 THEN CAST({d} AS INT) END")
 
 
-ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2}(\.\d+)?)$"
+ISO_TIMESTAMP = "^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}([.][0-9]+)?)$"
 
 
-def as_utc_timestamp(col: Column | str, separators: str = "[T ]") -> Column:
+def as_utc_timestamp(col: str, separators: str = "[T ]") -> Column:
     """Read 'YYYY-MM-DD[T ]HH:MM:SS[.fff]' as a UTC instant, else null.
 
     Built from the parts with an explicit UTC zone, so the session time zone
     does not change the result.
     """
-    c = F.col(col) if isinstance(col, str) else col
+    c = _name(col)
     pattern = ISO_TIMESTAMP.replace("[T ]", separators)
-    parts = [F.regexp_extract(c, pattern, i) for i in range(1, 7)]
-    ok = c.rlike(pattern)
-    ts = F.try_make_timestamp(
-        *[p.cast("int") for p in parts[:5]], parts[5].cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(ok, ts)
+    parts = [f"regexp_extract({c}, '{pattern}', {i})" for i in range(1, 7)]
+    args = ", ".join([f"CAST({p} AS INT)" for p in parts[:5]] + [f"CAST({parts[5]} AS DECIMAL(16,6))"])
+    return F.expr(f"CASE WHEN {c} RLIKE '{pattern}' THEN try_make_timestamp({args}, 'UTC') END")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

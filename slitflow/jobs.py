@@ -8,6 +8,7 @@ folder under the session's shared checkpoint folder unless given ``out_dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slitflow import DEFAULT_ROOT
-from slitflow.functions.columns import as_utc_timestamp, name_key
+from slitflow.functions.columns import name_key
 from slitflow.operators import headers as hdr
 from slitflow.operators import listing, logbook as lb, outcomes as oc, params as pm, resolve as rs
 from slitflow.operators import spectra as sp
@@ -398,7 +399,10 @@ def extract_since(spark: SparkSession, folder: str, since: str = "2017-06-20 00:
     """Process images whose newest version is later than ``since`` (UTC) and upsert outputs."""
     raw, log, targets = _inputs(spark, folder)
     out_dir = out_dir or run_folder(spark, "extract_since")
-    return runs.run_since(spark, raw, log, targets, out_dir, as_utc_timestamp(F.lit(since)), root)
+    instant = dt.datetime.fromisoformat(since)
+    if instant.tzinfo is None:
+        instant = instant.replace(tzinfo=dt.timezone.utc)
+    return runs.run_since(spark, raw, log, targets, out_dir, instant, root)
 
 
 def apply_with_outcomes(spark: SparkSession, folder: str, fn=measure_frame,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slitflow.functions import fits
-from slitflow.session import ensure_checkpoint_dir
+from slitflow.session import materialize
 
 # Extraction window: 64 bins along x, rows ypos-4 .. ypos+4.
 WINDOW_LENGTH = 64
@@ -81,7 +81,7 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def attach_content(work: DataFrame, raw: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
-                   materialize: bool = True) -> tuple[DataFrame, bool]:
+                   stage_work: bool = True) -> tuple[DataFrame, bool]:
     """Join image bytes to work items without shuffling the bytes.
 
     Returns (rows, unique). When the work items carry a ``copy`` (a delivery
@@ -90,7 +90,7 @@ def attach_content(work: DataFrame, raw: DataFrame, limit_bytes: int = BROADCAST
     (unique=True). Otherwise it is on (path, modification_time) and identical
     copies all match (unique=False).
 
-    The work items are first checkpointed (unless ``materialize`` is false
+    The work items are first written to the checkpoint folder (unless ``stage_work`` is false
     because the caller already did), so the metadata pipeline runs once and
     a lost executor during the long decoding stage never recomputes it. They
     are broadcast when their estimated size is within ``limit_bytes``;
@@ -98,9 +98,8 @@ def attach_content(work: DataFrame, raw: DataFrame, limit_bytes: int = BROADCAST
     slice is broadcast against the matching slice of the raw scan: the bytes
     are re-scanned once per slice but still never shuffled.
     """
-    if materialize:
-        ensure_checkpoint_dir(work.sparkSession)
-        work = work.checkpoint(eager=True)
+    if stage_work:
+        work = materialize(work, "work")
     by_copy = ("copy" in work.columns and "delivery_row" in raw.columns
                and "delivery_file" in raw.columns)
     if by_copy:
@@ -129,13 +128,13 @@ def attach_content(work: DataFrame, raw: DataFrame, limit_bytes: int = BROADCAST
 
 
 def decode_work(work: DataFrame, raw: DataFrame, want, min_axes: int = 2,
-                materialize: bool = True, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+                stage_work: bool = True, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Decode the newest bytes of each work item once into the ``want`` products.
 
     If the bytes could not be fetched one copy per image, identical copies are
     removed after decoding, when the rows are small.
     """
-    rows, unique = attach_content(work, raw, limit_bytes, materialize)
+    rows, unique = attach_content(work, raw, limit_bytes, stage_work)
     out = frame_products(rows, want, min_axes=min_axes)
     return out if unique else out.dropDuplicates(["path", "modification_time"])
 

@@ -15,6 +15,10 @@ from slitflow.operators.listing import LIST_CAMPAIGN_SQL
 from slitflow.operators.logbook import READ_LOGBOOK_SQL
 
 
+USABLE_SQL = ("coalesce(logged, false) AND NOT coalesce(log_skip, false) AND log_target IS NOT NULL "
+              "AND log_xpos IS NOT NULL AND log_ypos IS NOT NULL")
+
+
 def with_params(images: DataFrame, logbook: DataFrame) -> DataFrame:
     """Add the logbook line of each image (by exact tag) and its usable flag.
 
@@ -26,19 +30,14 @@ def with_params(images: DataFrame, logbook: DataFrame) -> DataFrame:
         F.lit(True).alias("logged"),
         *[F.col(c).alias(f"log_{c}") for c in logbook.columns if c != "tag"])
     joined = images.join(log, "tag", "left")
-    usable = (F.coalesce(F.col("logged"), F.lit(False))
-              & ~F.coalesce(F.col("log_skip"), F.lit(False))
-              & F.col("log_target").isNotNull()
-              & F.col("log_xpos").isNotNull()
-              & F.col("log_ypos").isNotNull())
+    keep = [c for c in joined.columns if c != "logged"]
     return joined.select(
-        "*",
-        F.coalesce(F.col("logged"), F.lit(False)).alias("is_logged"),
-        usable.alias("usable"),
-        F.when(usable, F.col("log_target")).alias("target"),
-        F.when(usable, F.col("log_xpos")).alias("xpos"),
-        F.when(usable, F.col("log_ypos")).alias("ypos"),
-    ).drop("logged").withColumnRenamed("is_logged", "logged")
+        *keep,
+        F.expr("coalesce(logged, false)").alias("logged"),
+        F.expr(USABLE_SQL).alias("usable"),
+        F.expr(f"CASE WHEN {USABLE_SQL} THEN log_target END").alias("target"),
+        F.expr(f"CASE WHEN {USABLE_SQL} THEN log_xpos END").alias("xpos"),
+        F.expr(f"CASE WHEN {USABLE_SQL} THEN log_ypos END").alias("ypos"))
 
 
 def image_params(images: DataFrame, logbook: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from slitflow.operators.logbook import read_logbook
 from slitflow.operators.outcomes import status_column, with_labels
 from slitflow.operators.params import with_params
 from slitflow.operators.resolve import resolve_targets
-from slitflow.session import ensure_checkpoint_dir
+from slitflow.session import materialize
 
 OUTCOME_COLUMNS = ["night", "tag", "path", "status", "error", "label"]
 
@@ -68,17 +68,17 @@ def image_metadata(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
 
     This narrow per-image table is the work list of the decoding stage. It is
     written to the shared checkpoint folder once, so the listing, logbook and
-    catalog shuffles run a single time per job.
+    catalog shuffles run a single time per job and are never recomputed when
+    an executor is lost during decoding.
     """
     params = (campaign_params(raw, logbook_text, root, nights, images)
               .withColumn("xpos_log", F.col("xpos")).withColumn("ypos_log", F.col("ypos")))
     meta = resolve_targets(params, targets)
-    ensure_checkpoint_dir(meta.sparkSession)
-    return meta.checkpoint(eager=True)
+    return materialize(meta, "images")
 
 
 def processed_images(raw: DataFrame, resolved: DataFrame, want=frozenset({"window"}),
-                     keep: tuple[str, ...] = (), materialize: bool = True) -> DataFrame:
+                     keep: tuple[str, ...] = (), stage_work: bool = True) -> DataFrame:
     """Decode the bytes of usable images once and give each its status.
 
     Positions are passed only for resolved images, so the extraction window
@@ -92,7 +92,7 @@ def processed_images(raw: DataFrame, resolved: DataFrame, want=frozenset({"windo
         F.when(F.col("resolved"), F.col("xpos")).alias("xpos"),
         F.when(F.col("resolved"), F.col("ypos")).alias("ypos"),
         *keep)
-    decoded = decode_work(work, raw, set(want) | {"window"}, materialize=materialize)
+    decoded = decode_work(work, raw, set(want) | {"window"}, stage_work=stage_work)
     status = status_column(F.lit(True), F.col("valid"), F.col("resolved"), F.col("in_bounds"))
     return decoded.withColumn("status", status)
 
@@ -111,7 +111,7 @@ def image_outcomes(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
     context columns of ``CONTEXT_COLUMNS``."""
     meta = image_metadata(raw, logbook_text, targets, root, nights, images)
     processed = processed_images(raw, meta, keep=("catalog_target",) + tuple(CONTEXT_COLUMNS),
-                                 materialize=False)
+                                 stage_work=False)
     done = processed.select(
         "night", "tag", "path", "modification_time", "status",
         F.when(F.col("status") == "ok", F.col("target")).alias("target"),
@@ -144,5 +144,5 @@ def good_images(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
                 root: str = DEFAULT_ROOT, want=frozenset({"window"})) -> DataFrame:
     """Images whose status is ok, with decoded products and logbook position."""
     meta = image_metadata(raw, logbook_text, targets, root)
-    processed = processed_images(raw, meta, want, materialize=False)
+    processed = processed_images(raw, meta, want, stage_work=False)
     return processed.where(F.col("status") == "ok")

@@ -22,7 +22,7 @@ from slitflow import DEFAULT_ROOT, schemas
 from slitflow.operators.listing import campaign_images
 from slitflow.operators.outcomes import campaign_run_summary, nightly_run_summary
 from slitflow.plans.campaign import image_outcomes, outcomes_of, spectra_of
-from slitflow.session import ensure_checkpoint_dir
+from slitflow.session import materialize
 from slitflow.sinks.tables import read_by_night, write_by_night, write_table
 
 
@@ -56,8 +56,7 @@ def _markers(nights: DataFrame, schema) -> DataFrame:
 def write_results(spark: SparkSession, results: DataFrame, out_dir: str,
                   replace: str = "all", nights: list[str] | None = None) -> CampaignRun:
     """Checkpoint per-image results, then write outcomes, spectra and summary."""
-    ensure_checkpoint_dir(spark)
-    results = results.checkpoint(eager=True)
+    results = materialize(results)
     paths = _paths(out_dir)
     covered = results.select("night")
     if nights is not None:
@@ -104,8 +103,7 @@ def run_since(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, targ
     since_col = since if isinstance(since, Column) else F.lit(since).cast("timestamp")
     changed = images.where(F.col("modification_time") > since_col)
     results = image_outcomes(raw, logbook_text, targets, root, images=changed)
-    ensure_checkpoint_dir(spark)
-    results = results.checkpoint(eager=True)
+    results = materialize(results)
     _upsert(spark, results, out_dir)
     return outcomes_of(results)
 
@@ -133,16 +131,15 @@ def _upsert(spark: SparkSession, results: DataFrame, out_dir: str) -> None:
                       .unionByName(spectra_of(results).select(*schemas.SPECTRA.fieldNames()))
                       .unionByName(_markers(nights, schemas.SPECTRA)))
     # Cut lineage from the files about to be replaced before overwriting them.
-    merged_outcomes = merged_outcomes.checkpoint(eager=True)
-    merged_spectra = merged_spectra.checkpoint(eager=True)
+    merged_outcomes = materialize(merged_outcomes)
+    merged_spectra = materialize(merged_spectra)
     write_by_night(merged_outcomes, paths["outcomes"], "nights")
     write_by_night(merged_spectra, paths["spectra"], "nights")
 
 
 def upsert_results(spark: SparkSession, results: DataFrame, out_dir: str) -> None:
     """Public form of the (night, tag) upsert used by incremental and streaming runs."""
-    ensure_checkpoint_dir(spark)
-    _upsert(spark, results.checkpoint(eager=True), out_dir)
+    _upsert(spark, materialize(results), out_dir)
 
 
 def merge_redelivered(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
@@ -162,8 +159,7 @@ def merge_redelivered(spark: SparkSession, raw: DataFrame, logbook_text: DataFra
                .drop("used_time"))
     gone = used.join(images.select("night", "tag"), ["night", "tag"], "left_anti").select("night", "tag")
     results = image_outcomes(raw, logbook_text, targets, root, images=changed)
-    ensure_checkpoint_dir(spark)
-    results = results.checkpoint(eager=True)
+    results = materialize(results)
     _upsert_spectra(spark, results, spectra_dir, gone)
     return read_by_night(spark, spectra_dir, schemas.SPECTRA).where(F.col("tag").isNotNull())
 
@@ -178,7 +174,7 @@ def _upsert_spectra(spark: SparkSession, results: DataFrame, spectra_dir: str,
     merged = (old.join(keys, ["night", "tag"], "left_anti")
               .unionByName(spectra_of(results).select(*schemas.SPECTRA.fieldNames()))
               .unionByName(_markers(nights, schemas.SPECTRA)))
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged)
     write_by_night(merged, spectra_dir, "nights")
 
 
@@ -210,8 +206,7 @@ def run_resume(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, tar
     ledger_all = _ledger_so_far(spark, ledger, paths["ledger"])
     images = campaign_images(raw, root)
     todo = images.join(done_versions(ledger_all), ["path", "modification_time"], "left_anti")
-    ensure_checkpoint_dir(spark)
-    results = image_outcomes(raw, logbook_text, targets, root, images=todo).checkpoint(eager=True)
+    results = materialize(image_outcomes(raw, logbook_text, targets, root, images=todo))
     spectra_of(results).select(*schemas.SPECTRA.fieldNames()).write.mode("append") \
         .partitionBy("night").parquet(paths["spectra"])
     next_id = ledger_all.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).first()[0] + 1

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit image workloads: AQE on, UTC timestamps, Arrow batches
 # bounded by bytes (a frame can be tens of MB), small file splits so large
@@ -45,3 +47,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (later stages, retries and lost executors never
+    recompute what came before) in a single job, and the written table has
+    real file statistics for Spark's join planning. Each call writes a new
+    folder, so an earlier result being read is never overwritten.
+    """
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark).rstrip("/")
+    path = f"{folder}/slitflow-stages/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

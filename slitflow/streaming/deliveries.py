@@ -32,7 +32,7 @@ from slitflow import DEFAULT_ROOT, schemas
 from slitflow.operators.listing import COPY_TYPE, classify_paths
 from slitflow.operators.outcomes import nightly_run_summary
 from slitflow.plans.campaign import image_outcomes, outcomes_of, spectra_of
-from slitflow.session import ensure_checkpoint_dir
+from slitflow.session import materialize
 from slitflow.sinks.tables import write_by_night
 
 VERSION_BUCKETS = 64
@@ -68,7 +68,6 @@ def tables(out_dir: str) -> dict[str, str]:
 def apply_deliveries(spark: SparkSession, batch: DataFrame, logbook_text: DataFrame, targets: DataFrame,
                      out_dir: str, root: str = DEFAULT_ROOT) -> None:
     """Fold one batch of deliveries into the tables under ``out_dir``."""
-    ensure_checkpoint_dir(spark)
     paths = tables(out_dir)
     batch = batch.select(*schemas.RAW_FRAMES.fieldNames())
     incoming = (batch.groupBy("path", "modification_time")
@@ -78,9 +77,10 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, logbook_text: DataFr
                 .select("path", "v.modification_time", "v.length", "v.n_copies", _bucket().alias("bucket")))
     buckets = incoming.select("bucket").distinct()
     stored = _read(spark, paths["versions"], VERSIONS).join(buckets, "bucket", "left_semi")
-    changed = (incoming.join(stored.select("path", F.col("modification_time").alias("seen")), "path", "left")
-               .where(F.col("seen").isNull() | (F.col("modification_time") > F.col("seen")))
-               .drop("seen")).checkpoint(eager=True)
+    changed = materialize(
+        incoming.join(stored.select("path", F.col("modification_time").alias("seen")), "path", "left")
+        .where(F.col("seen").isNull() | (F.col("modification_time") > F.col("seen")))
+        .drop("seen"))
 
     # Images whose newest version changed: fresh outcomes for those that are
     # campaign images now, removal for those that no longer are.
@@ -89,7 +89,7 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, logbook_text: DataFr
                                 .withColumn("n_versions", F.lit(None).cast("long"))
                                 .withColumn("first_time", F.col("modification_time")), root)
     images = classified.where(F.col("reason").isNull()).drop("reason")
-    results = image_outcomes(batch, logbook_text, targets, root, images=images).checkpoint(eager=True)
+    results = materialize(image_outcomes(batch, logbook_text, targets, root, images=images))
     touched = classified.where(F.col("night").isNotNull()).select("night", "tag").distinct()
     nights = touched.select("night").distinct()
 
@@ -105,15 +105,15 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, logbook_text: DataFr
                                for f in schemas.OUTCOMES.fields])
     marker_s = nights.select(*[F.col("night") if f.name == "night" else F.lit(None).cast(f.dataType).alias(f.name)
                                for f in schemas.SPECTRA.fields])
-    new_outcomes = new_outcomes.unionByName(marker_o).checkpoint(eager=True)
-    new_spectra = new_spectra.unionByName(marker_s).checkpoint(eager=True)
+    new_outcomes = materialize(new_outcomes.unionByName(marker_o))
+    new_spectra = materialize(new_spectra.unionByName(marker_s))
     write_by_night(new_outcomes, paths["outcomes"], "nights")
     write_by_night(new_spectra, paths["spectra"], "nights")
 
     # Remember the newest versions, then refresh the counts of the nights
     # this batch delivered to (also on a replay, when nothing changed).
-    merged_versions = (stored.join(changed.select("path"), "path", "left_anti")
-                       .unionByName(changed.select(*VERSIONS.fieldNames()))).checkpoint(eager=True)
+    merged_versions = materialize(stored.join(changed.select("path"), "path", "left_anti")
+                                  .unionByName(changed.select(*VERSIONS.fieldNames())))
     merged_versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("bucket").parquet(paths["versions"])
 
@@ -125,9 +125,9 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, logbook_text: DataFr
     current = (_read(spark, paths["outcomes"], schemas.OUTCOMES).where(F.col("tag").isNotNull())
                .join(delivered_nights, "night", "left_semi"))
     counts = nightly_run_summary(current)
-    summary = (delivered_nights.join(counts, "night", "left")
-               .select("night", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                  for c in schemas.SUMMARY_COUNTS])).checkpoint(eager=True)
+    summary = materialize(delivered_nights.join(counts, "night", "left")
+                          .select("night", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                                             for c in schemas.SUMMARY_COUNTS]))
     write_by_night(summary, paths["summary"], "nights")
 
 
