@@ -146,3 +146,18 @@ def good_images(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
     meta = image_metadata(raw, logbook_text, targets, root)
     processed = processed_images(raw, meta, want, stage_work=False)
     return processed.where(F.col("status") == "ok")
+
+
+def outcomes_from_files(spark, pattern: str, root: str, logbook_text: DataFrame,
+                        targets: DataFrame) -> DataFrame:
+    """The campaign job run straight on a directory tree of FITS files.
+
+    ``pattern`` is a Hadoop glob such as ``root/*/*.fits`` and ``root`` the
+    campaign root as it appears in the listed paths (with its scheme, e.g.
+    ``file:/data/c`` or ``hdfs://nn/c``). Files are listed and read by Spark's
+    ``binaryFile`` source, which already leaves out empty files and names
+    starting with '_' or '.'; each path has one version, its current file.
+    """
+    from slitflow.sources.tables import scan_files
+    raw = scan_files(spark, pattern)
+    return image_outcomes(raw, logbook_text, targets, root)
