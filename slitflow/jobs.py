@@ -302,8 +302,8 @@ def _calibrated_with_log(spark: SparkSession, folder: str, root: str) -> DataFra
     res = _results(spark, folder, root).where(F.col("status") == "ok")
     arrays = res.select("night", "tag", "target", "flux", F.col("log_disperser").alias("disperser"),
                         F.col("log_airmass").alias("airmass"))
-    cal = sp.calibrate_spectra(arrays, src.read_reference_spectra(spark, folder))
-    return cal.join(arrays.select("night", "tag", "disperser", "airmass"), ["night", "tag"])
+    return sp.calibrate_spectra(arrays, src.read_reference_spectra(spark, folder),
+                                keep=("disperser", "airmass"))
 
 
 def disperser_throughput(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:

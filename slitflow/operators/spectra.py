@@ -40,21 +40,24 @@ def reference_arrays(reference: DataFrame, length: int = WINDOW_LENGTH) -> DataF
                     lambda b: F.try_element_at(F.col("m"), b)).alias("ref"))
 
 
-def calibrate_spectra(arrays: DataFrame, reference: DataFrame) -> DataFrame:
-    """Each spectrum bin divided by the target's reference flux; one row per bin."""
+def calibrate_spectra(arrays: DataFrame, reference: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each spectrum bin divided by the target's reference flux; one row per bin.
+
+    ``keep`` names per-image columns of ``arrays`` to carry onto every bin row.
+    """
     ref = reference_arrays(reference)
     if reference.limit(MAX_REFERENCE_ROWS + 1).count() <= MAX_REFERENCE_ROWS:
         ref = F.broadcast(ref)
     joined = arrays.join(ref, "target", "left")
     rows = joined.select(
-        "night", "tag", "target",
+        "night", "tag", "target", *keep,
         F.posexplode(F.arrays_zip(F.col("flux").alias("flux"),
                                   F.coalesce(F.col("ref"), F.array_repeat(F.lit(None).cast(
                                       "struct<ref_flux:double,wavelength_nm:double>"), F.size("flux")))
                                   .alias("ref"))).alias("bin", "z"))
     return rows.select(
         "night", "tag", "target", F.col("bin").cast("int").alias("bin"),
-        F.col("z.flux").alias("flux"),
+        F.col("z.flux").alias("flux"), *keep,
         F.col("z.ref.wavelength_nm").alias("wavelength_nm"),
         F.col("z.ref.ref_flux").alias("ref_flux"),
         F.try_divide(F.col("z.flux"), F.col("z.ref.ref_flux")).alias("ratio"))
