@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Logbook cell texts that mean "no value" (compared case-insensitively).
@@ -65,13 +65,7 @@ def as_utc_timestamp(col: str, separators: str = "[T ]") -> Column:
     return F.expr(f"CASE WHEN {c} RLIKE '{pattern}' THEN try_make_timestamp({args}, 'UTC') END")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned
-    unhinted, so Spark plans a shuffle join (or AQE a broadcast if the
-    measured size turns out small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def plain_path(col: str = "path") -> Column:
+    """A local path without its 'file:' scheme, so listings from different
+    sources key the same file the same way. Other schemes are kept."""
+    return F.expr(f"regexp_replace({_name(col)}, '^file:', '')")

@@ -21,10 +21,6 @@ from slitflow.operators.extract import WINDOW_LENGTH, aperture_pixels, backgroun
 MAX_REFERENCE_ROWS = 5_000_000
 
 
-def not_nan(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
 def spectra_as_arrays(arrays: DataFrame) -> DataFrame:
     return arrays.select("night", "tag", "target", "flux")
 

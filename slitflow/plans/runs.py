@@ -137,11 +137,6 @@ def _upsert(spark: SparkSession, results: DataFrame, out_dir: str) -> None:
     write_by_night(merged_spectra, paths["spectra"], "nights")
 
 
-def upsert_results(spark: SparkSession, results: DataFrame, out_dir: str) -> None:
-    """Public form of the (night, tag) upsert used by incremental and streaming runs."""
-    _upsert(spark, materialize(results), out_dir)
-
-
 def merge_redelivered(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
                       spectra_dir: str, used_versions: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Upsert a spectra table after re-deliveries.
@@ -198,17 +193,18 @@ def run_resume(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, tar
     """Restart a stopped run: process only images whose newest version has no finished attempt.
 
     The given ledger is read, never modified; this job's finished attempts are
-    appended to ``out_dir/ledger`` and count as done on the next call. Spectra
-    of newly ok images are appended to ``out_dir/spectra``; done images' rows
-    are not touched. Returns the fresh outcome rows.
+    appended to ``out_dir/ledger`` and count as done on the next call.
+    Outcomes and spectra of the processed images are upserted by (night, tag)
+    into ``out_dir``: rows of done images stay as they are, and a rerun after
+    a stop between the upsert and the ledger append replaces the same rows
+    instead of adding them twice. Returns the fresh outcome rows.
     """
     paths = _paths(out_dir)
     ledger_all = _ledger_so_far(spark, ledger, paths["ledger"])
     images = campaign_images(raw, root)
     todo = images.join(done_versions(ledger_all), ["path", "modification_time"], "left_anti")
     results = materialize(image_outcomes(raw, logbook_text, targets, root, images=todo))
-    spectra_of(results).select(*schemas.SPECTRA.fieldNames()).write.mode("append") \
-        .partitionBy("night").parquet(paths["spectra"])
+    _upsert(spark, results, out_dir)
     next_id = ledger_all.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).first()[0] + 1
     now = F.current_timestamp()
     attempts = results.select(
