@@ -112,27 +112,65 @@ def _as_float(text, default):
 
 
 class Frame:
-    """A decoded primary HDU: header cards plus an optional pixel array."""
+    """A decoded primary HDU: header cards, checks, and lazy access to pixels.
 
-    __slots__ = ("cards", "values", "valid", "bitpix", "shape", "pixels")
+    ``pixels`` decodes the whole data array; ``rows(y0, y1)`` decodes only
+    rows y0..y1-1 of a two-axis image, which is all an extraction window
+    needs from a frame of tens of MB.
+    """
+
+    __slots__ = ("cards", "values", "valid", "bitpix", "shape", "_content", "_offset",
+                 "_dtype", "_bzero", "_bscale", "_pixels")
 
-    def __init__(self, cards, values, valid, bitpix, shape, pixels):
+    def __init__(self, cards, values, valid, bitpix=None, shape=None, content=None, offset=0,
+                 dtype=None, bzero=0.0, bscale=1.0):
         self.cards = cards
         self.values = values
         self.valid = valid
         self.bitpix = bitpix
         self.shape = shape
-        self.pixels = pixels
+        self._content = content
+        self._offset = offset
+        self._dtype = dtype
+        self._bzero = bzero
+        self._bscale = bscale
+        self._pixels = None
+
+    def _physical(self, start: int, count: int) -> np.ndarray:
+        stored = np.frombuffer(self._content, dtype=self._dtype, count=count,
+                               offset=self._offset + start * self._dtype.itemsize)
+        out = stored.astype(np.float64)
+        if self._bscale != 1.0:
+            out *= self._bscale
+        if self._bzero != 0.0:
+            out += self._bzero
+        return out
+
+    @property
+    def pixels(self) -> np.ndarray | None:
+        if not self.valid:
+            return None
+        if self._pixels is None:
+            self._pixels = self._physical(0, int(np.prod(self.shape))).reshape(self.shape)
+        return self._pixels
+
+    def rows(self, y0: int, y1: int) -> np.ndarray:
+        """Physical values of rows y0..y1-1 (clipped to the frame), shape (rows, width)."""
+        height, width = self.shape
+        y0, y1 = max(0, y0), min(height, y1)
+        if self._pixels is not None:
+            return self._pixels[y0:y1]
+        return self._physical(y0 * width, max(0, y1 - y0) * width).reshape(-1, width)
 
 
-def decode(content, max_axes: int = 2, min_axes: int = 2, pixels: bool = True) -> Frame | None:
-    """Decode a FITS primary HDU.
+def decode(content, max_axes: int = 2, min_axes: int = 2) -> Frame | None:
+    """Read and check a FITS primary HDU.
 
     Returns None when the header is unreadable. Otherwise a Frame whose
     ``valid`` says whether BITPIX, NAXIS, the axis lengths and the data size
-    describe an image; ``pixels`` then holds physical values
-    (BZERO + BSCALE * stored) as float64, shaped (NAXIS2, NAXIS1) for two axes,
-    unless ``pixels`` is false (then only the checks run).
+    describe an image; its pixels hold physical values (BZERO + BSCALE *
+    stored) as float64, shaped (NAXIS2, NAXIS1) for two axes, and are decoded
+    only when asked for.
     """
     parsed = header_cards(content)
     if parsed is None:
@@ -143,7 +181,7 @@ def decode(content, max_axes: int = 2, min_axes: int = 2, pixels: bool = True) -
         values.setdefault(key, value)
     bitpix = _as_int(values.get("BITPIX"))
     naxis = _as_int(values.get("NAXIS"))
-    invalid = Frame(cards, values, False, None, None, None)
+    invalid = Frame(cards, values, False)
     if bitpix not in BITPIX_DTYPES or naxis is None or not (min_axes <= naxis <= max_axes):
         return invalid
     dims = [_as_int(values.get(f"NAXIS{i}")) for i in range(1, naxis + 1)]
@@ -157,16 +195,8 @@ def decode(content, max_axes: int = 2, min_axes: int = 2, pixels: bool = True) -
     dtype = np.dtype(BITPIX_DTYPES[bitpix])
     if len(content) - data_offset < count * dtype.itemsize:
         return invalid
-    shape = tuple(reversed(dims))
-    if not pixels:
-        return Frame(cards, values, True, bitpix, shape, None)
-    stored = np.frombuffer(content, dtype=dtype, count=count, offset=data_offset)
-    values_ = stored.astype(np.float64)
-    if bscale != 1.0:
-        values_ *= bscale
-    if bzero != 0.0:
-        values_ += bzero
-    return Frame(cards, values, True, bitpix, shape, values_.reshape(shape))
+    return Frame(cards, values, True, bitpix, tuple(reversed(dims)), content, data_offset,
+                 dtype, bzero, bscale)
 
 
 def _card(keyword: str, value: str, comment: str = "") -> str:

@@ -154,13 +154,18 @@ def _list_array(arrays, value_type):
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=mask)
 
 
+TRACE_ROUNDS = 10
+
+
 def refine_trace(pixels: np.ndarray, xpos: int, ypos: int, length: int = WINDOW_LENGTH,
-                 max_rounds: int = 10):
+                 max_rounds: int = TRACE_ROUNDS, row0: int = 0, height: int | None = None):
     """Iterative background-subtracted centroid of the trace row.
 
+    ``pixels`` holds frame rows row0, row0+1, ... (a band is enough: each
+    round moves at most two rows); ``height`` is the full frame height.
     Returns (refined_ypos, centroid or None, rounds).
     """
-    height = pixels.shape[0]
+    height = pixels.shape[0] + row0 if height is None else height
     cols = pixels[:, xpos:xpos + length]
     y = ypos
     centroid = None
@@ -168,7 +173,7 @@ def refine_trace(pixels: np.ndarray, xpos: int, ypos: int, length: int = WINDOW_
     while rounds < max_rounds:
         rounds += 1
         rows = np.arange(y - 4, y + 5)
-        block = cols[y - 4:y + 5, :]
+        block = cols[y - 4 - row0:y + 5 - row0, :]
         keep = ~np.isnan(block).any(axis=0)
         block = block[:, keep]
         bg = (block[0] + block[1] + block[7] + block[8]) / 4.0
@@ -248,18 +253,17 @@ def _products_fn(in_names, content_name, want, has_pos, length, half, min_axes):
                     lst.clear()
                 return pa.RecordBatch.from_arrays(arrays, names=names)
 
-            need_pixels = bool(want & {"pixels", "window", "stats", "trace"})
+            whole = bool(want & {"pixels", "stats"})
             for i in range(batch.num_rows):
                 buf = content[i].as_buffer() if content[i].is_valid else None
-                frame = (fits.decode(buf, min_axes=min_axes, pixels=need_pixels)
-                         if buf is not None else None)
+                frame = fits.decode(buf, min_axes=min_axes) if buf is not None else None
                 valid = frame is not None and frame.valid
                 out["header_ok"].append(frame is not None)
                 out["valid"].append(valid)
                 out["bitpix"].append(frame.bitpix if valid else None)
                 out["width"].append(frame.shape[-1] if valid else None)
                 out["height"].append(frame.shape[0] if valid and len(frame.shape) == 2 else None)
-                pix = frame.pixels if valid else None
+                pix = frame.pixels if valid and whole else None
                 if "cards" in want:
                     extra["cards"].append(_cards_list(frame.cards) if frame is not None else None)
                 if "pixels" in want:
@@ -268,12 +272,13 @@ def _products_fn(in_names, content_name, want, has_pos, length, half, min_axes):
                 x = xs[i] if has_pos else None
                 y = ys[i] if has_pos else None
                 inside = None
-                if pix is not None and x is not None and y is not None and pix.ndim == 2:
-                    h, w = pix.shape
+                if valid and x is not None and y is not None and len(frame.shape) == 2:
+                    h, w = frame.shape
                     inside = x >= 0 and x + length - 1 <= w - 1 and y - half >= 0 and y + half <= h - 1
                 if "window" in want:
                     extra["in_bounds"].append(inside)
-                    extra["window"].append(pix[y - half:y + half + 1, x:x + length].ravel() if inside else None)
+                    extra["window"].append(frame.rows(y - half, y + half + 1)[:, x:x + length].ravel()
+                                           if inside else None)
                 if "stats" in want:
                     if pix is None:
                         for n in ("n_pixels", "n_nan", "min_value", "max_value", "mean_value", "median_value"):
@@ -294,7 +299,10 @@ def _products_fn(in_names, content_name, want, has_pos, length, half, min_axes):
                                 extra[n].append(None)
                 if "trace" in want:
                     if inside:
-                        ry, c, r = refine_trace(pix, x, y, length)
+                        reach = 4 + 2 * TRACE_ROUNDS
+                        row0 = max(0, y - reach)
+                        band = frame.rows(row0, y + reach + 1)
+                        ry, c, r = refine_trace(band, x, y, length, row0=row0, height=frame.shape[0])
                         extra["refined_ypos"].append(ry)
                         extra["centroid"].append(c)
                         extra["rounds"].append(r)

@@ -120,3 +120,23 @@ def test_frame_products_on_spark(spark):
     assert out["c"]["in_bounds"] is False and out["c"]["window"] is None
     assert out["a"]["n_pixels"] == 70 * 12
     assert {c["keyword"] for c in out["a"]["cards"]} >= {"SIMPLE", "BITPIX", "NAXIS1"}
+
+
+def test_rows_match_full_decode():
+    vals = list(range(5 * 7))
+    f = fits.decode(image(32, 7, 5, vals))
+    np.testing.assert_array_equal(f.rows(1, 3), np.array(vals, float).reshape(5, 7)[1:3])
+    np.testing.assert_array_equal(f.rows(-2, 99), np.array(vals, float).reshape(5, 7))
+
+
+def test_large_frame_extracts_without_exploding_pixels(spark):
+    h, w = 2048, 8192                      # 32 MB of 16-bit pixels
+    data = (np.arange(h * w, dtype=np.int64) % 1000).astype(">i2")
+    cards = [f"SIMPLE  = {'T':>20}", f"BITPIX  = {16:>20}", f"NAXIS   = {2:>20}",
+             f"NAXIS1  = {w:>20}", f"NAXIS2  = {h:>20}"]
+    blob = header(cards) + data.tobytes() + b"\0" * (-data.nbytes % 2880)
+    df = spark.createDataFrame([("big", blob, 100, 1000)], "name string, content binary, xpos int, ypos int")
+    row = frame_products(df, {"window"}).first()
+    assert row["in_bounds"] and len(row["window"]) == 9 * 64
+    expect = (np.arange(h * w) % 1000).reshape(h, w)[996:1005, 100:164].ravel()
+    np.testing.assert_array_equal(np.array(row["window"]), expect)
