@@ -128,3 +128,45 @@ def test_targets_without_reference(spark, sf1, truth):
             want[t] = (n, bad)
     got = {r["target"]: (r["n_images"], r["n_bad_bins"]) for r in as_dicts(jobs.targets_without_reference(spark, sf1))}
     assert got == want
+
+
+def test_status_changes_since_ledger(spark, sf1, truth):
+    latest = {}
+    for r in brute.rows(sf1, "run_ledger"):
+        if r["status"] is None:
+            continue
+        k = (r["finished_at"], r["attempt_id"])
+        if r["path"] not in latest or k > latest[r["path"]][0]:
+            latest[r["path"]] = (k, r)
+    want = {}
+    for key, rec in truth.items():
+        hit = latest.get(rec["path"])
+        if hit and hit[1]["status"] != rec["status"]:
+            want[key] = (hit[1]["status"], rec["status"],
+                         hit[1]["modification_time"] == rec["raw"]["modification_time"])
+    got = {(r["night"], r["tag"]): (r["old_status"], r["new_status"], r["same_version"])
+           for r in as_dicts(jobs.status_changes_since_ledger(spark, sf1))}
+    assert got == want
+
+
+def test_logbook_header_mismatch(spark, sf1):
+    log = brute.logbook(sf1)
+    want = set()
+    for (night, tag), r in brute.campaign(brute.rows(sf1, "raw_frames")).items():
+        f = brute.decode(r["content"])
+        line = log.get(tag)
+        if f is None or line is None:
+            continue
+        kv, text = f["kv"], line["text"]
+        obj = kv.get("OBJECT")
+        if obj is not None and line["target"] is not None and brute.key(obj) != brute.key(line["target"]):
+            want.add((night, tag, "target", obj, text["target"]))
+        he, le = brute.number(kv.get("EXPTIME")), line["exptime"]
+        if he is not None and le is not None and abs(he - le) > 1e-6:
+            want.add((night, tag, "exptime", kv.get("EXPTIME"), text["exptime"]))
+        ha, la = brute.number(kv.get("AIRMASS")), line["airmass"]
+        if ha is not None and la is not None and abs(ha - la) > 1e-4:
+            want.add((night, tag, "airmass", kv.get("AIRMASS"), text["airmass"]))
+    got = {tuple(r) for r in jobs.logbook_header_mismatch(spark, sf1).collect()}
+    assert got == want
+    assert want
