@@ -80,6 +80,27 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df.agg(size).first()[0] or 0)
 
 
+def _broadcast_join(payload: DataFrame, small: DataFrame, keys: list[str], limit_bytes: int) -> DataFrame:
+    """payload JOIN small on keys, never shuffling payload.
+
+    ``small`` is broadcast whole when its estimated size is within
+    ``limit_bytes``; otherwise it is cut into hash slices of the first key
+    that each fit, and each slice is broadcast against the matching slice of
+    ``payload`` (which is then scanned once per slice).
+    """
+    est = estimated_bytes(small)
+    slices = max(1, int(math.ceil(est / limit_bytes)))
+    if slices == 1:
+        return payload.join(F.broadcast(small), keys, "inner")
+    bucket = F.pmod(F.xxhash64(keys[0]), F.lit(slices))
+    parts = [payload.where(bucket == i).join(F.broadcast(small.where(bucket == i)), keys, "inner")
+             for i in range(slices)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def attach_content(work: DataFrame, raw: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
                    stage_work: bool = True) -> tuple[DataFrame, bool]:
     """Join image bytes to work items without shuffling the bytes.
@@ -111,17 +132,7 @@ def attach_content(work: DataFrame, raw: DataFrame, limit_bytes: int = BROADCAST
         work = work.drop("copy")
         keys = ["path", "modification_time"]
         payload = raw.select(*keys, "content")
-    est = estimated_bytes(work)
-    slices = max(1, int(math.ceil(est / limit_bytes)))
-    if slices == 1:
-        out = payload.join(F.broadcast(work), keys, "inner")
-    else:
-        bucket = F.pmod(F.xxhash64(keys[0]), F.lit(slices))
-        parts = [payload.where(bucket == i).join(F.broadcast(work.where(bucket == i)), keys, "inner")
-                 for i in range(slices)]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+    out = _broadcast_join(payload, work, keys, limit_bytes)
     if by_copy:
         out = out.drop("delivery_file", "delivery_row")
     return out, by_copy
@@ -131,12 +142,30 @@ def decode_work(work: DataFrame, raw: DataFrame, want, min_axes: int = 2,
                 stage_work: bool = True, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Decode the newest bytes of each work item once into the ``want`` products.
 
-    If the bytes could not be fetched one copy per image, identical copies are
-    removed after decoding, when the rows are small.
+    When each image's delivery record is known, only that record's id and the
+    window position are broadcast to the raw scan; the rest of the work item
+    (names, logbook context) joins back onto the small decoded rows by that
+    id. The broadcast then stays near 100 bytes per image however much
+    context a job carries. Without record ids, identical copies are removed
+    after decoding, when the rows are small.
     """
-    rows, unique = attach_content(work, raw, limit_bytes, stage_work)
-    out = frame_products(rows, want, min_axes=min_axes)
-    return out if unique else out.dropDuplicates(["path", "modification_time"])
+    if stage_work:
+        work = materialize(work, "work")
+        stage_work = False
+    has_ids = ("copy" in work.columns and "delivery_row" in raw.columns
+               and "delivery_file" in raw.columns)
+    if not has_ids:
+        rows, _ = attach_content(work, raw, limit_bytes, stage_work)
+        return frame_products(rows, want, min_axes=min_axes).dropDuplicates(["path", "modification_time"])
+    keyed = work.select("*", F.col("copy.delivery_file").alias("delivery_file"),
+                        F.col("copy.delivery_row").alias("delivery_row")).drop("copy")
+    pos = [c for c in ("xpos", "ypos") if c in keyed.columns]
+    slim = keyed.select("delivery_file", "delivery_row", *pos)
+    rows = _broadcast_join(raw.select("delivery_file", "delivery_row", "content"), slim,
+                           ["delivery_file", "delivery_row"], limit_bytes)
+    products = frame_products(rows, want, min_axes=min_axes)
+    return (products.join(keyed.drop(*pos), ["delivery_file", "delivery_row"])
+            .drop("delivery_file", "delivery_row"))
 
 
 def _list_array(arrays, value_type):
