@@ -22,13 +22,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slitflow.session import materialize
+
 ACCURACY = 10_000
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median",
                  accuracy: int = ACCURACY) -> DataFrame:
     """keys + n + exact median (mean of the two middle values for an even count)."""
-    data = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    # Staged once: the three aggregations below all read it.
+    data = materialize(df.select(*keys, F.col(value).cast("double").alias("_v"))
+                       .where(F.col("_v").isNotNull()), "median-input")
     margin = 2.0 / accuracy
     bounds = (data.groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("_n"),
