@@ -20,7 +20,9 @@ def write_by_night(df: DataFrame, path: str, replace: str = "nights") -> None:
     """
     if replace not in ("nights", "all"):
         raise ValueError("replace must be 'nights' or 'all'")
-    writer = df.write.mode("overwrite").partitionBy("night")
+    # Rebalance clusters rows by night (few files per night) while AQE splits
+    # a hot night across several tasks instead of writing it from one.
+    writer = df.hint("rebalance", "night").write.mode("overwrite").partitionBy("night")
     if replace == "nights":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
