@@ -59,6 +59,7 @@ def test_long_header_and_row_order():
     assert f.pixels[1, 0] == 4.0 and f.pixels[0, 2] == 3.0
 
 
+# Deliberately corrupted copies of a made-up image, one per way a file can break.
 @pytest.mark.parametrize("broken", [
     lambda b: b[:2880 - 1],                       # header cut inside the first block
     lambda b: b[:2880],                           # header only, no data
@@ -130,7 +131,8 @@ def test_rows_match_full_decode():
 
 
 def test_large_frame_extracts_without_exploding_pixels(spark):
-    h, w = 2048, 8192                      # 32 MB of 16-bit pixels
+    # A made-up 32 MB frame of 16-bit pixels.
+    h, w = 2048, 8192
     data = (np.arange(h * w, dtype=np.int64) % 1000).astype(">i2")
     cards = [f"SIMPLE  = {'T':>20}", f"BITPIX  = {16:>20}", f"NAXIS   = {2:>20}",
              f"NAXIS1  = {w:>20}", f"NAXIS2  = {h:>20}"]

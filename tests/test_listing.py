@@ -51,6 +51,7 @@ def test_listing_edge_cases(spark):
     t0 = dt.datetime(2017, 6, 1, tzinfo=dt.timezone.utc)
     t1 = dt.datetime(2017, 6, 2, tzinfo=dt.timezone.utc)
     root = "hdfs://x/c"
+    # Made-up delivery records for the test, one per listing rule.
     rows = [
         (f"{root}/20170601/a b.fits", t0, 3, b"abc"),          # space kept
         (f"{root}/20170601/a b.fits", t0, 3, b"abc"),          # exact repeat
