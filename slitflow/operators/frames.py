@@ -80,7 +80,8 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df.agg(size).first()[0] or 0)
 
 
-def _broadcast_join(payload: DataFrame, small: DataFrame, keys: list[str], limit_bytes: int) -> DataFrame:
+def _broadcast_join(payload: DataFrame, small: DataFrame, keys: list[str], limit_bytes: int,
+                    estimate: int | None = None) -> DataFrame:
     """payload JOIN small on keys, never shuffling payload.
 
     ``small`` is broadcast whole when its estimated size is within
@@ -88,7 +89,7 @@ def _broadcast_join(payload: DataFrame, small: DataFrame, keys: list[str], limit
     that each fit, and each slice is broadcast against the matching slice of
     ``payload`` (which is then scanned once per slice).
     """
-    est = estimated_bytes(small)
+    est = estimated_bytes(small) if estimate is None else estimate
     slices = max(1, int(math.ceil(est / limit_bytes)))
     if slices == 1:
         return payload.join(F.broadcast(small), keys, "inner")
@@ -139,7 +140,8 @@ def attach_content(work: DataFrame, raw: DataFrame, limit_bytes: int = BROADCAST
 
 
 def decode_work(work: DataFrame, raw: DataFrame, want, min_axes: int = 2,
-                stage_work: bool = True, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+                stage_work: bool = True, limit_bytes: int = BROADCAST_LIMIT_BYTES,
+                estimate: int | None = None) -> DataFrame:
     """Decode the newest bytes of each work item once into the ``want`` products.
 
     When each image's delivery record is known, only that record's id and the
@@ -147,7 +149,8 @@ def decode_work(work: DataFrame, raw: DataFrame, want, min_axes: int = 2,
     (names, logbook context) joins back onto the small decoded rows by that
     id. The broadcast then stays near 100 bytes per image however much
     context a job carries. Without record ids, identical copies are removed
-    after decoding, when the rows are small.
+    after decoding, when the rows are small. ``estimate`` is the broadcast
+    size when the caller already measured it; otherwise it is measured here.
     """
     if stage_work:
         work = materialize(work, "work")
@@ -162,7 +165,7 @@ def decode_work(work: DataFrame, raw: DataFrame, want, min_axes: int = 2,
     pos = [c for c in ("xpos", "ypos") if c in keyed.columns]
     slim = keyed.select("delivery_file", "delivery_row", *pos)
     rows = _broadcast_join(raw.select("delivery_file", "delivery_row", "content"), slim,
-                           ["delivery_file", "delivery_row"], limit_bytes)
+                           ["delivery_file", "delivery_row"], limit_bytes, estimate)
     products = frame_products(rows, want, min_axes=min_axes)
     return (products.join(keyed.drop(*pos), ["delivery_file", "delivery_row"])
             .drop("delivery_file", "delivery_row"))

@@ -12,6 +12,8 @@ stages.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from slitflow.operators.logbook import read_logbook
 from slitflow.operators.outcomes import status_column, with_labels
 from slitflow.operators.params import with_params
 from slitflow.operators.resolve import resolve_targets
-from slitflow.session import materialize
+from slitflow.session import materialize_observed
 
 OUTCOME_COLUMNS = ["night", "tag", "path", "status", "error", "label"]
 
@@ -61,10 +63,18 @@ def resolved_params(params: DataFrame, targets: DataFrame) -> DataFrame:
     return resolve_targets(params.where(F.col("usable")), targets)
 
 
+@dataclass
+class StagedImages:
+    """The staged per-image table and the broadcast size its usable rows need."""
+
+    table: DataFrame
+    usable_bytes: int
+
+
 def image_metadata(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
                    root: str = DEFAULT_ROOT, nights: list[str] | None = None,
-                   images: DataFrame | None = None) -> DataFrame:
-    """Every campaign image with logbook parameters and catalog match, checkpointed.
+                   images: DataFrame | None = None) -> StagedImages:
+    """Every campaign image with logbook parameters and catalog match, staged.
 
     This narrow per-image table is the work list of the decoding stage. It is
     written to the shared checkpoint folder once, so the listing, logbook and
@@ -74,17 +84,23 @@ def image_metadata(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
     params = (campaign_params(raw, logbook_text, root, nights, images)
               .withColumn("xpos_log", F.col("xpos")).withColumn("ypos_log", F.col("ypos")))
     meta = resolve_targets(params, targets)
-    return materialize(meta, "images")
+    # The broadcast size of the decoding stage is measured during this write.
+    record = F.coalesce(F.octet_length(F.col("copy.delivery_file")), F.octet_length("path"))
+    staged, metrics = materialize_observed(
+        meta, "images", [F.sum(F.when(F.col("usable"), F.lit(64) + record)).alias("usable_bytes")])
+    return StagedImages(staged, int(metrics.get("usable_bytes") or 0))
 
 
 def processed_images(raw: DataFrame, resolved: DataFrame, want=frozenset({"window"}),
-                     keep: tuple[str, ...] = (), stage_work: bool = True) -> DataFrame:
+                     keep: tuple[str, ...] = (), stage_work: bool = True,
+                     estimate: int | None = None) -> DataFrame:
     """Decode the bytes of usable images once and give each its status.
 
     Positions are passed only for resolved images, so the extraction window
     is cut only where it can be used. Returns night, tag, path,
     modification_time, status, target (the catalog name), xpos, ypos, the
-    requested products, and any ``keep`` columns of ``resolved``.
+    requested products, and any ``keep`` columns of ``resolved``. ``estimate``
+    is the broadcast size of the work list when already measured.
     """
     work = resolved.where(F.col("usable")).select(
         "path", "modification_time", "copy", "night", "tag",
@@ -92,7 +108,8 @@ def processed_images(raw: DataFrame, resolved: DataFrame, want=frozenset({"windo
         F.when(F.col("resolved"), F.col("xpos")).alias("xpos"),
         F.when(F.col("resolved"), F.col("ypos")).alias("ypos"),
         *keep)
-    decoded = decode_work(work, raw, set(want) | {"window"}, stage_work=stage_work)
+    decoded = decode_work(work, raw, set(want) | {"window"}, stage_work=stage_work,
+                          estimate=estimate)
     status = status_column(F.lit(True), F.col("valid"), F.col("resolved"), F.col("in_bounds"))
     return decoded.withColumn("status", status)
 
@@ -109,9 +126,10 @@ def image_outcomes(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
     the catalog ``target`` and the spectrum ``flux`` array (both null unless
     ok), ``catalog_target``/``resolved`` (null when skipped) and the logbook
     context columns of ``CONTEXT_COLUMNS``."""
-    meta = image_metadata(raw, logbook_text, targets, root, nights, images)
+    staged = image_metadata(raw, logbook_text, targets, root, nights, images)
+    meta = staged.table
     processed = processed_images(raw, meta, keep=("catalog_target",) + tuple(CONTEXT_COLUMNS),
-                                 stage_work=False)
+                                 stage_work=False, estimate=staged.usable_bytes)
     done = processed.select(
         "night", "tag", "path", "modification_time", "status",
         F.when(F.col("status") == "ok", F.col("target")).alias("target"),
@@ -143,8 +161,8 @@ def spectra_of(results: DataFrame) -> DataFrame:
 def good_images(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
                 root: str = DEFAULT_ROOT, want=frozenset({"window"})) -> DataFrame:
     """Images whose status is ok, with decoded products and logbook position."""
-    meta = image_metadata(raw, logbook_text, targets, root)
-    processed = processed_images(raw, meta, want, stage_work=False)
+    staged = image_metadata(raw, logbook_text, targets, root)
+    processed = processed_images(raw, staged.table, want, stage_work=False, estimate=staged.usable_bytes)
     return processed.where(F.col("status") == "ok")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Settings that suit image workloads: AQE on, UTC timestamps, Arrow batches
 # bounded by bytes (a frame can be tens of MB), small file splits so large
@@ -41,6 +41,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def materialize_observed(df: DataFrame, name: str, metrics: list[Column]) -> tuple[DataFrame, dict]:
+    """``materialize`` that also returns aggregate ``metrics`` computed while writing.
+
+    The metrics ride along the write job (``DataFrame.observe``), so no
+    second pass over the data is needed to measure it.
+    """
+    observation = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+    staged = materialize(df.observe(observation, *metrics), name)
+    return staged, observation.get
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
