@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from slitflow import DEFAULT_ROOT, schemas
@@ -53,19 +54,37 @@ def _markers(nights: DataFrame, schema) -> DataFrame:
     return nights.select("night").distinct().select(*cols)
 
 
+# Outcome rows as stored: the outcome columns plus the catalog target and the
+# spectrum of ok images, so spectra and reports derive from one written pass.
+STORED_OUTCOMES = T.StructType(schemas.OUTCOMES.fields + [
+    T.StructField("target", T.StringType()),
+    T.StructField("flux", T.ArrayType(T.DoubleType())),
+])
+
+
 def write_results(spark: SparkSession, results: DataFrame, out_dir: str,
                   replace: str = "all", nights: list[str] | None = None) -> CampaignRun:
-    """Checkpoint per-image results, then write outcomes, spectra and summary."""
-    results = materialize(results)
+    """Write outcomes once (with each good image's spectrum), then spectra and summary from them.
+
+    The decoding runs a single time: the outcome write is the only pass over
+    it, and the spectra table and the run summary are read from the written
+    outcomes of the nights this run covers.
+    """
     paths = _paths(out_dir)
-    covered = results.select("night")
+    run_nights = results.select("night")
+    if nights is not None:
+        run_nights = run_nights.unionByName(spark.createDataFrame([(n,) for n in nights], "night string"))
+    stored = results.select(*STORED_OUTCOMES.fieldNames())
+    write_by_night(stored.unionByName(_markers(run_nights, STORED_OUTCOMES)), paths["outcomes"], replace)
+    written = read_by_night(spark, paths["outcomes"], STORED_OUTCOMES).where(F.col("tag").isNotNull())
+    if nights is not None:
+        written = written.where(F.col("night").isin(list(nights)))
+    covered = written.select("night")
     if nights is not None:
         covered = covered.unionByName(spark.createDataFrame([(n,) for n in nights], "night string"))
-    outcomes = outcomes_of(results).select(*schemas.OUTCOMES.fieldNames())
-    spectra = spectra_of(results).select(*schemas.SPECTRA.fieldNames())
-    write_by_night(outcomes.unionByName(_markers(covered, schemas.OUTCOMES)), paths["outcomes"], replace)
+    spectra = spectra_of(written).select(*schemas.SPECTRA.fieldNames())
     write_by_night(spectra.unionByName(_markers(covered, schemas.SPECTRA)), paths["spectra"], replace)
-    summary = nightly_run_summary(results) if nights is not None else campaign_run_summary(results)
+    summary = nightly_run_summary(written) if nights is not None else campaign_run_summary(written)
     write_table(summary, paths["summary"])
     return CampaignRun(read_outcomes(spark, out_dir), read_spectra(spark, out_dir),
                        spark.read.parquet(paths["summary"]))
