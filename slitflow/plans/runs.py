@@ -17,14 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from slitflow import DEFAULT_ROOT, schemas
 from slitflow.operators.listing import campaign_images
 from slitflow.operators.outcomes import campaign_run_summary, nightly_run_summary
 from slitflow.plans.campaign import image_outcomes, outcomes_of, spectra_of
 from slitflow.session import materialize
-from slitflow.sinks.tables import read_by_night, write_by_night, write_table
+from slitflow.sinks.tables import ensure_table, read_by_night, write_by_night, write_table
 
 
 @dataclass
@@ -128,13 +127,9 @@ def run_since(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, targ
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Stored rows of a night-partitioned table, or none if it does not exist yet."""
-    try:
-        df = read_by_night(spark, path, schema)
-        df.schema  # resolves the path
-        return df.where(F.col("tag").isNotNull())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """Stored rows of a night-partitioned table, created empty if it does not exist yet."""
+    ensure_table(spark, path, schema, "night")
+    return read_by_night(spark, path, schema).where(F.col("tag").isNotNull())
 
 
 def _upsert(spark: SparkSession, results: DataFrame, out_dir: str) -> None:
@@ -199,12 +194,8 @@ def done_versions(ledger: DataFrame) -> DataFrame:
 
 
 def _ledger_so_far(spark: SparkSession, ledger: DataFrame, ledger_dir: str) -> DataFrame:
-    try:
-        added = spark.read.schema(schemas.RUN_LEDGER).parquet(ledger_dir)
-        added.schema
-    except AnalysisException:
-        return ledger
-    return ledger.unionByName(added)
+    ensure_table(spark, ledger_dir, schemas.RUN_LEDGER)
+    return ledger.unionByName(spark.read.schema(schemas.RUN_LEDGER).parquet(ledger_dir))
 
 
 def run_resume(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,

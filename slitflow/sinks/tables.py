@@ -38,3 +38,12 @@ def read_by_night(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a small unpartitioned table (such as a run summary)."""
     df.write.mode("overwrite").parquet(path)
+
+
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
+                 partition_by: str | None = None) -> None:
+    """Create an empty table at ``path`` unless one is already there."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +32,7 @@ from slitflow.operators.listing import COPY_TYPE, classify_paths
 from slitflow.operators.outcomes import nightly_run_summary
 from slitflow.plans.campaign import image_outcomes, outcomes_of, spectra_of
 from slitflow.session import materialize
-from slitflow.sinks.tables import write_by_night
+from slitflow.sinks.tables import ensure_table, write_by_night
 
 VERSION_BUCKETS = 64
 
@@ -48,13 +47,19 @@ SUMMARY = T.StructType([T.StructField("night", T.StringType())]
                        + [T.StructField(c, T.LongType()) for c in schemas.SUMMARY_COUNTS])
 
 
+PARTITIONS = {"versions": "bucket", "outcomes": "night", "spectra": "night", "summary": "night"}
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def ensure_tables(spark: SparkSession, out_dir: str) -> None:
+    """Create the stream's tables empty if they do not exist yet."""
+    shapes = {"versions": VERSIONS, "outcomes": schemas.OUTCOMES, "spectra": schemas.SPECTRA,
+              "summary": SUMMARY}
+    for name, path in tables(out_dir).items():
+        ensure_table(spark, path, shapes[name], PARTITIONS[name])
 
 
 def _bucket(col: str = "path"):
@@ -68,6 +73,7 @@ def tables(out_dir: str) -> dict[str, str]:
 def apply_deliveries(spark: SparkSession, batch: DataFrame, logbook_text: DataFrame, targets: DataFrame,
                      out_dir: str, root: str = DEFAULT_ROOT) -> None:
     """Fold one batch of deliveries into the tables under ``out_dir``."""
+    ensure_tables(spark, out_dir)
     paths = tables(out_dir)
     batch = batch.select(*schemas.RAW_FRAMES.fieldNames())
     incoming = (batch.groupBy("path", "modification_time")
@@ -132,16 +138,19 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, logbook_text: DataFr
 
 
 def read_stream_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    ensure_tables(spark, out_dir)
     return (_read(spark, tables(out_dir)["outcomes"], schemas.OUTCOMES)
             .where(F.col("tag").isNotNull()).select(*schemas.OUTCOMES.fieldNames()))
 
 
 def read_stream_spectra(spark: SparkSession, out_dir: str) -> DataFrame:
+    ensure_tables(spark, out_dir)
     return (_read(spark, tables(out_dir)["spectra"], schemas.SPECTRA)
             .where(F.col("tag").isNotNull()).select(*schemas.SPECTRA.fieldNames()))
 
 
 def read_stream_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    ensure_tables(spark, out_dir)
     return (_read(spark, tables(out_dir)["summary"], SUMMARY)
             .where(F.col("n_found") > 0).select(*SUMMARY.fieldNames()))
 
