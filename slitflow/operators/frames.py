@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slitflow.functions import fits
-from slitflow.session import materialize
+from slitflow.session import materialize, materialize_observed
 
 # Extraction window: 64 bins along x, rows ypos-4 .. ypos+4.
 WINDOW_LENGTH = 64
@@ -152,11 +152,18 @@ def decode_work(work: DataFrame, raw: DataFrame, want, min_axes: int = 2,
     after decoding, when the rows are small. ``estimate`` is the broadcast
     size when the caller already measured it; otherwise it is measured here.
     """
-    if stage_work:
-        work = materialize(work, "work")
-        stage_work = False
     has_ids = ("copy" in work.columns and "delivery_row" in raw.columns
                and "delivery_file" in raw.columns)
+    if stage_work and has_ids and estimate is None:
+        # Stage the work list and measure its broadcast size in the same job.
+        work, metrics = materialize_observed(
+            work, "work", [F.sum(F.lit(64) + F.coalesce(F.octet_length(F.col("copy.delivery_file")),
+                                                       F.lit(0))).alias("bytes")])
+        estimate = int(metrics.get("bytes") or 0)
+        stage_work = False
+    elif stage_work:
+        work = materialize(work, "work")
+        stage_work = False
     if not has_ids:
         rows, _ = attach_content(work, raw, limit_bytes, stage_work)
         return frame_products(rows, want, min_axes=min_axes).dropDuplicates(["path", "modification_time"])
