@@ -142,3 +142,23 @@ def test_large_frame_extracts_without_exploding_pixels(spark):
     assert row["in_bounds"] and len(row["window"]) == 9 * 64
     expect = (np.arange(h * w) % 1000).reshape(h, w)[996:1005, 100:164].ravel()
     np.testing.assert_array_equal(np.array(row["window"]), expect)
+
+
+def test_decode_frames_on_odd_rows_matches_brute_force(spark, odd):
+    import math as _m
+
+    import brute
+    from slitflow import jobs
+    want = {}
+    for k, r in brute.campaign(brute.rows(odd, "raw_frames")).items():
+        f = brute.decode(r["content"])
+        want[k] = (f is not None and f["valid"]), (f["values"] if f and f["valid"] else None)
+    got = {(r["night"], r["tag"]): r for r in jobs.decode_frames(spark, odd).collect()}
+    assert set(got) == set(want)
+    for k, (valid, values) in want.items():
+        assert got[k]["valid"] == valid, k
+        if valid:
+            assert len(got[k]["pixels"]) == len(values)
+            assert all((_m.isnan(a) and _m.isnan(b)) or a == b for a, b in zip(got[k]["pixels"], values)), k
+        else:
+            assert got[k]["pixels"] is None and got[k]["bitpix"] is None
