@@ -162,3 +162,19 @@ def test_decode_frames_on_odd_rows_matches_brute_force(spark, odd):
             assert all((_m.isnan(a) and _m.isnan(b)) or a == b for a, b in zip(got[k]["pixels"], values)), k
         else:
             assert got[k]["pixels"] is None and got[k]["bitpix"] is None
+
+
+def test_frame_headers_on_odd_rows_match_brute_force(spark, odd):
+    import brute
+    from slitflow import jobs
+    want = set()
+    for (night, tag), r in brute.campaign(brute.rows(odd, "raw_frames")).items():
+        f = brute.decode(r["content"])
+        if f is None:
+            continue
+        for no, c in enumerate(f["cards"]):
+            v = brute.value_of(c)
+            if v is not None:
+                want.add((night, tag, no, c[:8].rstrip(), v))
+    got = {tuple(r) for r in jobs.frame_headers(spark, odd).collect()}
+    assert got == want
