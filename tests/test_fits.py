@@ -178,3 +178,26 @@ def test_frame_headers_on_odd_rows_match_brute_force(spark, odd):
                 want.add((night, tag, no, c[:8].rstrip(), v))
     got = {tuple(r) for r in jobs.frame_headers(spark, odd).collect()}
     assert got == want
+
+
+def test_pixel_statistics_on_odd_rows(spark, odd):
+    import math as _m
+    import statistics as _st
+
+    import brute
+    from slitflow import jobs
+    got = {(r["night"], r["tag"]): r for r in jobs.frame_pixel_statistics(spark, odd).collect()}
+    for k, r in brute.campaign(brute.rows(odd, "raw_frames")).items():
+        f = brute.decode(r["content"])
+        if not (f and f["valid"]):
+            assert k not in got
+            continue
+        good = [v for v in f["values"] if not _m.isnan(v)]
+        g = got[k]
+        assert (g["n_pixels"], g["n_nan"]) == (len(f["values"]), len(f["values"]) - len(good))
+        if good:
+            assert (g["min_value"], g["max_value"]) == (min(good), max(good))
+            assert g["median_value"] == _st.median(good)
+            assert _m.isclose(g["mean_value"], _st.fmean(good), rel_tol=1e-9)
+        else:
+            assert g["mean_value"] is None and g["median_value"] is None
