@@ -84,8 +84,12 @@ def _likely_links(table: pa.Table, threshold: float) -> pa.Table:
     apart = left["component"].to_numpy()[:, None] != right["component"].to_numpy()[None, :]
     apart &= (left["stray"].to_numpy()[:, None] | right["stray"].to_numpy()[None, :])
     i, j = [], []
+    band = table["band"][0].as_py()
     for k in np.flatnonzero(apart.any(axis=1)):
-        near = np.flatnonzero(apart[k] & ((x[k] == y).mean(axis=1) >= threshold - SIGNATURE_MARGIN))
+        agree = x[k] == y
+        near = apart[k] & (agree.mean(axis=1) >= threshold - SIGNATURE_MARGIN)
+        # Nodes may share several buckets; the first of them reports the pair.
+        near = np.flatnonzero(near & (agree.reshape(len(y), BANDS, -1).all(axis=2).argmax(axis=1) == band))
         i.append(np.full(len(near), a[k]))
         j.append(b[near])
     i, j = (np.concatenate([np.zeros(0, np.int64), *v]) for v in (i, j))
@@ -110,7 +114,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_
         F.any_value("signature").alias("signature"), F.any_value("bands").alias("bands"),
         F.min("id").alias("id")), "near-nodes")
 
-    keys = distinct.select("node", "id", F.explode("bands").alias("key"))
+    keys = distinct.select("node", "id", F.posexplode("bands").alias("band", "key"))
     sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = materialize(keys.join(sizes, "key"), "near-buckets")
     elements = _elements_of(source, shared.select("node", "id").distinct())
@@ -123,7 +127,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_
     links = materialize(_verified(spokes, elements, threshold), "near-links")
 
     placed = (shared.where("size > 2").join(connected_components(links), "node", "left")
-              .withColumn("component", F.coalesce("component", "node")).select("key", "node", "component"))
+              .withColumn("component", F.coalesce("component", "node")).select("band", "key", "node", "component"))
     placed = materialize(placed, "near-placed")
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     mixed = (parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
