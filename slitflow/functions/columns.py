@@ -37,14 +37,23 @@ def name_key(col: str) -> Column:
     return F.expr(rf"upper(regexp_replace({_name(col)}, '\\s+', ''))")
 
 
+# Digits with an optional sign, point and exponent; a bare cast also reads '12d'.
+NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _number_sql(col: str) -> str:
+    c = _name(col)
+    return f"CASE WHEN trim({c}) RLIKE '{NUMBER}' THEN try_cast({c} AS DOUBLE) END"
+
+
 def as_double(col: str) -> Column:
     """The number a text cell holds, else null."""
-    return F.expr(f"try_cast({_name(col)} AS DOUBLE)")
+    return F.expr(_number_sql(col))
 
 
 def as_integral(col: str) -> Column:
     """The integer a text cell holds ('34', '34.0', '-2'), else null."""
-    d = f"try_cast({_name(col)} AS DOUBLE)"
+    d = f"({_number_sql(col)})"
     return F.expr(f"CASE WHEN {d} IS NOT NULL AND NOT isnan({d}) AND {d} = floor({d}) "
                   f"AND abs({d}) < 2147483648 THEN CAST({d} AS INT) END")
 

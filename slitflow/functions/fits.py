@@ -8,6 +8,8 @@ runs them in parallel through ``mapInArrow``.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 BLOCK = 2880
@@ -191,7 +193,7 @@ def decode(content, max_axes: int = 2, min_axes: int = 2) -> Frame | None:
     bscale = _as_float(values.get("BSCALE"), 1.0)
     if bzero is None or bscale is None:
         return invalid
-    count = int(np.prod(dims))
+    count = math.prod(dims)
     dtype = np.dtype(BITPIX_DTYPES[bitpix])
     if len(content) - data_offset < count * dtype.itemsize:
         return invalid

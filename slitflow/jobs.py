@@ -356,7 +356,7 @@ def write_spectra(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT,
     """Write spectra partitioned by night and return the table read back."""
     out_dir = out_dir or run_folder(spark, "write_spectra")
     path = os.path.join(out_dir, "spectra")
-    write_by_night(extract_spectra(spark, folder, root), path, "nights")
+    write_by_night(extract_spectra(spark, folder, root), path, "all")
     return read_by_night(spark, path, schemas.SPECTRA)
 
 

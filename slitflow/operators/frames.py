@@ -85,15 +85,15 @@ def _broadcast_join(payload: DataFrame, small: DataFrame, keys: list[str], limit
     """payload JOIN small on keys, never shuffling payload.
 
     ``small`` is broadcast whole when its estimated size is within
-    ``limit_bytes``; otherwise it is cut into hash slices of the first key
-    that each fit, and each slice is broadcast against the matching slice of
+    ``limit_bytes``; otherwise it is cut into hash slices of the keys that
+    each fit, and each slice is broadcast against the matching slice of
     ``payload`` (which is then scanned once per slice).
     """
     est = estimated_bytes(small) if estimate is None else estimate
     slices = max(1, int(math.ceil(est / limit_bytes)))
     if slices == 1:
         return payload.join(F.broadcast(small), keys, "inner")
-    bucket = F.pmod(F.xxhash64(keys[0]), F.lit(slices))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(slices))
     parts = [payload.where(bucket == i).join(F.broadcast(small.where(bucket == i)), keys, "inner")
              for i in range(slices)]
     out = parts[0]
@@ -170,9 +170,15 @@ def decode_work(work: DataFrame, raw: DataFrame, want, min_axes: int = 2,
     keyed = work.select("*", F.col("copy.delivery_file").alias("delivery_file"),
                         F.col("copy.delivery_row").alias("delivery_row")).drop("copy")
     pos = [c for c in ("xpos", "ypos") if c in keyed.columns]
+    # Only files that hold a wanted record are opened.
+    files = [r[0] for r in keyed.select("delivery_file").distinct().collect()]
+    payload = raw.where(F.col("delivery_file").isin(files)).select("delivery_file", "delivery_row", "content")
+    if "pixels" in want:
+        # Whole frames never take part in a join after decoding, which could shuffle them.
+        rows = _broadcast_join(payload, keyed, ["delivery_file", "delivery_row"], limit_bytes)
+        return frame_products(rows, want, min_axes=min_axes).drop("delivery_file", "delivery_row")
     slim = keyed.select("delivery_file", "delivery_row", *pos)
-    rows = _broadcast_join(raw.select("delivery_file", "delivery_row", "content"), slim,
-                           ["delivery_file", "delivery_row"], limit_bytes, estimate)
+    rows = _broadcast_join(payload, slim, ["delivery_file", "delivery_row"], limit_bytes, estimate)
     products = frame_products(rows, want, min_axes=min_axes)
     return (products.join(keyed.drop(*pos), ["delivery_file", "delivery_row"])
             .drop("delivery_file", "delivery_row"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slitflow.functions.columns import as_double, as_utc_timestamp, name_key
 from slitflow.functions.quantiles import exact_median
+from slitflow.session import materialize
 
 # Header keywords read into the observing log.
 OBSERVATION_KEYWORDS = {
@@ -99,10 +100,10 @@ def night_exposure_time(log: DataFrame) -> DataFrame:
 
 def delivery_latency_by_night(log: DataFrame, images: DataFrame) -> DataFrame:
     """Per night: seconds from exposure start to the first arrival of the file."""
-    lat = (log.where(F.col("date_obs").isNotNull())
+    lat = materialize(log.where(F.col("date_obs").isNotNull())
            .join(images.select("night", "tag", "first_time"), ["night", "tag"], "inner")
            .select("night",
-                   ((F.unix_micros("first_time") - F.unix_micros("date_obs")) / 1e6).alias("latency_s")))
+                   ((F.unix_micros("first_time") - F.unix_micros("date_obs")) / 1e6).alias("latency_s")), "latency")
     ext = lat.groupBy("night").agg(F.min("latency_s").alias("min_latency_s"),
                                    F.max("latency_s").alias("max_latency_s"))
     med = exact_median(lat, ["night"], "latency_s", "median_latency_s")

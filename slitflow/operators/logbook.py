@@ -55,11 +55,9 @@ def read_logbook_with_text(text: DataFrame) -> DataFrame:
     one = (lines.groupBy("tag")
            .agg(F.count(F.lit(1)).alias("n_lines"),
                 *[F.first(c).alias(c) for c in LOGBOOK_COLUMNS if c != "tag"]))
-    checked_tag = F.coalesce(
-        F.when(F.col("n_lines") > 1,
-               F.raise_error(F.concat(F.lit("conflicting logbook lines for tag "), F.col("tag")))),
-        F.col("tag"))
-    return one.withColumn("tag", checked_tag).select(
+    # The check is a filter, so it runs whichever columns the caller reads.
+    conflict = F.raise_error(F.concat(F.lit("conflicting logbook lines for tag "), F.col("tag"))).cast("boolean")
+    return one.where(F.when(F.col("n_lines") > 1, conflict).otherwise(F.lit(True))).select(
         *_typed(one), *[F.col(c).alias(f"text_{c}") for c in LOGBOOK_COLUMNS if c != "tag"])
 
 

@@ -69,16 +69,17 @@ def fit_spectra(arrays: DataFrame) -> DataFrame:
     """Least-squares line flux = intercept + slope * bin per image, over non-NaN bins."""
     pts = arrays.select("night", "tag", _points().alias("p"))
     n = F.size("p").cast("double")
-    mx = F.aggregate("p", F.lit(0.0), lambda a, q: a + q["x"]) / n
-    my = F.aggregate("p", F.lit(0.0), lambda a, q: a + q["y"]) / n
-    step = pts.select("night", "tag", "p", n.alias("n"), mx.alias("mx"), my.alias("my"))
+    mx = F.aggregate("p", F.lit(0.0), lambda a, q: a + q["x"])
+    my = F.aggregate("p", F.lit(0.0), lambda a, q: a + q["y"])
+    step = pts.select("night", "tag", "p", n.alias("n"),
+                      F.try_divide(mx, n).alias("mx"), F.try_divide(my, n).alias("my"))
     sxx = F.aggregate("p", F.lit(0.0), lambda a, q: a + (q["x"] - F.col("mx")) * (q["x"] - F.col("mx")))
     sxy = F.aggregate("p", F.lit(0.0), lambda a, q: a + (q["x"] - F.col("mx")) * (q["y"] - F.col("my")))
     syy = F.aggregate("p", F.lit(0.0), lambda a, q: a + (q["y"] - F.col("my")) * (q["y"] - F.col("my")))
     sums = step.select("night", "tag", "n", "mx", "my", sxx.alias("sxx"), sxy.alias("sxy"), syy.alias("syy"))
-    slope = F.col("sxy") / F.col("sxx")
+    slope = F.try_divide("sxy", "sxx")
     ok = F.col("n") >= 2
-    r2 = 1 - (F.col("syy") - slope * F.col("sxy")) / F.col("syy")
+    r2 = 1 - F.try_divide(F.col("syy") - slope * F.col("sxy"), F.col("syy"))
     return sums.select(
         "night", "tag",
         F.when(ok, slope).alias("slope"),

@@ -74,7 +74,9 @@ def write_results(spark: SparkSession, results: DataFrame, out_dir: str,
     if nights is not None:
         run_nights = run_nights.unionByName(spark.createDataFrame([(n,) for n in nights], "night string"))
     stored = results.select(*STORED_OUTCOMES.fieldNames())
-    write_by_night(stored.unionByName(_markers(run_nights, STORED_OUTCOMES)), paths["outcomes"], replace)
+    if replace != "all":  # a full replacement clears every night by itself
+        stored = stored.unionByName(_markers(run_nights, STORED_OUTCOMES))
+    write_by_night(stored, paths["outcomes"], replace)
     written = read_by_night(spark, paths["outcomes"], STORED_OUTCOMES).where(F.col("tag").isNotNull())
     if nights is not None:
         written = written.where(F.col("night").isin(list(nights)))
@@ -132,13 +134,19 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return read_by_night(spark, path, schema).where(F.col("tag").isNotNull())
 
 
+def _one_of(nights: DataFrame) -> Column:
+    """A filter on the listed nights that prunes the partitions of all others."""
+    return F.col("night").isin([r[0] for r in nights.collect()])
+
+
 def _upsert(spark: SparkSession, results: DataFrame, out_dir: str) -> None:
     """Replace stored rows of the images in ``results``; keep the rest of their nights."""
     paths = _paths(out_dir)
     keys = results.select("night", "tag")
     nights = results.select("night").distinct()
-    old_outcomes = _read_or_empty(spark, paths["outcomes"], schemas.OUTCOMES).join(nights, "night", "left_semi")
-    old_spectra = _read_or_empty(spark, paths["spectra"], schemas.SPECTRA).join(nights, "night", "left_semi")
+    touched = _one_of(nights)
+    old_outcomes = _read_or_empty(spark, paths["outcomes"], schemas.OUTCOMES).where(touched)
+    old_spectra = _read_or_empty(spark, paths["spectra"], schemas.SPECTRA).where(touched)
     merged_outcomes = (old_outcomes.join(keys, ["night", "tag"], "left_anti")
                        .unionByName(outcomes_of(results).select(*schemas.OUTCOMES.fieldNames())))
     merged_spectra = (old_spectra.join(keys, ["night", "tag"], "left_anti")
@@ -179,7 +187,7 @@ def _upsert_spectra(spark: SparkSession, results: DataFrame, spectra_dir: str,
     if removed is not None:
         keys = keys.unionByName(removed)
     nights = keys.select("night").distinct()
-    old = _read_or_empty(spark, spectra_dir, schemas.SPECTRA).join(nights, "night", "left_semi")
+    old = _read_or_empty(spark, spectra_dir, schemas.SPECTRA).where(_one_of(nights))
     merged = (old.join(keys, ["night", "tag"], "left_anti")
               .unionByName(spectra_of(results).select(*schemas.SPECTRA.fieldNames()))
               .unionByName(_markers(nights, schemas.SPECTRA)))
