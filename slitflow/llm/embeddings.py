@@ -43,6 +43,16 @@ def unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _spread(points: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` points that are not close to each other, so a dense group holds one pivot."""
+    chosen = [0]
+    for i in range(1, len(points)):
+        if len(chosen) < most and (points[chosen] @ points[i]).max() < 0.6:
+            chosen.append(i)
+    # Where all vectors are close together, any sample of them serves.
+    return points[chosen] if len(chosen) > 2 * NEAREST else points[:most]
+
+
 def with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, nearest: int = NEAREST) -> DataFrame:
     """Add ``near``, the sorted numbers of each vector's nearest pivots."""
     schema = T.StructType([*vectors.schema.fields, *T.StructType.fromDDL("near array<int>").fields])
@@ -145,12 +155,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: s
     rows = rows.withColumn("node", F.xxhash64("vector"))
     distinct = materialize(rows.where("valid").groupBy("node").agg(
         F.any_value("vector").alias("vector"), F.count("*").alias("copies")), "vectors")
-    sample = distinct.orderBy(F.xxhash64("node"), "node").limit(pivots).select("vector").toArrow()["vector"].to_pylist()
+    sample = distinct.orderBy(F.xxhash64("node"), "node").limit(4 * pivots).select("vector").toArrow()["vector"].to_pylist()
     if not sample:
         return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     length = len(sample[0])
-    points = unit_vectors(pa.array([v for v in sample if len(v) == length]))
+    points = _spread(unit_vectors(pa.array([v for v in sample if len(v) == length])), pivots)
 
     described = with_nearest_pivots(distinct.where(F.size("vector") == length), points, nearest)
     # Two vectors with SHARED pivots in common meet at the first, which is never their last.

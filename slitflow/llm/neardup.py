@@ -166,5 +166,5 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, doc_id: str =
     ids = rows.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     gone = materialize(ids.where("not kept").select(F.col("doc_id").alias("_gone")), "near-gone")
     small = F.broadcast(gone) if gone.count() <= BROADCAST_ROWS else gone
-    kept = docs.join(small, F.col(doc_id) == F.col("_gone"), "left_anti")
+    kept = docs.join(small, F.col(doc_id).eqNullSafe(F.col("_gone")), "left_anti")
     return kept.dropDuplicates() if ids.where("kept and n > 1").head() else kept

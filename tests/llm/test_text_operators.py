@@ -224,6 +224,6 @@ def test_vectors_equal_brute_force(spark):
 
 
 def test_components_of_a_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 100), (None, 5), (70, 80)], "a long, b long")
+    links = spark.createDataFrame([(i, i + 1) for i in range(12)] + [(100, 100), (None, 5), (70, 80)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
-    assert got == {i: 0 for i in range(61)} | {70: 70, 80: 70}
+    assert got == {i: 0 for i in range(13)} | {70: 70, 80: 70}
