@@ -124,7 +124,7 @@ def fit(texts: list[str], labels: list[int], dictionary_bytes: int = 65_536) ->
 
 def fit_from_table(labelled: DataFrame, text: str = "text", label: str = "quality",
                    sample_rows: int = 8_000, seed: int = 7, **options) -> QualityModel:
-    """Fit to at most ``sample_rows`` labelled rows, drawn evenly over both labels by hash."""
+    """Fit to about ``sample_rows`` labelled texts, drawn evenly over both labels by hash."""
     rows = balanced_sample(labelled, text, label, sample_rows, seed)
     rows.sort(key=lambda r: hash_order(r[0]))
     return fit([r[0] for r in rows], [r[1] for r in rows], **options)

@@ -51,13 +51,8 @@ class ToxicityModel:
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability of toxicity of each text."""
-        out = np.zeros(len(texts))
-        for first, block in blocks(texts):
-            rows, features, values = _features(block)
-            at = np.minimum(np.searchsorted(self.features, features), len(self.features) - 1)
-            known = self.features[at] == features
-            out[first:first + len(block)] = np.bincount(
-                rows[known], values[known] * self.weights[at[known]], len(block))
+        row, at, value = _inputs(texts, self.features)
+        out = np.bincount(row, value * self.weights[at], len(texts))
         return 1 / (1 + np.exp(-np.clip(out + self.bias, -30, 30)))
 
 
@@ -89,81 +84,106 @@ def swap_identity_terms(text: str, terms=IDENTITY_TERMS) -> list[str]:
             for k in range(turns)]
 
 
+def _selected(texts: list[str], y: np.ndarray, most: int) -> np.ndarray:
+    """The features whose share of texts differs most between the labels, in ascending order."""
+    found = np.zeros((2, BUCKETS), np.int32)
+    for first, block in blocks(texts):
+        row, feature, _ = _features(block)
+        np.add.at(found, (y[first + row].astype(int), feature), 1)
+    kinds = np.flatnonzero(found.sum(axis=0) >= 3)
+    clean, toxic = found[:, kinds]
+    p, q = toxic / y.sum(), clean / (1 - y).sum()
+    strength = np.abs(p - q) / np.sqrt((p + q) / 2 + 5 / len(y))
+    return np.sort(kinds[np.argsort(-strength, kind="stable")[:most]])
+
+
+def _inputs(texts: list[str], keep: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kept features of the texts as (text, position in ``keep``, value)."""
+    parts = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
+    for first, block in blocks(texts):
+        row, feature, value = _features(block)
+        at = np.searchsorted(keep, feature)
+        known = np.append(keep, -1)[at] == feature
+        parts.append(((row[known] + first).astype(np.int32), at[known].astype(np.int32),
+                      value[known].astype(np.float32)))
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _changes(texts: list[str], keep: np.ndarray, terms) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """How swapped group names change the inputs: number of copies, and (copy, position, difference).
+
+    A copy differs from its text in the features of a few words only, so the
+    differences stay small where the copies themselves would not.
+    """
+    total, parts = 0, [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for text in texts:
+        copies = swap_identity_terms(text, terms)
+        if not copies:
+            continue
+        row, column, value = _inputs([text, *copies], keep)
+        x = np.zeros((len(copies) + 1, len(keep)), np.float32)
+        x[row, column] = value
+        change = x[1:] - x[0]
+        row, column = np.nonzero(change)
+        parts.append((row + total, column, change[row, column]))
+        total += len(copies)
+    return total, *map(np.concatenate, zip(*parts, strict=True))
+
+
 def fit(texts: list[str], labels: list[int], terms=IDENTITY_TERMS, fairness: float = 5.0,
         max_features: int = 3_000, steps: int = 300) -> ToxicityModel:
     """Fit the classifier to labelled texts; ``fairness`` weighs the swapped copies' differences."""
     y = np.asarray(labels, float)
     if not 0 < y.sum() < len(y):
         raise ValueError("the labelled texts need both labels")
-    copies, source = [], []
-    for i, text in enumerate(texts):
-        for copy in swap_identity_terms(text, terms):
-            copies.append(copy)
-            source.append(i)
-    rows, features, values = [], [], []
-    for first, block in blocks(list(texts) + copies):
-        r, f, v = _features(block)
-        rows.append(r + first)
-        features.append(f)
-        values.append(v)
-    row, feature, value = map(np.concatenate, (rows, features, values))
-    own = row < len(y)
-
-    # Keep the features whose share of texts differs most between the labels.
-    kinds, column = np.unique(feature, return_inverse=True)
-    toxic = np.bincount(column[own], y[row[own]], len(kinds))
-    clean = np.bincount(column[own], 1 - y[row[own]], len(kinds))
-    p, q = toxic / y.sum(), clean / (1 - y).sum()
-    strength = np.abs(p - q) / np.sqrt((p + q) / 2 + 5 / len(y))
-    strength[toxic + clean < 3] = 0
-    keep = np.sort(np.argsort(-strength, kind="stable")[:max_features])
-    position = np.full(len(kinds), -1)
-    position[keep] = np.arange(len(keep))
-    used = position[column] >= 0
-    row, column, value = row[used], position[column[used]], value[used]
+    keep = _selected(texts, y, max_features)
+    row, column, value = _inputs(texts, keep)
+    copies, copy, changed, change = _changes(texts, keep, terms)
 
     # Gradient steps with momentum and a step size per weight.
-    source = np.asarray(source, int)
     balance = np.where(y > 0, 0.5 / y.mean(), 0.5 / (1 - y).mean()) / len(y)
-    n, w, bias = len(y) + len(copies), np.zeros(len(keep)), 0.0
-    speed, power, drift = np.zeros(len(keep) + 1), np.zeros(len(keep) + 1), 0.0
+    w, bias = np.zeros(len(keep)), 0.0
+    speed, power = np.zeros(len(keep) + 1), np.zeros(len(keep) + 1)
     for step in range(1, steps + 1):
-        margin = np.bincount(row, value * w[column], n) + bias
-        pull = np.zeros(n)
-        pull[:len(y)] = (1 / (1 + np.exp(-np.clip(margin[:len(y)], -30, 30))) - y) * balance
-        drift = pull.sum()
-        if len(source):
-            gap = (margin[source] - margin[len(y):]) * fairness / len(source)
-            pull[:len(y)] += np.bincount(source, gap, len(y))
-            pull[len(y):] -= gap
-        slope = np.append(np.bincount(column, value * pull[row], len(keep)) + 1e-5 * w, drift)
+        margin = np.bincount(row, value * w[column], len(y)) + bias
+        pull = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y) * balance
+        slope = np.bincount(column, value * pull[row], len(keep)) + 1e-5 * w
+        if copies:
+            gap = np.bincount(copy, change * w[changed], copies) * fairness / copies
+            slope += np.bincount(changed, change * gap[copy], len(keep))
+        slope = np.append(slope, pull.sum())
         speed = 0.9 * speed + 0.1 * slope
         power = 0.99 * power + 0.01 * slope ** 2
         move = 0.05 * speed / (1 - 0.9 ** step) / (np.sqrt(power / (1 - 0.99 ** step)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
-    return ToxicityModel(kinds[keep], w, float(bias))
+    return ToxicityModel(keep, w, float(bias))
 
 
 def fit_from_table(labelled: DataFrame, text: str = "text", label: str = "toxic",
                    sample_rows: int = 8_000, seed: int = 7, **options) -> ToxicityModel:
-    """Fit to at most ``sample_rows`` labelled rows, drawn evenly over both labels by hash.
+    """Fit to about ``sample_rows`` labelled texts, drawn evenly over both labels by hash.
 
     The sample is the only part of the corpus that reaches the driver; its
-    size is bounded by ``sample_rows`` whatever the size of the table.
+    size follows from ``sample_rows`` whatever the size of the table.
     """
     rows = balanced_sample(labelled, text, label, sample_rows, seed)
     return fit([r[0] for r in rows], [r[1] for r in rows], **options)
 
 
 def balanced_sample(labelled: DataFrame, text: str, label: str, rows: int, seed: int) -> list:
-    """Up to ``rows`` labelled texts, half of each label where there are as many; reruns agree."""
+    """About ``rows`` different labelled texts, half of each label where there are as many.
+
+    A text is drawn if its hash lies below its label's limit, which follows
+    from the number of different texts. Only hashes are shuffled to count them,
+    and only drawn texts leave their task. Reruns agree.
+    """
     usable = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"),
                              F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    order = F.xxhash64("text", F.lit(seed))
-    out = []
-    for value in (0, 1):
-        out += usable.where(F.col("label") == value).orderBy(order, "text").limit(rows // 2).collect()
-    return out
+    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1) / F.lit(2.0 ** 63)  # from 0 to 1
+    counts = usable.select("label", draw.alias("draw")).distinct().groupBy("label").count().collect()
+    limit = {r["label"]: rows / 2 / r["count"] for r in counts}
+    drawn = F.when(F.col("label") == 1, limit.get(1, 0.0)).otherwise(limit.get(0, 0.0))
+    return sorted(usable.where(draw <= drawn).distinct().collect(), key=lambda r: (r["label"], r["text"]))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
