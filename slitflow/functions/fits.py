@@ -9,12 +9,15 @@ runs them in parallel through ``mapInArrow``.
 from __future__ import annotations
 
 import math
+from urllib.parse import quote
 
 import numpy as np
 
 BLOCK = 2880
 CARD = 80
 PRINTABLE = bytes(range(0x20, 0x7F))
+# A longer string goes on in CONTINUE cards, in pieces that fit even if every character is a quote.
+STRING_CHARS, PIECE_CHARS = 68, 33
 
 # Stored pixel type for each FITS BITPIX value (big-endian).
 BITPIX_DTYPES = {
@@ -82,10 +85,21 @@ def card_value(card: str) -> str | None:
 
 
 def keyword_values(cards: list[str]) -> list[tuple[int, str, str]]:
-    """(card_no, keyword, value) for each value card, in header order."""
+    """(card_no, keyword, value) for each value card, in header order.
+
+    A string that ends in '&' goes on in the CONTINUE cards right after it.
+    """
     out = []
+    open_string = False
     for no, card in enumerate(cards):
+        if open_string and card.startswith("CONTINUE  '"):
+            first, keyword, start = out[-1]
+            value = start[:-1] + card_value("CONTINUE= " + card[10:])
+            out[-1] = (first, keyword, value)
+            open_string = value.endswith("&")
+            continue
         value = card_value(card)
+        open_string = value is not None and value.endswith("&")
         if value is not None:
             out.append((no, card[:8].rstrip(), value))
     return out
@@ -208,9 +222,20 @@ def _card(keyword: str, value: str, comment: str = "") -> str:
     return f"{text:<80}"[:80]
 
 
-def _string_value(text: str) -> str:
-    quoted = "'" + text.replace("'", "''").ljust(8) + "'"
-    return f"{quoted:<20}"
+def _string_cards(keyword: str, text: str) -> list[str]:
+    """Cards of a string of any length.
+
+    Headers hold printable ASCII only: other characters, and the percent sign
+    itself, are written percent-encoded.
+    """
+    text = quote(text, safe="".join(map(chr, PRINTABLE)).replace("%", ""))
+    quoted = lambda part: "'" + part.replace("'", "''").ljust(8) + "'"
+    if len(quoted(text)) <= STRING_CHARS + 2:
+        return [f"{keyword:<8}= {quoted(text):<20}".ljust(CARD)]
+    parts = [text[i:i + PIECE_CHARS] for i in range(0, len(text), PIECE_CHARS)]
+    parts[:-1] = [part + "&" for part in parts[:-1]]
+    return [f"{start}{quoted(part)}".ljust(CARD)
+            for start, part in zip([f"{keyword:<8}= "] + ["CONTINUE  "] * len(parts), parts)]
 
 
 def encode_spectrum(flux, obj: str, extra: dict[str, str] | None = None) -> bytes:
@@ -221,10 +246,10 @@ def encode_spectrum(flux, obj: str, extra: dict[str, str] | None = None) -> byte
         _card("BITPIX", "-64"),
         _card("NAXIS", "1"),
         _card("NAXIS1", str(len(data))),
-        f"{'OBJECT':<8}= {_string_value(obj or '')}"[:80].ljust(80),
+        *_string_cards("OBJECT", obj or ""),
     ]
     for key, value in (extra or {}).items():
-        cards.append(f"{key:<8}= {_string_value(value)}"[:80].ljust(80))
+        cards += _string_cards(key, value)
     cards.append("END".ljust(80))
     header = "".join(cards)
     header += " " * (-len(header) % BLOCK)

@@ -33,9 +33,10 @@ from slitflow.sources import tables as src
 from slitflow import schemas
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one job's outputs under the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), "slitflow-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+def run_folder(spark: SparkSession, name: str, inputs: str | None = None) -> str:
+    """A folder for one job's outputs under the shared checkpoint folder: a new one, or that of ``inputs``."""
+    mark = uuid.uuid4() if inputs is None else uuid.uuid5(uuid.NAMESPACE_URL, inputs)
+    return os.path.join(checkpoint_dir(spark), "slitflow-runs", f"{name}-{mark.hex[:12]}")
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -388,9 +389,13 @@ def extract_selected_nights(spark: SparkSession, folder: str,
 
 def resume_after_stop(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT,
                       out_dir: str | None = None) -> DataFrame:
-    """Process only images whose newest version has no finished attempt in the ledger."""
+    """Process only images whose newest version has no finished attempt in the ledger.
+
+    Without ``out_dir``, all calls for one input folder share one output folder,
+    so a call finds the attempts that earlier ones finished.
+    """
     raw, log, targets = _inputs(spark, folder)
-    out_dir = out_dir or run_folder(spark, "resume_after_stop")
+    out_dir = out_dir or run_folder(spark, "resume_after_stop", f"{folder.rstrip('/')} {root}")
     return runs.run_resume(spark, raw, log, targets, src.read_run_ledger(spark, folder), out_dir, root)
 
 

@@ -117,14 +117,15 @@ def run_since(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, targ
 
     Outcomes and spectra are upserted by (night, tag): the nights touched
     are rewritten from their stored rows of unchanged images plus the fresh
-    rows of changed ones. Returns the fresh outcome rows.
+    rows of changed ones. Images that left the listing lose their rows.
+    Returns the fresh outcome rows.
     """
     images = campaign_images(raw, root)
     since_col = since if isinstance(since, Column) else F.lit(since).cast("timestamp")
     changed = images.where(F.col("modification_time") > since_col)
     results = image_outcomes(raw, logbook_text, targets, root, images=changed)
     results = materialize(results)
-    _upsert(spark, results, out_dir)
+    _upsert(spark, results, images, out_dir)
     return outcomes_of(results)
 
 
@@ -139,16 +140,19 @@ def _one_of(nights: DataFrame) -> Column:
     return F.col("night").isin([r[0] for r in nights.collect()])
 
 
-def _upsert(spark: SparkSession, results: DataFrame, out_dir: str) -> None:
-    """Replace stored rows of the images in ``results``; keep the rest of their nights."""
+def _upsert(spark: SparkSession, results: DataFrame, images: DataFrame, out_dir: str) -> None:
+    """Replace stored rows of the images in ``results``, and drop those of images no longer in ``images``."""
     paths = _paths(out_dir)
-    keys = results.select("night", "tag")
-    nights = results.select("night").distinct()
+    stored = _read_or_empty(spark, paths["outcomes"], schemas.OUTCOMES).select("night", "tag")
+    gone = stored.join(images.select("night", "tag"), ["night", "tag"], "left_anti")
+    keys = materialize(results.select("night", "tag").unionByName(gone), "upsert-keys")
+    nights = keys.select("night").distinct()
     touched = _one_of(nights)
     old_outcomes = _read_or_empty(spark, paths["outcomes"], schemas.OUTCOMES).where(touched)
     old_spectra = _read_or_empty(spark, paths["spectra"], schemas.SPECTRA).where(touched)
     merged_outcomes = (old_outcomes.join(keys, ["night", "tag"], "left_anti")
-                       .unionByName(outcomes_of(results).select(*schemas.OUTCOMES.fieldNames())))
+                       .unionByName(outcomes_of(results).select(*schemas.OUTCOMES.fieldNames()))
+                       .unionByName(_markers(nights, schemas.OUTCOMES)))
     merged_spectra = (old_spectra.join(keys, ["night", "tag"], "left_anti")
                       .unionByName(spectra_of(results).select(*schemas.SPECTRA.fieldNames()))
                       .unionByName(_markers(nights, schemas.SPECTRA)))
@@ -215,14 +219,15 @@ def run_resume(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, tar
     Outcomes and spectra of the processed images are upserted by (night, tag)
     into ``out_dir``: rows of done images stay as they are, and a rerun after
     a stop between the upsert and the ledger append replaces the same rows
-    instead of adding them twice. Returns the fresh outcome rows.
+    instead of adding them twice. Images that left the listing lose their rows.
+    Returns the fresh outcome rows.
     """
     paths = _paths(out_dir)
     ledger_all = _ledger_so_far(spark, ledger, paths["ledger"])
     images = campaign_images(raw, root)
     todo = images.join(done_versions(ledger_all), ["path", "modification_time"], "left_anti")
     results = materialize(image_outcomes(raw, logbook_text, targets, root, images=todo))
-    _upsert(spark, results, out_dir)
+    _upsert(spark, results, images, out_dir)
     next_id = ledger_all.agg(F.coalesce(F.max("attempt_id"), F.lit(0))).first()[0] + 1
     now = F.current_timestamp()
     attempts = results.select(

@@ -73,6 +73,8 @@ def read_spectrum_files(spark: SparkSession, folder: str) -> DataFrame:
     tag = F.concat(F.expr(f"substring(substring_index(path, '/', -1), 1, "
                           f"length(substring_index(path, '/', -1)) - {len(SUFFIX)})"), F.lit(".fits"))
     obj = F.try_element_at(F.filter("cards", lambda c: c["keyword"] == "OBJECT"), F.lit(1))["value"]
+    # Names are percent-encoded where a header cannot hold them; a plus sign stands for itself.
+    obj = F.coalesce(F.try_url_decode(F.replace(obj, F.lit("+"), F.lit("%2B"))), obj)
     return (decoded.where(F.col("valid") & name.endswith(SUFFIX))
             .select(night.alias("night"), tag.alias("tag"), obj.alias("target"),
                     F.posexplode("pixels").alias("bin", "flux"))

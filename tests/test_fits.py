@@ -2,6 +2,7 @@
 
 import math
 import struct
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
@@ -201,3 +202,18 @@ def test_pixel_statistics_on_odd_rows(spark, odd):
             assert _m.isclose(g["mean_value"], _st.fmean(good), rel_tol=1e-9)
         else:
             assert g["mean_value"] is None and g["median_value"] is None
+
+
+def test_long_and_foreign_target_names_survive_export():
+    # Names made up for the test.
+    for name in ("x" * 67, "x" * 68, "x" * 69, "O'" * 60, "Étoile de Kapteyn 100%", "BD+33 2642", "ends in &", "名" * 40):
+        data = fits.encode_spectrum(np.zeros(64), name)
+        f = fits.decode(data, min_axes=1)
+        assert f.valid and unquote(f.values["OBJECT"]) == name
+    assert fits.decode(fits.encode_spectrum([0.0], "BD+33 2642"), min_axes=1).values["OBJECT"] == "BD+33 2642"
+
+
+def test_huge_axes_are_invalid():
+    header = "".join(c.ljust(80) for c in (
+        "SIMPLE  = T", "BITPIX  = 16", "NAXIS   = 2", "NAXIS1  = 4294967296", "NAXIS2  = 4294967296", "END"))
+    assert not fits.decode(header.ljust(2880).encode() + bytes(2880)).valid

@@ -69,6 +69,24 @@ def test_since_selects_changed_images(spark, sf01, scratch):
         jobs.extract_campaign(spark, sf01, out_dir=os.path.join(scratch, "full")))
 
 
+def test_image_that_left_the_listing_loses_its_rows(spark, sf01, scratch):
+    raw, log, targets = (src.read_raw_frames(spark, sf01), src.read_logbook_text(spark, sf01),
+                         src.read_targets(spark, sf01))
+    runs.run_campaign(spark, raw, log, targets, scratch)
+    path = runs.read_outcomes(spark, scratch).where("status = 'ok'").orderBy("path").first()["path"]
+    assert runs.run_since(spark, raw.where(F.col("path") != path), log, targets, scratch,
+                          dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)).count() == 0
+    left = rows_of(runs.read_outcomes(spark, scratch))
+    runs.run_campaign(spark, raw, log, targets, scratch)
+    everything = rows_of(runs.read_outcomes(spark, scratch))
+    assert left == [r for r in everything if path not in r]
+
+
+def test_resume_finds_its_earlier_attempts(spark, sf01):
+    jobs.resume_after_stop(spark, sf01)
+    assert jobs.resume_after_stop(spark, sf01).count() == 0
+
+
 def test_merge_after_redelivery_equals_fresh_extraction(spark, sf01, scratch):
     raw, log, targets = (src.read_raw_frames(spark, sf01), src.read_logbook_text(spark, sf01),
                          src.read_targets(spark, sf01))
