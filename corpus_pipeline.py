@@ -15,11 +15,11 @@ from slitflow.session import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the folder's labels, finds toxic."""
-    labelled = jobs.read_table(spark, sf_dir, "labels").select("doc_id", "toxic").join(
-        docs.select("doc_id", "text"), "doc_id")
-    if len(labelled.where("toxic in (0, 1)").select("toxic").distinct().take(2)) < 2:
+    examples = toxicity.balanced_sample(docs, jobs.read_table(spark, sf_dir, "labels"), "toxic")
+    texts, labels = [r["text"] for r in examples], [r["label"] for r in examples]
+    if len(set(labels)) < 2:
         return docs  # no examples of both kinds: nothing to learn, nothing to reject
-    model = toxicity.fit_from_table(labelled)
+    model = toxicity.fit(texts, labels)
     return docs.where(toxicity.score_column(model, F.col("text")) < 0.5)
 
 

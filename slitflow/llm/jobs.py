@@ -28,11 +28,6 @@ def held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def _labelled(spark: SparkSession, folder: str, label: str, parts: int, part: int) -> DataFrame:
-    labels = read_table(spark, folder, "labels").where(~held_out(parts, part)).select("doc_id", label)
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of each document, and its source's target."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
@@ -49,15 +44,15 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is of good quality, learned from labels that are not held out."""
-    model = quality.fit_from_table(_labelled(spark, folder, "quality", 3, 1))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit_from_table(docs, read_table(spark, folder, "labels").where(~held_out(3, 1)))
     return _scored(quality.with_quality(docs, model), held_out(3, 1))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic, learned from labels that are not held out."""
-    model = toxicity.fit_from_table(_labelled(spark, folder, "toxic", 5, 0))
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_from_table(docs, read_table(spark, folder, "labels").where(~held_out(5, 0)))
     return _scored(toxicity.with_toxicity(docs, model), held_out(5, 0))
 
 

@@ -122,12 +122,12 @@ def fit(texts: list[str], labels: list[int], dictionary_bytes: int = 65_536) ->
     return model
 
 
-def fit_from_table(labelled: DataFrame, text: str = "text", label: str = "quality",
-                   sample_rows: int = 8_000, seed: int = 7, **options) -> QualityModel:
-    """Fit to about ``sample_rows`` labelled texts, drawn evenly over both labels by hash."""
-    rows = balanced_sample(labelled, text, label, sample_rows, seed)
-    rows.sort(key=lambda r: hash_order(r[0]))
-    return fit([r[0] for r in rows], [r[1] for r in rows], **options)
+def fit_from_table(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text",
+                   doc_id: str = "doc_id", sample_rows: int = 8_000, seed: int = 7, **options) -> QualityModel:
+    """Fit to the texts of about ``sample_rows`` labelled documents, drawn evenly over both labels."""
+    rows = balanced_sample(docs, labels, label, text, doc_id, sample_rows, seed)
+    rows.sort(key=lambda r: hash_order(r["text"]))
+    return fit([r["text"] for r in rows], [r["label"] for r in rows], **options)
 
 
 def hash_order(text: str) -> int:

@@ -159,31 +159,33 @@ def fit(texts: list[str], labels: list[int], terms=IDENTITY_TERMS, fairness: flo
     return ToxicityModel(keep, w, float(bias))
 
 
-def fit_from_table(labelled: DataFrame, text: str = "text", label: str = "toxic",
-                   sample_rows: int = 8_000, seed: int = 7, **options) -> ToxicityModel:
-    """Fit to about ``sample_rows`` labelled texts, drawn evenly over both labels by hash.
+def fit_from_table(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text",
+                   doc_id: str = "doc_id", sample_rows: int = 8_000, seed: int = 7, **options) -> ToxicityModel:
+    """Fit to the texts of about ``sample_rows`` labelled documents, drawn evenly over both labels.
 
     The sample is the only part of the corpus that reaches the driver; its
     size follows from ``sample_rows`` whatever the size of the table.
     """
-    rows = balanced_sample(labelled, text, label, sample_rows, seed)
-    return fit([r[0] for r in rows], [r[1] for r in rows], **options)
+    rows = balanced_sample(docs, labels, label, text, doc_id, sample_rows, seed)
+    return fit([r["text"] for r in rows], [r["label"] for r in rows], **options)
 
 
-def balanced_sample(labelled: DataFrame, text: str, label: str, rows: int, seed: int) -> list:
-    """About ``rows`` different labelled texts, half of each label where there are as many.
+def balanced_sample(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", doc_id: str = "doc_id",
+                    rows: int = 8_000, seed: int = 7) -> list:
+    """Text and label of about ``rows`` documents, half of each label (1 or 0) where there are as many.
 
-    A text is drawn if its hash lies below its label's limit, which follows
-    from the number of different texts. Only hashes are shuffled to count them,
-    and only drawn texts leave their task. Reruns agree.
+    Documents are drawn from the table of labels by a hash of their id. Only
+    the drawn ids, about ``rows`` of them, are sent to the scan of the texts, so
+    texts are never shuffled. Equal texts of a label are taken once. Reruns agree.
     """
-    usable = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"),
-                             F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1) / F.lit(2.0 ** 63)  # from 0 to 1
-    counts = usable.select("label", draw.alias("draw")).distinct().groupBy("label").count().collect()
-    limit = {r["label"]: rows / 2 / r["count"] for r in counts}
-    drawn = F.when(F.col("label") == 1, limit.get(1, 0.0)).otherwise(limit.get(0, 0.0))
-    return sorted(usable.where(draw <= drawn).distinct().collect(), key=lambda r: (r["label"], r["text"]))
+    known = labels.select(F.col(doc_id).alias("_drawn"), F.col(label).cast("int").alias("label")).where(
+        "label in (0, 1) and _drawn is not null")
+    share = {r["label"]: rows / 2 / r["count"] for r in known.groupBy("label").count().collect()}
+    draw = F.shiftrightunsigned(F.xxhash64("_drawn", F.lit(seed)), 1) / F.lit(2.0 ** 63)  # from 0 to 1
+    drawn = known.where(draw <= F.when(F.col("label") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))).distinct()
+    found = docs.join(F.broadcast(drawn), F.col(doc_id) == F.col("_drawn")).select(
+        F.coalesce(F.col(text), F.lit("")).alias("text"), drawn["label"])
+    return sorted(found.distinct().collect(), key=lambda r: (r["label"], r["text"]))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
