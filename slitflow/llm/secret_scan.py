@@ -1,9 +1,11 @@
 """Find credentials in texts, and let a random forest remove the false positives.
 
-Long runs of letters, digits and a few signs are candidates. Each is described
-by its length, its mix of characters and how they follow each other, the share
-of it that a dictionary of common words covers, its path, and the words around
-it. A random forest trained on labelled findings decides which are credentials.
+Candidates are values assigned to a name such as ``token`` or ``password``, of
+any length and with any signs, passwords in links, private key blocks, and long
+runs of letters, digits and a few signs. Each is described by its length, its
+mix of characters and how they follow each other, the share of it that a
+dictionary of common words covers, its path, and the words around it. A random
+forest trained on labelled findings decides which are credentials.
 
 Without labelled findings, ``labelled_by_context`` makes some: a quoted value
 assigned to a name such as ``token`` or ``secret`` is a credential, a run of
@@ -29,15 +31,69 @@ from pyspark.sql import functions as F
 from slitflow.llm.batches import map_texts
 from slitflow.session import checkpoint_dir
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_=-]{16,512}(?![A-Za-z0-9+/_=@-])")
-# Names under which credentials are stored.
-SECRET_NAMES = ("api", "apikey", "auth", "bearer", "credential", "key", "passwd", "password", "private", "pwd",
-                "secret", "token")
+LONG = 16
+# Long runs; dots join the parts of one token, and = only pads its end.
+RUN = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_.=-]{16})[A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9+/_-]++)*+"
+                 r"(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----([^-]+(?:-(?!----)[^-]*)*)-----END")
+LINK_PASSWORD = re.compile(r"://(?:[^\s/:@\"']*:)?([^\s/@\"']+)@")
+# A name up to its value: token = , "token": , TOKEN=, --token=, Authorization: Bearer
+NAMED = re.compile(r"(?<![\w.-])([\w.-]++)\\?[\"'`]?\]?[ \t]*(?:=>|:=|={1,3}|:)[ \t]*(?![ \t])")
+SCHEME = re.compile(r"(?i)[\"']?(?:bearer|basic|token|digest)[ \t]+")
+VALUE = re.compile(r"(?![a-z][a-z0-9+.-]*://)(?:\\[\"'](?P<escaped>[^\"'\\\n]+)"
+                   r"|(?P<q>[\"'`])(?:(?P=q){2})?+(?![a-z][a-z0-9+.-]*://)(?P<quoted>(?:(?!(?P=q))[^\\\n]|\\.)+)"
+                   r"|(?P<bare>[^\s\"'`\\]+))")
+# Names under which credentials are stored; the first four also name much else.
+SECRET_NAMES = ("api", "auth", "key", "private", "apikey", "authorization", "bearer", "credential", "credentials", "pass",
+                "passphrase", "passwd", "password", "pwd", "secret", "token")
 TEST_PATHS = ("demo", "doc", "example", "fixture", "mock", "sample", "test")
-_NAME = re.compile(r"([A-Za-z]+)[^A-Za-z]*$")
+_NAME = re.compile(r"([\w.-]+)[^A-Za-z]*$")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 MASK = "[removed]"
 
 
+def secret_name(before: str) -> str | None:
+    """The last of SECRET_NAMES in the name that stands before a value, as in ``dbPassword`` or ``API_KEY``."""
+    name = _NAME.search(before)
+    parts = [p.lower() for p in _NAME_PARTS.findall(name[1])] if name else []
+    return max((p for p in parts if p in SECRET_NAMES), key=SECRET_NAMES.index, default=None)
+
+
+def spans(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind (block, named, link or run) of all candidates, in order and without overlaps."""
+    found = []
+    for m in KEY_BLOCK.finditer(text):
+        found.append((*m.span(1), "block"))
+    bound = len(text)
+    for m in reversed([m for m in NAMED.finditer(text) if secret_name(m[1])]):
+        scheme = SCHEME.match(text, m.end())
+        value = VALUE.match(text, scheme.end() if scheme else m.end(), bound)
+        if not value:
+            continue
+        start, end = value.span(value.lastgroup)
+        inside = end == bound < len(text)  # another name and its value stand inside this one
+        bound = start
+        if inside:
+            continue
+        if value.lastgroup == "bare":
+            if text[max(0, m.start() - 1):m.start()] in ("?", "&"):  # a link's parameter
+                end = start + len(re.split("[&#]", text[start:end], maxsplit=1)[0])
+            closing = ".,;" if re.search(r"[(\[{]", text[start:end]) else ".,;)]}"
+            end = start + len(text[start:end].rstrip(closing))
+        if end > start:
+            found.append((start, end, "named"))
+    found += [(*m.span(1), "link") for m in LINK_PASSWORD.finditer(text)]
+    found += [(*m.span(), "run") for m in RUN.finditer(text) if m.end() - m.start() >= LONG]
+    rank = {"block": 0, "named": 1, "link": 2, "run": 3}
+    out: list[tuple[int, int, str]] = []
+    for span in sorted(found, key=lambda s: (s[0], rank[s[2]])):
+        while out and span[0] < out[-1][1] and rank[span[2]] < rank[out[-1][2]]:
+            out.pop()
+        if not out or span[0] >= out[-1][1]:
+            out.append(span)
+    return out
+
+
 def describe(candidate: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
     """The forest's inputs for one candidate and the text around it."""
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in candidate]
@@ -46,7 +102,6 @@ def describe(candidate: str, before: str, after: str, path: str, dictionary: fro
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n
     entropy = -sum(c / n * np.log2(c / n) for c in counts.values())
     vowels = sum(c in "aeiouAEIOU" for c in candidate) / n
-    name = _NAME.search(before)
     low = candidate.lower()
     covered = np.zeros(n, bool)
     for size in range(3, 9):
@@ -54,7 +109,7 @@ def describe(candidate: str, before: str, after: str, path: str, dictionary: fro
             if low[at:at + size] in dictionary:
                 covered[at:at + size] = True
     return [float(n), *shares, changes, float(entropy), vowels, float(covered.mean()),
-            float(bool(name) and name[1].lower() in SECRET_NAMES), float(before.rstrip("\"' ")[-1:] in ("=", ":")),
+            float(secret_name(before) is not None), float(before.rstrip("\"' ")[-1:] in ("=", ":")),
             float(before[-1:] in ("'", '"') and after[:1] == before[-1:]),
             float(any(w in path.lower() for w in TEST_PATHS))]
 
@@ -68,7 +123,7 @@ def common_words(docs: DataFrame, text: str = "text", sample_rows: int = 2_000,
 
 def candidates(docs: DataFrame, dictionary: frozenset[str], doc_id: str = "doc_id", text: str = "text",
                path: str = "source") -> DataFrame:
-    """One row for each candidate: doc_id, start, candidate, inputs, and the text just before it."""
+    """One row for each candidate: doc_id, text_hash, start, candidate, inputs, and the text just before it."""
     found = "array<struct<start: bigint, candidate: string, before: string, inputs: array<double>>>"
 
     def scan(texts: list[str]) -> list[pa.Array]:
@@ -76,19 +131,20 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], doc_id: str = "doc_i
         for whole in texts:
             place, whole = whole.split("\x00", 1)
             rows = []
-            for m in CANDIDATE.finditer(whole):
-                before, after = whole[max(0, m.start() - 40):m.start()], whole[m.end():m.end() + 40]
-                rows.append({"start": m.start(), "candidate": m[0], "before": before,
-                             "inputs": describe(m[0], before, after, place, dictionary)})
+            for start, end, _ in spans(whole):
+                value, before, after = whole[start:end], whole[max(0, start - 40):start], whole[end:end + 40]
+                rows.append({"start": start, "candidate": value, "before": before,
+                             "inputs": describe(value, before, after, place, dictionary)})
             out.append(rows)
         kind = pa.struct([("start", pa.int64()), ("candidate", pa.string()), ("before", pa.string()),
                           ("inputs", pa.list_(pa.float64()))])
         return [pa.array(out, pa.list_(kind))]
 
     blank = lambda c: F.coalesce(F.col(c), F.lit(""))
-    joined = docs.select(F.col(doc_id).alias("doc_id"), F.concat(
+    joined = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.concat(
         F.translate(blank(path), "\x00", " "), F.lit("\x00"), blank(text)).alias("text"))
-    return map_texts(joined, "text", scan, {"found": found}, keep_text=False).select("doc_id", F.inline("found"))
+    return map_texts(joined, "text", scan, {"found": found}, keep_text=False).select(
+        "doc_id", "text_hash", F.inline("found"))
 
 
 def labelled_by_context(found: DataFrame) -> DataFrame:
@@ -123,11 +179,18 @@ def find_secrets(found: DataFrame, model: RandomForestClassificationModel, thres
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Replace every found credential in the texts by a fixed mark; other texts stay as they are."""
-    lists = secrets.where("secret").groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.sort_array(F.collect_set("candidate"), asc=False).alias("_secrets"))
+    """Replace every found credential in the texts by a fixed mark; other texts stay as they are.
+
+    Long credentials are replaced wherever they occur in the text, short ones only where they were found.
+    """
+    size = F.length("candidate")
+    lists = secrets.where("secret").groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(
+        F.sort_array(F.collect_set(F.struct("start", size.alias("size"))), asc=False).alias("_places"),
+        F.sort_array(F.collect_set(F.when(size >= LONG, F.struct(size.alias("size"), "candidate"))), asc=False).alias("_long"))
     small = F.broadcast(lists) if secrets.where("secret").count() <= broadcast_rows else lists
-    masked = F.aggregate("_secrets", F.col(text), lambda t, s: F.replace(t, s, F.lit(MASK)))
-    return (docs.join(small, F.col(doc_id).eqNullSafe(F.col("_doc")), "left")
-            .withColumn(text, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(masked))
+    placed = F.aggregate("_places", F.col(text), lambda t, s: F.overlay(
+        t, F.lit(MASK), (s["start"] + 1).cast("int"), s["size"]))
+    masked = F.aggregate("_long", placed, lambda t, s: F.replace(t, s["candidate"], F.lit(MASK)))
+    return (docs.join(small, F.col(doc_id).eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_hash")), "left")
+            .withColumn(text, F.when(F.col("_places").isNull(), F.col(text)).otherwise(masked))
             .select(*docs.columns))

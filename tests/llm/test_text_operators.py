@@ -179,6 +179,23 @@ def test_secrets_are_found_and_masked(spark, odd_docs, no_docs):
     assert jobs.scan_secrets(odd_docs).where("secret").count() == 0 == jobs.scan_secrets(no_docs).count()
 
 
+def test_secret_candidates_are_whole():
+    key = hashlib.sha256(b"made up").hexdigest()  # all credentials here are made up for the test
+    for text, want in [(f"API_KEY={key}", key), (f"x {key * 20} y", key * 20), ("DB_PASSWORD=p4ss!w&rd#1 next", "p4ss!w&rd#1"),
+                       (f"see eyJhbGci.eyJzdWIi.{key} end", f"eyJhbGci.eyJzdWIi.{key}"), ('"password": "a b!1"', "a b!1"),
+                       ("db://bob:s3cret99@host/x", "s3cret99"), ("?token=ab12cd34&user=5", "ab12cd34")]:
+        assert [text[a:b] for a, b, _ in secret_scan.spans(text)] == [want]
+    assert secret_scan.spans("key:" * 100_000)
+
+
+def test_short_secrets_are_masked_in_place(spark):
+    key = "eyJhbGci.eyJzdWIi." + hashlib.sha256(b"made up").hexdigest()  # made-up credentials
+    docs = spark.createDataFrame([(1, f"é a1!b2c password: a1!b2c; {key}."), (1, "other"), (None, "pwd=x9$y8z7")], "doc_id long, text string")
+    found = secret_scan.candidates(docs.withColumn("source", F.lit(None).cast("string")), frozenset()).withColumn("secret", F.lit(True))
+    assert {r["text"] for r in secret_scan.mask_secrets(docs, found).collect()} == {
+        "é a1!b2c password: [removed]; [removed].", "other", "pwd=[removed]"}
+
+
 def test_fingerprints(spark, odd_docs):
     rows = simhash.with_fingerprint(odd_docs).collect()
     by = collections.defaultdict(set)
