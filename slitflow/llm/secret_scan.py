@@ -7,9 +7,9 @@ mix of characters and how they follow each other, the share of it that a
 dictionary of common words covers, its path, and the words around it. A random
 forest trained on labelled findings decides which are credentials.
 
-Without labelled findings, ``labelled_by_context`` makes some: a quoted value
-assigned to a name such as ``token`` or ``secret`` is a credential, a run of
-plain words, a link or an address is none.
+Without labelled findings, ``context_label`` makes some: key blocks, known key
+formats and mixed values assigned to such a name are credentials; plain words,
+numbers, links and addresses are none. What is less clear gets no label.
 
 Defined results: null and empty texts have no candidates; a null path has no
 path features; repeated rows give repeated findings; an empty table gives none.
@@ -47,8 +47,13 @@ VALUE = re.compile(r"(?![a-z][a-z0-9+.-]*://)(?:\\[\"'](?P<escaped>[^\"'\\\n]+)"
 SECRET_NAMES = ("api", "auth", "key", "private", "apikey", "authorization", "bearer", "credential", "credentials", "pass",
                 "passphrase", "passwd", "password", "pwd", "secret", "token")
 TEST_PATHS = ("demo", "doc", "example", "fixture", "mock", "sample", "test")
+KEY_FORMATS = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}$|gh[opsur]_\w{30,}$|github_pat_\w{30,}$|glpat-[\w-]{20,}$|xox[abeoprs]-[\w-]{16,}$"
+                         r"|AIza[\w-]{35}$|[prs]k_(?:live|test)_\w{16,}$|sk-[\w-]{20,}$|eyJ[\w-]+\.[\w-]+\.[\w-]*$")
 _NAME = re.compile(r"([\w.-]+)[^A-Za-z]*$")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_PLAIN_WORDS = re.compile(r"[+/_.=-]*(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[A-Za-z](?![A-Za-z]))[+/_.=-]*)+$")
+_NUMBER = re.compile(r"[0-9+/_.=-]+$")
+_EXPRESSION = re.compile(r"[\s(){}<>\[\]]|^[$%]|\*{3}|\.{3}|(?i:x{4})")  # calls, variables and placeholders
 MASK = "[removed]"
 
 
@@ -94,6 +99,21 @@ def spans(text: str) -> list[tuple[int, int, str]]:
     return out
 
 
+def context_label(candidate: str, before: str, after: str, kind: str) -> float | None:
+    """1 for what is clearly a credential, 0 for what is clearly none, None for the rest."""
+    if kind == "block" or KEY_FORMATS.match(candidate):
+        return 1.0
+    name = secret_name(before)
+    mixed = re.search("[0-9]", candidate) and re.search("[A-Za-z]", candidate) and not _EXPRESSION.search(candidate)
+    if kind != "run" or re.search(r"(?i)\bbearer\s+$", before):
+        telling = len(candidate) >= LONG or len(candidate) >= 6 and (kind == "link" or name not in SECRET_NAMES[:4])
+        return 1.0 if mixed and telling else None
+    if after[:1] == "@" or before[-1:] == "@" or _PLAIN_WORDS.match(candidate) or _NUMBER.match(candidate):
+        return 0.0
+    link = candidate.startswith("//") or candidate.startswith("www.")
+    return 0.0 if link and not any(len(p) >= LONG and re.search("[0-9]", p) for p in re.split("[/.]", candidate)) else None
+
+
 def describe(candidate: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
     """The forest's inputs for one candidate and the text around it."""
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in candidate]
@@ -123,20 +143,20 @@ def common_words(docs: DataFrame, text: str = "text", sample_rows: int = 2_000,
 
 def candidates(docs: DataFrame, dictionary: frozenset[str], doc_id: str = "doc_id", text: str = "text",
                path: str = "source") -> DataFrame:
-    """One row for each candidate: doc_id, text_hash, start, candidate, inputs, and the text just before it."""
-    found = "array<struct<start: bigint, candidate: string, before: string, inputs: array<double>>>"
+    """One row for each candidate: doc_id, text_hash, start, candidate, inputs, and the label its context gives it."""
+    found = "array<struct<start: bigint, candidate: string, label: double, inputs: array<double>>>"
 
     def scan(texts: list[str]) -> list[pa.Array]:
         out = []
         for whole in texts:
             place, whole = whole.split("\x00", 1)
             rows = []
-            for start, end, _ in spans(whole):
+            for start, end, kind in spans(whole):
                 value, before, after = whole[start:end], whole[max(0, start - 40):start], whole[end:end + 40]
-                rows.append({"start": start, "candidate": value, "before": before,
+                rows.append({"start": start, "candidate": value, "label": context_label(value, before, after, kind),
                              "inputs": describe(value, before, after, place, dictionary)})
             out.append(rows)
-        kind = pa.struct([("start", pa.int64()), ("candidate", pa.string()), ("before", pa.string()),
+        kind = pa.struct([("start", pa.int64()), ("candidate", pa.string()), ("label", pa.float64()),
                           ("inputs", pa.list_(pa.float64()))])
         return [pa.array(out, pa.list_(kind))]
 
@@ -147,17 +167,9 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], doc_id: str = "doc_i
         "doc_id", "text_hash", F.inline("found"))
 
 
-def labelled_by_context(found: DataFrame) -> DataFrame:
-    """Candidates whose surroundings tell what they are, with ``label`` 1 or 0."""
-    names = "|".join(SECRET_NAMES)
-    assigned = F.col("before").rlike(rf"(?i)(^|[^a-z])({names})\s*[=:]\s*[\"']$")
-    mixed = F.col("candidate").rlike("[0-9]") & F.col("candidate").rlike("[A-Za-z]")
-    return found.withColumn("label", F.when(assigned & mixed, 1.0).when(~assigned, 0.0)).where("label is not null")
-
-
 def train(findings: DataFrame, sample_rows: int = 4_000, trees: int = 30, seed: int = 5) -> RandomForestClassificationModel:
     """Fit the forest to at most ``sample_rows`` labelled findings of each label."""
-    order = F.xxhash64("candidate", "before", F.lit(seed))
+    order = F.xxhash64("candidate", "inputs", F.lit(seed))
     rows = [findings.where(F.col("label") == v).select("label", "inputs").orderBy(order).limit(sample_rows)
             for v in (0.0, 1.0)]
     data = rows[0].unionByName(rows[1]).withColumn("features", array_to_vector("inputs"))

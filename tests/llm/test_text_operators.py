@@ -196,6 +196,20 @@ def test_short_secrets_are_masked_in_place(spark):
         "é a1!b2c password: [removed]; [removed].", "other", "pwd=[removed]"}
 
 
+def test_every_form_of_secret_is_found(spark):
+    key = lambda i: hashlib.sha256(str(i).encode()).hexdigest()  # made-up credentials
+    forms = ["TOKEN={}", "token: {}", '{{"token": "{}"}}', "Authorization: Bearer {}", "send Bearer {} first", "ghp_{}",
+             "-----BEGIN PRIVATE KEY-----{}-----END PRIVATE KEY-----"]
+    harmless = ["plainwordsinonelongrun", "https://www.example.com/some/page.html", "first.middle.last@example.com"]
+    for texts in [[f] for f in forms] + [forms + harmless]:
+        docs = spark.createDataFrame([(i, t.format(key(i)), None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+        secret = jobs.scan_secrets(docs).where("secret").select("doc_id", "candidate").collect()
+        assert {r["doc_id"] for r in secret} == {i for i, t in enumerate(texts) if t in forms}
+        assert all(key(r["doc_id"]) in r["candidate"] for r in secret)
+    unclear = secret_scan.context_label(key(1), "commit ", "", "run")
+    assert unclear is None
+
+
 def test_fingerprints(spark, odd_docs):
     rows = simhash.with_fingerprint(odd_docs).collect()
     by = collections.defaultdict(set)
