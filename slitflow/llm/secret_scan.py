@@ -134,11 +134,11 @@ def describe(candidate: str, before: str, after: str, path: str, dictionary: fro
             float(any(w in path.lower() for w in TEST_PATHS))]
 
 
-def common_words(docs: DataFrame, text: str = "text", sample_rows: int = 2_000, size: int = 3_000) -> frozenset[str]:
-    """The most frequent words of a fixed sample of texts, for the dictionary coverage."""
-    rows = docs.where(F.col(text).isNotNull()).select(text).orderBy(F.xxhash64(text), text).limit(sample_rows)
-    counts = Counter(w for r in rows.toLocalIterator() for w in re.findall(r"[a-z]{3,8}", r[0].lower()))
-    return frozenset(w for w, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:size])
+def common_words(docs: DataFrame, text: str = "text", size: int = 3_000) -> frozenset[str]:
+    """The most frequent words of all texts, for the dictionary coverage."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{3,8}"), F.lit(0))).alias("word"))
+    top = words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(size)
+    return frozenset(r["word"] for r in top.collect())
 
 
 def candidates(docs: DataFrame, dictionary: frozenset[str], doc_id: str = "doc_id", text: str = "text",
@@ -168,9 +168,10 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], doc_id: str = "doc_i
 
 
 def train(findings: DataFrame, sample_rows: int = 4_000, trees: int = 30, seed: int = 5) -> RandomForestClassificationModel:
-    """Fit the forest to at most ``sample_rows`` labelled findings of each label."""
-    order = F.xxhash64("candidate", "inputs", F.lit(seed))
-    rows = [findings.where(F.col("label") == v).select("label", "inputs").orderBy(order).limit(sample_rows)
+    """Fit the forest to at most ``sample_rows`` different labelled findings of each label."""
+    distinct = (findings.groupBy("label", F.xxhash64("candidate", F.lit(seed)).alias("order"))
+                .agg(F.min_by("inputs", F.xxhash64("inputs")).alias("inputs")))
+    rows = [distinct.where(F.col("label") == v).orderBy("order").limit(sample_rows).select("label", "inputs")
             for v in (0.0, 1.0)]
     data = rows[0].unionByName(rows[1]).withColumn("features", array_to_vector("inputs"))
     fitted = RandomForestClassifier(numTrees=trees, maxDepth=6, seed=seed).fit(data)

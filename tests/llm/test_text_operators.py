@@ -210,6 +210,15 @@ def test_every_form_of_secret_is_found(spark):
     assert unclear is None
 
 
+def test_secret_dictionary_and_sample_pass_over_copies(spark):
+    docs = spark.createDataFrame([("copied text",)] * 3_000 + [(f"rare words {WORDS[i]}",) for i in range(14)], "text string")
+    assert {"copied", "text", "rare", "words", *WORDS[:14]} <= secret_scan.common_words(docs)
+    rows = [(1.0, "same", [0.0])] * 50 + [(1.0, f"k{i}", [1.0]) for i in range(5)] + [(0.0, f"w{i}", [2.0]) for i in range(5)]
+    model = secret_scan.train(spark.createDataFrame(rows, "label double, candidate string, inputs array<double>"), sample_rows=6)
+    found = spark.createDataFrame([([1.0],), ([2.0],)], "inputs array<double>")
+    assert [r["secret"] for r in secret_scan.find_secrets(found, model).orderBy("inputs").collect()] == [True, False]
+
+
 def test_fingerprints(spark, odd_docs):
     rows = simhash.with_fingerprint(odd_docs).collect()
     by = collections.defaultdict(set)
