@@ -3,16 +3,17 @@
 A vector is described by its nearest reference points (pivots), a sample of the
 vectors themselves. Vectors at a small angle share most of their nearest pivots,
 so an inverted list is kept for each pivot and two vectors are compared if they
-share at least ``SHARED`` of them. The comparison is exact: links have a cosine
+share at least ``SHARED`` of them. Each vector length has pivots and lists of its
+own; of a length with few vectors, all are compared. The comparison is exact: links have a cosine
 of at least the threshold, in double precision.
 
 Long lists are compared in pairs of blocks, and a task returns a count and a
 group label for each vector rather than the links themselves, so dense groups
 cost no more rows than others.
 
-Defined results: vectors that are null, zero, hold null or non-finite
-components, or differ in length from the pivots link with nothing and are
-components of their own. Equal vectors are linked and compared once. An empty
+Defined results: vectors that are null, zero, or hold null or non-finite
+components link with nothing and are components of their own. Vectors of
+different lengths are never linked. Equal vectors are linked and compared once. An empty
 table gives an empty result.
 """
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,15 +55,33 @@ def _spread(points: np.ndarray, most: int) -> np.ndarray:
     return points[chosen] if len(chosen) > 2 * NEAREST else points[:most]
 
 
-def with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, nearest: int = NEAREST) -> DataFrame:
-    """Add ``near``, the sorted numbers of each vector's nearest pivots."""
+def choose_pivots(vectors: DataFrame, most: int) -> dict[int, np.ndarray]:
+    """Up to ``most`` pivots for each length that more than ``most`` vectors have."""
+    rows = vectors.select("vector", F.size("vector").alias("length"), F.xxhash64("node").alias("order"))
+    counts = rows.groupBy("length").agg(F.count("*").alias("n")).where(F.col("n") > most)
+    # The lowest hashes of each length: a few more than needed, then exactly 4 * most.
+    share = F.col("order") / 2.0 ** 64 + 0.5
+    sample = rows.join(F.broadcast(counts), "length").where(share * F.col("n") < 6 * most + 50).drop("n").toArrow()
+    pivots = {}
+    for length in sorted(set(sample["length"].to_pylist())):
+        same = sample.filter(pc.equal(sample["length"], length)).sort_by("order").slice(0, 4 * most)
+        pivots[length] = _spread(unit_vectors(same["vector"]), most)
+    return pivots
+
+
+def with_nearest_pivots(vectors: DataFrame, pivots: dict[int, np.ndarray], nearest: int = NEAREST) -> DataFrame:
+    """Add ``near``, the sorted numbers of each vector's nearest pivots; 0 alone for lengths without pivots."""
     schema = T.StructType([*vectors.schema.fields, *T.StructType.fromDDL("near array<int>").fields])
 
     def describe(batches):
-        for batch in batches:
-            if batch.num_rows:
-                likeness = unit_vectors(batch.column("vector")) @ pivots.T
-                near = np.sort(np.argsort(-likeness, axis=1, kind="stable")[:, :nearest], axis=1)
+        for whole in batches:
+            lengths = pc.list_value_length(whole.column("vector"))
+            for length in pc.unique(lengths).to_pylist():
+                batch = whole.filter(pc.equal(lengths, length))
+                near = np.zeros((batch.num_rows, 1), int)
+                if length in pivots:
+                    likeness = unit_vectors(batch.column("vector")) @ pivots[length].T
+                    near = np.sort(np.argsort(-likeness, axis=1, kind="stable")[:, :nearest], axis=1)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.tolist(), pa.list_(pa.int32()))],
                                                  schema.names)
 
@@ -155,21 +175,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: s
     rows = rows.withColumn("node", F.xxhash64("vector"))
     distinct = materialize(rows.where("valid").groupBy("node").agg(
         F.any_value("vector").alias("vector"), F.count("*").alias("copies")), "vectors")
-    sample = distinct.orderBy(F.xxhash64("node"), "node").limit(4 * pivots).select("vector").toArrow()["vector"].to_pylist()
-    if not sample:
+    if distinct.isEmpty():
         return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    length = len(sample[0])
-    points = _spread(unit_vectors(pa.array([v for v in sample if len(v) == length])), pivots)
-
-    described = with_nearest_pivots(distinct.where(F.size("vector") == length), points, nearest)
+    described = with_nearest_pivots(distinct, choose_pivots(distinct, pivots), nearest)
     # Two vectors with SHARED pivots in common meet at the first, which is never their last.
     lists = described.withColumn("pivot", F.explode(F.slice("near", 1, F.greatest(
         F.size("near") - (SHARED - 1), F.lit(1)))))
-    count = len(points)
+    lists = lists.withColumn("list", F.size("vector").cast("long") * pivots + F.col("pivot"))
     found = materialize(
-        paired_blocks(lists, "pivot", "node", BLOCK_ROWS).groupBy("pivot", "_a", "_b")
-        .applyInArrow(lambda t: _compare(t, threshold, count), "node long, links long, other long"), "vector-links")
+        paired_blocks(lists, "list", "node", BLOCK_ROWS).groupBy("list", "_a", "_b")
+        .applyInArrow(lambda t: _compare(t, threshold, pivots), "node long, links long, other long"), "vector-links")
 
     components = connected_components(found, "node", "other")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

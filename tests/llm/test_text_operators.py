@@ -263,6 +263,17 @@ def test_vectors_equal_brute_force(spark):
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    r = np.random.default_rng(8)
+    rows = []
+    for size, n in ((16, 200), (24, 200), (3, 2)):
+        x = r.normal(size=(n // 2, size))
+        rows += [v.tolist() for v in np.concatenate([x, x + r.normal(size=x.shape) * 0.001])]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["component_id"] for r in embeddings.near_duplicate_vectors(table, 0.99).collect()}
+    assert all(got[at + i] == got[at + i + n] for at, n in ((0, 100), (200, 100), (400, 1)) for i in range(n))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(12)] + [(100, 100), (None, 5), (70, 80)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
