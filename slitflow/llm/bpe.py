@@ -5,17 +5,21 @@ lower-cased text, split into words, each word a run of bytes that are merged
 pair by pair. The merges of all new words of a batch run together in numpy: the
 symbols stand in one flat array, the rank of every neighbouring pair is found by
 binary search among the sorted pair keys, and each round merges the best pair of
-every word. Words already seen by a task are looked up.
+every word. A word of thousands of letters needs about as many rounds, so it goes
+through a queue of its pairs instead. Words already seen by a task are looked up.
 
 Ids are returned packed as little-endian unsigned 32-bit integers. Defined
 results: null and empty texts have no ids and decode to the empty text; a text
-of any length is encoded whole; repeated rows get equal ids. Characters newer
+of any length is encoded whole; repeated rows get equal ids; an empty table stays
+empty; columns named like an output are replaced. Characters newer
 than the vocabulary library's Unicode tables may be split into words otherwise.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
+import re
 import unicodedata
 from collections.abc import Iterable
 
@@ -26,7 +30,8 @@ from pyspark.sql import DataFrame
 
 from slitflow.llm.batches import map_texts
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 4_000_000
+QUEUED_WORD_BYTES = 2_000
 
 
 def byte_characters() -> list[str]:
@@ -66,9 +71,16 @@ class Vocabulary:
             raise ValueError("a merge uses a symbol that a later merge makes")
 
         steps = data["pre_tokenizer"]["pretokenizers"]
-        self.words = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
+        pattern = next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")
+        self.words = regex.compile(pattern)
+        # In lower-cased ASCII text the classes are short, and the pattern finds the same words faster.
+        for name, members in {r"\p{L}": "a-z", r"\p{N}": "0-9", r"\s": r"\t-\r "}.items():
+            pattern = pattern.replace(name, members)
+        self.ascii_words = regex.compile(pattern) if r"\p" in pattern else re.compile(pattern)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
+        self.ranks: dict[int, int] = {}
 
     def split(self, text: str) -> list[str]:
         """The text's words, normalised, and its special tokens."""
@@ -82,34 +94,59 @@ class Vocabulary:
     def _words(self, text: str) -> list[str]:
         if not text.isascii():
             # Letters are lowered one by one, so a sigma at a word's end is like any other.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return self.words.findall(text.lower())
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return (self.ascii_words if text.isascii() else self.words).findall(text.lower())
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Packed ids of each text."""
         split = [self.split(t) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known, self.known_bytes = {}, 0
         self.known |= {t: np.uint32(i).tobytes() for t, i in self.special.items()}
         new = list(set().union(*split) - self.known.keys())
+        self.known_bytes += sum(map(len, new))
         for at in range(0, len(new), 20_000):
             self.known |= zip(new[at:at + 20_000], self._merge(new[at:at + 20_000]), strict=True)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _merge_queued(self, data: bytes) -> np.ndarray:
+        """Ids of one long word: its pairs wait in a queue by rank, then by place."""
+        if not self.ranks:
+            self.ranks = dict(zip(self.keys.tolist(), self.rank_order.tolist(), strict=True))
+        symbol = [*self.inner[list(data[:-1])].tolist(), int(self.last[data[-1]])]
+        after, before = [*range(1, len(symbol)), -1], [*range(-1, len(symbol) - 1)]
+        rank_at = lambda i, j: self.ranks.get(symbol[i] * self.base + symbol[j], -1)
+        queue = [(r, i, symbol[i], symbol[i + 1]) for i in range(len(symbol) - 1) if (r := rank_at(i, i + 1)) >= 0]
+        heapq.heapify(queue)
+        while queue:
+            rank, i, left, right = heapq.heappop(queue)
+            j = after[i]
+            if symbol[i] != left or j < 0 or symbol[j] != right:
+                continue  # one of the two has been merged since
+            symbol[i], symbol[j], after[i] = int(self.made[rank]), -1, after[j]
+            if after[i] >= 0:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b >= 0 and (r := rank_at(a, b)) >= 0:
+                    heapq.heappush(queue, (r, a, symbol[a], symbol[b]))
+        return np.array([s for s in symbol if s >= 0])
+
     def _merge(self, words: list[str]) -> list[bytes]:
         """Packed ids of each word, by rounds of merges over all of them."""
         data = [w.encode("utf-8", "surrogatepass") for w in words]
-        sizes = np.array([len(d) for d in data])
+        done_symbols, done_words = [], []
+        for k, d in enumerate(data):
+            if len(d) > QUEUED_WORD_BYTES:
+                done_symbols.append(self._merge_queued(d))
+                done_words.append(np.full(len(done_symbols[-1]), k))
+                data[k] = b""
+        sizes = np.array([len(d) for d in data], int)
         raw = np.frombuffer(b"".join(data), np.uint8)
         symbol, word = self.inner[raw], np.repeat(np.arange(len(words)), sizes)
-        ends = np.cumsum(sizes) - 1
+        ends = (np.cumsum(sizes) - 1)[sizes > 0]
         symbol[ends] = self.last[raw[ends]]
-        done_symbols, done_words = [], []
+        rank = self._ranks(symbol, word, np.arange(len(symbol)))
         while len(symbol):
-            key = symbol[:-1] * self.base + symbol[1:]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            rank = np.where((self.keys[at] == key) & (word[:-1] == word[1:]), self.rank_order[at], len(self.keys))
-            rank = np.append(rank, len(self.keys))
             first = np.flatnonzero(np.diff(word, prepend=-1))
             best = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(word))))
             over = best == len(self.keys)
@@ -127,13 +164,27 @@ class Vocabulary:
             symbol[hit] = self.made[rank[hit]]
             stay = np.ones(len(symbol), bool)
             stay[hit + 1] = False
-            symbol, word = symbol[stay], word[stay]
+            symbol, word, rank = symbol[stay], word[stay], rank[stay]
+            # Only pairs with a new symbol have another rank than before.
+            hit -= np.arange(len(hit))
+            changed = np.concatenate([hit, hit[hit > 0] - 1])
+            rank[changed] = self._ranks(symbol, word, changed)
+        if not done_symbols:
+            return []
         symbol, word = np.concatenate(done_symbols), np.concatenate(done_words)
         order = np.argsort(word, kind="stable")
         packed = symbol[order].astype("<u4").tobytes()
         cut = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(words)))]) * 4
         return [packed[a:b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist(), strict=True)]
 
+    def _ranks(self, symbol: np.ndarray, word: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Rank of the pair that begins at each place; the number of rules where there is none."""
+        following = np.minimum(places + 1, len(symbol) - 1)
+        key = symbol[places] * self.base + symbol[following]
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        pair = (self.keys[at] == key) & (word[places] == word[following]) & (places != following)
+        return np.where(pair, self.rank_order[at], len(self.keys))
+
     def decode(self, packed: Iterable[bytes]) -> list[str]:
         """The tokens of packed ids, joined by blanks; special tokens are kept."""
         return [" ".join(self.tokens[np.frombuffer(p, "<u4")].tolist()) for p in packed]

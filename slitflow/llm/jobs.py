@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slitflow.llm import bpe, embeddings, mixing, neardup, quality, secret_scan, sharding, toxicity
+from slitflow.llm import (bpe, embeddings, filter_audit, mixing, neardup, packing, quality, secret_scan, sharding, toxicity,
+                          vector_clusters)
 from slitflow.session import materialize
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -93,3 +94,22 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 def vector_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of near-duplicate vectors."""
     return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove of each language, step by step in every order."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return filter_audit.audit_documents(docs, read_table(spark, folder, "labels"))
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of all vectors of 64 finite components around 16 centroids, after three rounds."""
+    vectors = vector_clusters.integer_vectors(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return vector_clusters.cluster_vectors(vectors)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequence of at most 2048 tokens that each document, or piece of a long one, goes to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    pieces = packing.token_pieces(docs, vocabulary())
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
