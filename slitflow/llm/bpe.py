@@ -103,7 +103,7 @@ class Vocabulary:
         if self.known_bytes > REMEMBERED_BYTES:
             self.known, self.known_bytes = {}, 0
         self.known |= {t: np.uint32(i).tobytes() for t, i in self.special.items()}
-        new = list(set().union(*split) - self.known.keys())
+        new = [w for w in set().union(*split) if w not in self.known]
         self.known_bytes += sum(map(len, new))
         for at in range(0, len(new), 20_000):
             self.known |= zip(new[at:at + 20_000], self._merge(new[at:at + 20_000]), strict=True)
