@@ -18,6 +18,8 @@ CARD = 80
 PRINTABLE = bytes(range(0x20, 0x7F))
 # A longer string goes on in CONTINUE cards, in pieces that fit even if every character is a quote.
 STRING_CHARS, PIECE_CHARS = 68, 33
+# Names the keyword whose text is percent-encoded.
+ENCODED_CARD = "PCTENC"
 
 # Stored pixel type for each FITS BITPIX value (big-endian).
 BITPIX_DTYPES = {
@@ -30,6 +32,11 @@ BITPIX_DTYPES = {
 }
 
 
+def _span(content, start: int, stop: int):
+    """A range of bytes in memory, or of a stored file (``sources.files.StoredFile``)."""
+    return content.span(start, stop) if hasattr(content, "span") else memoryview(content)[start:stop]
+
+
 def header_cards(content) -> tuple[list[str], int] | None:
     """Return (cards up to but excluding END, data offset) or None.
 
@@ -37,12 +44,11 @@ def header_cards(content) -> tuple[list[str], int] | None:
     only printable ASCII; the header ends at the first card whose keyword is
     END and the data start at the next block boundary.
     """
-    buf = memoryview(content)
-    n = len(buf)
+    n = len(content)
     cards: list[str] = []
     offset = 0
     while offset + BLOCK <= n:
-        block = bytes(buf[offset:offset + BLOCK])
+        block = bytes(_span(content, offset, offset + BLOCK))
         if block.translate(None, PRINTABLE):
             return None
         text = block.decode("ascii")
@@ -87,10 +93,11 @@ def card_value(card: str) -> str | None:
 def keyword_values(cards: list[str]) -> list[tuple[int, str, str]]:
     """(card_no, keyword, value) for each value card, in header order.
 
-    A string that ends in '&' goes on in the CONTINUE cards right after it.
+    Where the header says so (a LONGSTRN card), a string that ends in '&' goes
+    on in the CONTINUE cards right after it.
     """
     out = []
-    open_string = False
+    joins, open_string = any(card.startswith("LONGSTRN= ") for card in cards), False
     for no, card in enumerate(cards):
         if open_string and card.startswith("CONTINUE  '"):
             first, keyword, start = out[-1]
@@ -99,7 +106,7 @@ def keyword_values(cards: list[str]) -> list[tuple[int, str, str]]:
             open_string = value.endswith("&")
             continue
         value = card_value(card)
-        open_string = value is not None and value.endswith("&")
+        open_string = joins and value is not None and value.endswith("&")
         if value is not None:
             out.append((no, card[:8].rstrip(), value))
     return out
@@ -153,8 +160,8 @@ class Frame:
         self._pixels = None
 
     def _physical(self, start: int, count: int) -> np.ndarray:
-        stored = np.frombuffer(self._content, dtype=self._dtype, count=count,
-                               offset=self._offset + start * self._dtype.itemsize)
+        first = self._offset + start * self._dtype.itemsize
+        stored = np.frombuffer(_span(self._content, first, first + count * self._dtype.itemsize), dtype=self._dtype)
         out = stored.astype(np.float64)
         if self._bscale != 1.0:
             out *= self._bscale
@@ -184,7 +191,7 @@ def decode(content, max_axes: int = 2, min_axes: int = 2) -> Frame | None:
 
     Returns None when the header is unreadable. Otherwise a Frame whose
     ``valid`` says whether BITPIX, NAXIS, the axis lengths and the data size
-    describe an image; its pixels hold physical values (BZERO + BSCALE *
+    describe an image; if only the data are cut short, it still has a shape. Its pixels hold physical values (BZERO + BSCALE *
     stored) as float64, shaped (NAXIS2, NAXIS1) for two axes, and are decoded
     only when asked for.
     """
@@ -210,7 +217,7 @@ def decode(content, max_axes: int = 2, min_axes: int = 2) -> Frame | None:
     count = math.prod(dims)
     dtype = np.dtype(BITPIX_DTYPES[bitpix])
     if len(content) - data_offset < count * dtype.itemsize:
-        return invalid
+        return Frame(cards, values, False, bitpix, tuple(reversed(dims)))
     return Frame(cards, values, True, bitpix, tuple(reversed(dims)), content, data_offset,
                  dtype, bzero, bscale)
 
@@ -225,10 +232,12 @@ def _card(keyword: str, value: str, comment: str = "") -> str:
 def _string_cards(keyword: str, text: str) -> list[str]:
     """Cards of a string of any length.
 
-    Headers hold printable ASCII only: other characters, and the percent sign
-    itself, are written percent-encoded.
+    Headers hold printable ASCII only: a text with other characters is written
+    percent-encoded, and a card of its own says so.
     """
-    text = quote(text, safe="".join(map(chr, PRINTABLE)).replace("%", ""))
+    if text.encode("utf-8", "surrogatepass").translate(None, PRINTABLE):
+        text = quote(text, safe="".join(map(chr, PRINTABLE)).replace("%", ""))
+        return [*_string_cards(keyword, text), f"{ENCODED_CARD:<8}= {f"'{keyword}'":<20}".ljust(CARD)]
     quoted = lambda part: "'" + part.replace("'", "''").ljust(8) + "'"
     if len(quoted(text)) <= STRING_CHARS + 2:
         return [f"{keyword:<8}= {quoted(text):<20}".ljust(CARD)]
@@ -250,6 +259,8 @@ def encode_spectrum(flux, obj: str, extra: dict[str, str] | None = None) -> byte
     ]
     for key, value in (extra or {}).items():
         cards += _string_cards(key, value)
+    if any(card.startswith("CONTINUE") for card in cards):
+        cards.append(_card("LONGSTRN", "'OGIP 1.0'"))
     cards.append("END".ljust(80))
     header = "".join(cards)
     header += " " * (-len(header) % BLOCK)

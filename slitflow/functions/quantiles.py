@@ -1,63 +1,68 @@
-"""Exact grouped medians without gathering a group in one task.
-
-A hot group (one night may hold a third of all images) must not be sorted or
-buffered whole by one task. The exact median is found in two aggregations:
-
-1. ``percentile_approx`` (a mergeable sketch with partial aggregation) gives,
-   per group, values that bracket the middle ranks with a rank error of at
-   most n / accuracy.
-2. Values inside the bracket are counted per distinct value (again
-   pre-aggregated map-side), and only those few (value, count) pairs, plus
-   the count below the bracket, reach the final step, which picks the exact
-   middle values.
-
-The bracket holds about 4 n / accuracy distinct values, so the final step's
-memory is bounded by the accuracy, not the group size. If the sketch ever
-missed (it cannot within its guarantee), the query fails rather than
-returning a wrong value.
+"""Exact medians of groups of any size.
+
+A hot group is never sorted in one task. Its median is bracketed between two
+approximate quantiles, the values below and inside the bracket are counted, and
+the bracket is narrowed again until few enough values are left to be put in order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slitflow.session import materialize
 
 ACCURACY = 10_000
+# So many values of a group are put in order by one task.
+SORTED_VALUES = 50_000
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, name: str = "median",
-                 accuracy: int = ACCURACY) -> DataFrame:
-    """keys + n + exact median (mean of the two middle values for an even count)."""
-    # Staged once: the three aggregations below all read it.
+                 accuracy: int = ACCURACY, sorted_values: int = SORTED_VALUES) -> DataFrame:
+    """keys + n + exact median (mean of the two middle values for an even count).
+
+    Null values and groups without others are left out; keys must not be null.
+    """
+    # Staged once: every pass below reads it.
     data = materialize(df.select(*keys, F.col(value).cast("double").alias("_v"))
                        .where(F.col("_v").isNotNull()), "median-input")
-    margin = 2.0 / accuracy
-    bounds = (data.groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)],
-                                       accuracy).alias("_q"),
-                   )
-              .select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi")))
-    tagged = data.join(bounds.select(*keys, "_lo", "_hi"), keys, "inner")
-    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = (tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-              .groupBy(*keys)
-              .agg(F.array_sort(F.collect_list(F.struct("_v", "_c"))).alias("_vals")))
-    k1 = F.floor((F.col("_n") + 1) / 2).cast("long")
-    k2 = (F.floor(F.col("_n") / 2) + 1).cast("long")
-
-    def pick(k):
-        # Cumulative counts over the sorted bracket; the first value whose
-        # cumulative count reaches rank k is the k-th smallest value.
-        cum = F.expr("transform(_vals, (p, i) -> struct(p._v as v, "
-                     "_below + aggregate(slice(_vals, 1, i + 1), 0L, (acc, q) -> acc + q._c) as c))")
-        hit = F.filter(cum, lambda p: p["c"] >= k)
-        return F.when((F.col("_below") < k) & (F.size(hit) > 0), hit[0]["v"]).otherwise(
-            F.raise_error(F.lit("median bracket missed; raise the accuracy")).cast("double"))
-
-    joined = bounds.join(below, keys).join(inside, keys, "left").fillna({"_below": 0})
-    return joined.select(*keys, F.col("_n").alias("n"),
-                         ((pick(k1) + pick(k2)) / 2).alias(name))
+    brackets = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    brackets = materialize(brackets.withColumns({"_below": F.lit(0).cast("long"), "_inside": F.col("_n")}), "median-brackets")
+    largest = _largest(brackets)
+    while largest > sorted_values:
+        narrowed = materialize(_narrow(data, brackets, keys, accuracy), "median-brackets")
+        before, largest, brackets = largest, _largest(narrowed), narrowed
+        if largest > before / 2:
+            break  # what is left are many copies of few values
+    counts = (_inside(data, brackets, keys).groupBy(*keys, "_n", "_below", "_v").count()
+              .withColumn("_until", F.col("_below") + F.sum("count").over(Window.partitionBy(*keys).orderBy("_v"))))
+    ranked = lambda rank: F.min(F.when(F.col("_until") >= rank, F.col("_v")))
+    return (counts.groupBy(*keys, F.col("_n").alias("n"))
+            .agg(((ranked(F.floor((F.col("_n") + 1) / 2)) + ranked(F.floor(F.col("_n") / 2) + 1)) / 2).alias(name)))
+
+
+def _inside(data: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+    return data.join(brackets, keys).where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+
+
+def _largest(brackets: DataFrame) -> int:
+    """The most values in a bracket that holds different ones."""
+    return brackets.where("_lo < _hi").agg(F.coalesce(F.max("_inside"), F.lit(0))).first()[0]
+
+
+def _narrow(data: DataFrame, brackets: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
+    """Brackets between the approximate quantiles on both sides of the median, with exact counts."""
+    slices = 50
+    inside = _inside(data, brackets, keys)
+    quantiles = (inside.groupBy(*keys, "_n", "_below", "_inside")
+                 .agg(F.percentile_approx("_v", [k / slices for k in range(slices + 1)], accuracy).alias("_q")))
+    # One slice more on each side than the median's own covers the quantiles' error.
+    at = lambda rank: (rank - F.col("_below")) * slices / F.col("_inside")
+    low = F.greatest(F.floor(at(F.floor((F.col("_n") + 1) / 2))) - 1, F.lit(0)).cast("int")
+    high = F.least(F.ceil(at(F.floor(F.col("_n") / 2) + 1)) + 1, F.lit(slices)).cast("int")
+    cut = quantiles.select(*keys, F.get("_q", low).alias("_from"), F.get("_q", high).alias("_to"))
+    counted = (inside.join(cut, keys).groupBy(*keys, "_n", "_below", "_from", "_to")
+               .agg(F.count_if(F.col("_v") < F.col("_from")).alias("_less"),
+                    F.count_if((F.col("_v") >= F.col("_from")) & (F.col("_v") <= F.col("_to"))).alias("_inside")))
+    return counted.select(*keys, "_n", F.col("_from").alias("_lo"), F.col("_to").alias("_hi"),
+                          (F.col("_below") + F.col("_less")).alias("_below"), "_inside")

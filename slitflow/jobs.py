@@ -21,14 +21,15 @@ from slitflow.operators import headers as hdr
 from slitflow.operators import listing, logbook as lb, outcomes as oc, params as pm, resolve as rs
 from slitflow.operators import spectra as sp
 from slitflow.operators import shapes
+from slitflow.operators.extract import spectrum_array
 from slitflow.operators.frames import decode_work
 from slitflow.operators.safe_map import apply_with_outcomes as safe_apply
 from slitflow.operators.safe_map import measure_frame
 from slitflow.plans import campaign as cp
 from slitflow.plans import runs
-from slitflow.session import checkpoint_dir
+from slitflow.session import checkpoint_dir, materialize
 from slitflow.sinks import fits_files
-from slitflow.sinks.tables import read_by_night, write_by_night
+from slitflow.sinks.tables import read_by_night, with_night_marks, write_by_night
 from slitflow.sources import tables as src
 from slitflow import schemas
 
@@ -317,6 +318,36 @@ def nightly_extinction(spark: SparkSession, folder: str, root: str = DEFAULT_ROO
     return sp.nightly_extinction(_calibrated_with_log(spark, folder, root))
 
 
+def site_transmission_curve(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    """The atmosphere's transmission per bin over the season, from all targets and setups together."""
+    return sp.site_transmission(_calibrated_with_header(spark, folder, root))
+
+
+def _calibrated_with_header(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Calibrated bins with the exposure, airmass, filter and disperser of the image's own header."""
+    good = _good(spark, folder, root, {"window", "cards"}).withColumn("flux", spectrum_array())
+    observed = hdr.frame_observation_log(good, ("night", "tag", "target", "flux"))
+    return sp.calibrate_spectra(observed, src.read_reference_spectra(spark, folder),
+                                keep=("exptime", "airmass", "filter", "disperser"))
+
+
+def spectrum_outliers(spark: SparkSession, folder: str, limit: float = 2.0, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Each good spectrum's distance from its target's co-add, in units of the bin spread."""
+    return sp.spectrum_outliers(materialize(_arrays(spark, folder, root), "arrays"), limit)
+
+
+def target_catalog_coverage(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Nights, good images and airmass range of each catalog object, also of those never observed."""
+    results = _results(spark, folder, root).where(F.col("resolved"))
+    return rs.target_catalog_coverage(src.read_targets(spark, folder), results)
+
+
+def campaign_summary_trend(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    """The run summary per calendar week, with success rate and median seeing."""
+    return oc.weekly_run_summary(materialize(_results(spark, folder, root).select(
+        "night", "status", "log_seeing"), "outcomes"))
+
+
 def _good(spark: SparkSession, folder: str, root: str, want) -> DataFrame:
     raw, log, targets = _inputs(spark, folder)
     return cp.good_images(raw, log, targets, root, want)
@@ -354,10 +385,15 @@ def cluster_spectral_shapes(spark: SparkSession, folder: str, k: int = 8, seed:
 
 def write_spectra(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT,
                   out_dir: str | None = None) -> DataFrame:
-    """Write spectra partitioned by night and return the table read back."""
+    """Write spectra partitioned by night and return the table read back.
+
+    Every night with images is replaced, also if none of them is good any more; other nights stay.
+    """
     out_dir = out_dir or run_folder(spark, "write_spectra")
     path = os.path.join(out_dir, "spectra")
-    write_by_night(extract_spectra(spark, folder, root), path, "all")
+    spectra = materialize(extract_spectra(spark, folder, root), "spectra")
+    without = list_campaign(spark, folder, root).join(spectra.select("night").distinct(), "night", "left_anti")
+    write_by_night(with_night_marks(spectra, without), path)
     return read_by_night(spark, path, schemas.SPECTRA)
 
 

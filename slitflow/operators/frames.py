@@ -20,12 +20,15 @@ from pyspark.sql import types as T
 
 from slitflow.functions import fits
 from slitflow.session import materialize, materialize_observed
+from slitflow.sources.files import FILES_PER_TASK, StoredFile, open_filesystem
 
 # Extraction window: 64 bins along x, rows ypos-4 .. ypos+4.
 WINDOW_LENGTH = 64
 WINDOW_HALF = 4
 # Largest work-item table (estimated bytes) broadcast in one piece.
 BROADCAST_LIMIT_BYTES = 512 * 1024 * 1024
+# A scan of more files than this is not narrowed by their names.
+FILES_LISTED = 1_000
 # Output batches are flushed at about this many pixel values.
 FLUSH_VALUES = 4 * 1024 * 1024
 
@@ -62,10 +65,18 @@ PRODUCTS = {
         T.StructField("centroid", T.DoubleType()),
         T.StructField("rounds", T.IntegerType()),
     ],
+    # What the header promises, also for files that are cut short.
+    "check": [
+        T.StructField("state", T.StringType()),
+        T.StructField("stated_bitpix", T.IntegerType()),
+        T.StructField("stated_width", T.IntegerType()),
+        T.StructField("stated_height", T.IntegerType()),
+    ],
 }
+EXTRA_PRODUCTS = ("cards", "pixels", "window", "stats", "trace", "check")
 
 
-def _ship_code() -> None:
+def ship_code() -> None:
     """Pickle this package by value so executors need not have it installed."""
     from pyspark import cloudpickle
 
@@ -102,6 +113,12 @@ def _broadcast_join(payload: DataFrame, small: DataFrame, keys: list[str], limit
     return out
 
 
+def _wanted_files(raw: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``raw`` without the Parquet files that hold no wanted record, if the wanted ones are few enough to list."""
+    files = [r[0] for r in keyed.select("delivery_file").distinct().take(FILES_LISTED + 1)]
+    return raw if len(files) > FILES_LISTED else raw.where(F.col("delivery_file").isin(files))
+
+
 def attach_content(work: DataFrame, raw: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES,
                    stage_work: bool = True) -> tuple[DataFrame, bool]:
     """Join image bytes to work items without shuffling the bytes.
@@ -128,7 +145,7 @@ def attach_content(work: DataFrame, raw: DataFrame, limit_bytes: int = BROADCAST
         work = work.select("*", F.col("copy.delivery_file").alias("delivery_file"),
                            F.col("copy.delivery_row").alias("delivery_row")).drop("copy")
         keys = ["delivery_file", "delivery_row"]
-        payload = raw.select(*keys, "content")
+        payload = _wanted_files(raw, work).select(*keys, "content")
     else:
         work = work.drop("copy")
         keys = ["path", "modification_time"]
@@ -151,7 +168,11 @@ def decode_work(work: DataFrame, raw: DataFrame, want, min_axes: int = 2,
     context a job carries. Without record ids, identical copies are removed
     after decoding, when the rows are small. ``estimate`` is the broadcast
     size when the caller already measured it; otherwise it is measured here.
+
+    If ``raw`` is a listing without contents, the files are opened by path.
     """
+    if "content" not in raw.columns:
+        return decode_files(materialize(work, "work") if stage_work else work, want, min_axes)
     has_ids = ("copy" in work.columns and "delivery_row" in raw.columns
                and "delivery_file" in raw.columns)
     if stage_work and has_ids and estimate is None:
@@ -170,9 +191,7 @@ def decode_work(work: DataFrame, raw: DataFrame, want, min_axes: int = 2,
     keyed = work.select("*", F.col("copy.delivery_file").alias("delivery_file"),
                         F.col("copy.delivery_row").alias("delivery_row")).drop("copy")
     pos = [c for c in ("xpos", "ypos") if c in keyed.columns]
-    # Only files that hold a wanted record are opened.
-    files = [r[0] for r in keyed.select("delivery_file").distinct().collect()]
-    payload = raw.where(F.col("delivery_file").isin(files)).select("delivery_file", "delivery_row", "content")
+    payload = _wanted_files(raw, keyed).select("delivery_file", "delivery_row", "content")
     if "pixels" in want:
         # Whole frames never take part in a join after decoding, which could shuffle them.
         rows = _broadcast_join(payload, keyed, ["delivery_file", "delivery_row"], limit_bytes)
@@ -184,6 +203,16 @@ def decode_work(work: DataFrame, raw: DataFrame, want, min_axes: int = 2,
             .drop("delivery_file", "delivery_row"))
 
 
+def decode_files(work: DataFrame, want, min_axes: int = 2) -> DataFrame:
+    """Open the file of each work item and decode it into the ``want`` products.
+
+    Only the work items' files are opened. Headers and extraction windows are
+    read as ranges, so a large frame costs a few KB unless whole frames are wanted.
+    """
+    tasks = max(1, math.ceil(work.count() / FILES_PER_TASK))
+    return frame_products(work.drop("copy").repartition(tasks), want, content_col=None, min_axes=min_axes)
+
+
 def _list_array(arrays, value_type):
     import pyarrow as pa
 
@@ -248,12 +277,12 @@ def _products_fn(in_names, content_name, want, has_pos, length, half, min_axes):
         import pyarrow as pa
 
         for batch in batches:
-            content = batch.column(content_name)
+            content = batch.column(content_name or "path")
             xs = batch.column("xpos").to_pylist() if has_pos else None
             ys = batch.column("ypos").to_pylist() if has_pos else None
             out = {name: [] for name in ("header_ok", "valid", "bitpix", "width", "height")}
             extra: dict[str, list] = {}
-            for key in ("cards", "pixels", "window", "stats", "trace"):
+            for key in EXTRA_PRODUCTS:
                 if key in want:
                     for f in PRODUCTS[key]:
                         extra[f.name] = []
@@ -292,6 +321,11 @@ def _products_fn(in_names, content_name, want, has_pos, length, half, min_axes):
                     arrays.append(pa.array(extra["centroid"], pa.float64()))
                     arrays.append(pa.array(extra["rounds"], pa.int32()))
                     names += ["refined_ypos", "centroid", "rounds"]
+                if "check" in want:
+                    arrays.append(pa.array(extra["state"], pa.string()))
+                    for n in ("stated_bitpix", "stated_width", "stated_height"):
+                        arrays.append(pa.array(extra[n], pa.int32()))
+                    names += ["state", "stated_bitpix", "stated_width", "stated_height"]
                 for lst in out.values():
                     lst.clear()
                 for lst in extra.values():
@@ -300,7 +334,12 @@ def _products_fn(in_names, content_name, want, has_pos, length, half, min_axes):
 
             whole = bool(want & {"pixels", "stats"})
             for i in range(batch.num_rows):
-                buf = content[i].as_buffer() if content[i].is_valid else None
+                if not content[i].is_valid:
+                    buf = None
+                elif content_name:
+                    buf = content[i].as_buffer()
+                else:
+                    buf = StoredFile(*open_filesystem(content[i].as_py()))
                 frame = fits.decode(buf, min_axes=min_axes) if buf is not None else None
                 valid = frame is not None and frame.valid
                 out["header_ok"].append(frame is not None)
@@ -355,6 +394,15 @@ def _products_fn(in_names, content_name, want, has_pos, length, half, min_axes):
                         extra["refined_ypos"].append(None)
                         extra["centroid"].append(None)
                         extra["rounds"].append(None)
+                if "check" in want:
+                    stated = frame is not None and frame.shape is not None
+                    extra["state"].append("no_header" if frame is None else "complete" if valid
+                                          else "cut" if stated else "no_image")
+                    extra["stated_bitpix"].append(frame.bitpix if stated else None)
+                    extra["stated_width"].append(frame.shape[-1] if stated else None)
+                    extra["stated_height"].append(frame.shape[0] if stated else None)
+                if not content_name and buf is not None:
+                    buf.close()
                 if pending >= FLUSH_VALUES:
                     yield flush(i + 1)
                     start = i + 1
@@ -366,19 +414,20 @@ def _products_fn(in_names, content_name, want, has_pos, length, half, min_axes):
 
 
 def frame_products(df: DataFrame, want: set[str] | frozenset[str], length: int = WINDOW_LENGTH,
-                   half: int = WINDOW_HALF, content_col: str = "content", min_axes: int = 2) -> DataFrame:
+                   half: int = WINDOW_HALF, content_col: str | None = "content", min_axes: int = 2) -> DataFrame:
     """Decode ``content`` once per row and add the requested products.
 
-    ``want`` picks among 'cards', 'pixels', 'window', 'stats' and 'trace';
+    ``want`` picks among 'cards', 'pixels', 'window', 'stats', 'trace' and 'check';
     the base columns header_ok, valid, bitpix, width and height are always
     added. 'window' and 'trace' use the row's ``xpos`` and ``ypos`` when
-    present (null positions give null products). ``content`` is dropped.
+    present (null positions give null products). ``content`` is dropped;
+    without a content column, the file at ``path`` is opened instead.
     """
-    _ship_code()
+    ship_code()
     want = set(want)
     in_fields = [f for f in df.schema.fields if f.name != content_col]
     schema = T.StructType(in_fields + PRODUCTS["base"]
-                          + [f for k in ("cards", "pixels", "window", "stats", "trace")
+                          + [f for k in EXTRA_PRODUCTS
                              if k in want for f in PRODUCTS[k]])
     has_pos = "xpos" in df.columns and "ypos" in df.columns
     fn = _products_fn([f.name for f in in_fields], content_col, want, has_pos, length, half, min_axes)

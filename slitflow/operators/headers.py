@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from slitflow.functions.columns import as_double, as_utc_timestamp, name_key
 from slitflow.functions.quantiles import exact_median
+from slitflow.operators.frames import decode_files
 from slitflow.session import materialize
 
 # Header keywords read into the observing log.
@@ -39,18 +40,18 @@ def first_card(cards: str, keyword: str) -> Column:
                             F.lit(1))["value"]
 
 
-def observation_text(decoded: DataFrame) -> DataFrame:
+def observation_text(decoded: DataFrame, keys: tuple[str, ...] = ("night", "tag")) -> DataFrame:
     """Per readable header: the raw value text of each observing-log keyword."""
     return decoded.where(F.col("header_ok")).select(
-        "night", "tag",
+        *keys,
         *[first_card("cards", kw).alias(f"{name}_text") for name, kw in OBSERVATION_KEYWORDS.items()])
 
 
-def frame_observation_log(decoded: DataFrame) -> DataFrame:
+def frame_observation_log(decoded: DataFrame, keys: tuple[str, ...] = ("night", "tag")) -> DataFrame:
     """Object, start time, exposure, airmass, filter and disperser per image."""
-    text = observation_text(decoded)
+    text = observation_text(decoded, keys)
     return text.select(
-        "night", "tag",
+        *keys,
         F.col("object_text").alias("object"),
         as_utc_timestamp("date_obs_text", separators="T").alias("date_obs"),
         as_double("exptime_text").alias("exptime"),
@@ -59,6 +60,21 @@ def frame_observation_log(decoded: DataFrame) -> DataFrame:
         F.col("disperser_text").alias("disperser"))
 
 
+def index_images(files: DataFrame) -> DataFrame:
+    """State and observing-log values of each listed file, from its header alone.
+
+    ``files`` has path, file (its full path) and length. state is no_header,
+    no_image (the header describes none), cut (data are missing) or complete.
+    """
+    read = materialize(decode_files(files.withColumnsRenamed({"path": "name", "file": "path"}), {"cards", "check"}),
+                       "headers").withColumnRenamed("path", "file").withColumnRenamed("name", "path")
+    checked = ("path", "length", "state", "stated_bitpix", "stated_width", "stated_height")
+    logged = frame_observation_log(read, checked)
+    without = read.where(~F.col("header_ok")).select(*checked)
+    return logged.unionByName(without, allowMissingColumns=True).withColumnsRenamed(
+        {"stated_bitpix": "bitpix", "stated_width": "width", "stated_height": "height"})
+
+
 def logbook_header_mismatch(decoded: DataFrame, images_with_log: DataFrame) -> DataFrame:
     """Images whose logbook line disagrees with their header on target, exposure or airmass.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slitflow.functions.quantiles import exact_median
+
 STATUSES = ["ok", "skipped", "value_error", "remote_error", "index_error"]
 
 # Error class recorded for each failing status.
@@ -69,6 +71,23 @@ def nightly_run_summary(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("night").agg(*outcome_counts())
 
 
+def weekly_run_summary(outcomes: DataFrame) -> DataFrame:
+    """The same counts for each calendar week from Monday, with success rate and median seeing.
+
+    Nights that are no calendar date share one row without a date.
+    """
+    undated = F.lit("0001-01-01").cast("date")
+    day = F.try_to_timestamp("night", F.lit("yyyyMMdd"))
+    weeks = outcomes.withColumn("week_start", F.coalesce(F.date_trunc("week", day).cast("date"), undated))
+    counts = weeks.groupBy("week_start").agg(F.count_distinct("night").alias("n_nights"), *outcome_counts())
+    seeing = exact_median(weeks.where(F.col("status") != "skipped"), ["week_start"], "log_seeing", "median_seeing")
+    return (counts.join(seeing.drop("n"), "week_start", "left")
+            .withColumns({"week_start": F.nullif("week_start", undated),
+                          "success_rate": F.try_divide("n_good", "n_processed")})
+            .select("week_start", "n_nights", "n_found", "n_processed", "n_good", "n_index", "n_value", "n_remote",
+                    "success_rate", "median_seeing"))
+
+
 def failure_report(outcomes: DataFrame) -> DataFrame:
     """Failed images with their error class."""
     return (outcomes.where(F.col("status").isin(list(ERROR_NAMES)))

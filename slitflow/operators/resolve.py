@@ -47,6 +47,19 @@ def unresolved_target_names(resolved: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_set(trimmed("target"))).alias("spellings")))
 
 
+def target_catalog_coverage(targets: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Nights, good images and their airmass range for every object of the catalog.
+
+    ``resolved`` has the outcome of each image whose target the catalog knows.
+    """
+    good = F.col("status") == "ok"
+    seen = (resolved.groupBy(F.col("catalog_target").alias("target"))
+            .agg(F.count_distinct("night").alias("n_nights"), F.count_if(good).alias("n_good"),
+                 F.min(F.when(good, F.col("log_airmass"))).alias("min_airmass"),
+                 F.max(F.when(good, F.col("log_airmass"))).alias("max_airmass")))
+    return targets.select("target").join(seen, "target", "left").fillna(0, ["n_nights", "n_good"])
+
+
 # DuckDB statements over raw_frames, logbook and targets that state what the
 # resolution returns for the default root; the tests compare with them.
 _NAME_INDEX_SQL = """

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from slitflow.functions import fits
-from slitflow.operators.frames import WINDOW_HALF, WINDOW_LENGTH, _ship_code, attach_content
+from slitflow.operators.frames import WINDOW_HALF, WINDOW_LENGTH, ship_code, attach_content
 from slitflow.operators.outcomes import with_labels
 
 
@@ -56,7 +56,7 @@ def call_safely(fn, path, target, xpos, ypos, content):
 
 def apply_with_outcomes(usable: DataFrame, raw: DataFrame, fn) -> DataFrame:
     """Outcome of ``fn`` for each usable image: night, tag, path, status, error, label, result."""
-    _ship_code()
+    ship_code()
     work = usable.select("path", "modification_time", "copy", "night", "tag", "target", "xpos", "ypos")
     rows, unique = attach_content(work, raw)
 
@@ -89,5 +89,5 @@ def measure_frame(path, target, xpos, ypos, content,
     h, w = frame.shape
     if xpos < 0 or xpos + length > w or ypos - half < 0 or ypos + half >= h:
         raise IndexError(f"window outside the frame: {path}")
-    cut = frame.pixels[ypos - half:ypos + half + 1, xpos:xpos + length]
+    cut = frame.rows(ypos - half, ypos + half + 1)[:, xpos:xpos + length]
     return f"{w}x{h} window_sum={float(np.nansum(cut))!r}"

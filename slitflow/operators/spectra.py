@@ -216,3 +216,46 @@ def nightly_extinction(calibrated: DataFrame) -> DataFrame:
                  F.regr_intercept("y", "airmass").alias("intercept"))
             .where((F.col("n_points") >= 3) & (F.col("vx") > 0))
             .select("night", "target", "bin", "n_points", "extinction", "intercept"))
+
+
+def site_transmission(calibrated: DataFrame) -> DataFrame:
+    """The atmosphere's extinction and transmission per bin, from all targets and instrument setups.
+
+    -ln(ratio / exptime) is fitted as one slope over airmass that all setups share, and an intercept for
+    each setup (target, filter and disperser). Sums around each setup's own means give the slope in two
+    aggregations, however many setups there are.
+    """
+    # In Spark's order NaN is above infinity.
+    finite = lambda c: (F.col(c) > 0) & (F.col(c) < float("inf"))
+    points = (calibrated.where(finite("ratio") & finite("exptime") & F.col("airmass").isNotNull())
+              .withColumn("y", -F.log(F.col("ratio") / F.col("exptime"))))
+    setups = (points.groupBy("bin", "target", "filter", "disperser")
+              .agg(F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "airmass").alias("sxx"),
+                   F.regr_sxy("y", "airmass").alias("sxy"),
+                   (F.min("airmass") < F.max("airmass")).alias("spread")).where("spread"))
+    slopes = setups.groupBy("bin").agg(F.sum("n").alias("n_images"), F.count(F.lit(1)).alias("n_setups"),
+                                       (F.sum("sxy") / F.sum("sxx")).alias("extinction"))
+    return slopes.withColumn("transmission", F.exp(-F.col("extinction")))
+
+
+def spectrum_outliers(arrays: DataFrame, limit: float = 2.0) -> DataFrame:
+    """Distance of each spectrum from its target's co-add, in units of the spread of each bin.
+
+    The distance is the root mean square over the bins that can be compared; an outlier lies beyond ``limit``.
+    """
+    coadds = (target_coadd(arrays).groupBy("target")
+              .agg(F.map_from_entries(F.collect_list(F.struct("bin", F.struct("mean_flux", "stddev_flux")))).alias("coadd")))
+    if coadds.limit(MAX_REFERENCE_ROWS // WINDOW_LENGTH + 1).count() <= MAX_REFERENCE_ROWS // WINDOW_LENGTH:
+        coadds = F.broadcast(coadds)  # one row for each target of the catalog
+
+    def deviation(flux: Column, k: Column) -> Column:
+        bin_of = F.try_element_at(F.col("coadd"), k)
+        spread = bin_of["stddev_flux"]
+        return F.when(~F.isnan(flux) & (spread > 0) & (spread < float("inf")), (flux - bin_of["mean_flux"]) / spread)
+
+    compared = (arrays.join(coadds, "target", "left")
+                .withColumn("d", F.filter(F.transform("flux", deviation), lambda d: d.isNotNull())))
+    squares = F.aggregate("d", F.lit(0.0), lambda total, d: total + d * d)
+    return (compared.select("night", "tag", "target", F.size("d").cast("long").alias("n_bins"), squares.alias("squares"))
+            .withColumn("distance", F.sqrt(F.try_divide("squares", "n_bins"))).drop("squares")
+            .withColumn("outlier", F.coalesce(F.col("distance") > limit, F.lit(False))))

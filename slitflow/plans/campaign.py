@@ -83,7 +83,8 @@ def image_metadata(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
     """
     params = (campaign_params(raw, logbook_text, root, nights, images)
               .withColumn("xpos_log", F.col("xpos")).withColumn("ypos_log", F.col("ypos")))
-    meta = resolve_targets(params, targets)
+    meta = resolve_targets(params, targets).withColumn("inputs", F.struct(
+        "target", "xpos", "ypos", "usable", F.when(F.col("usable"), F.col("catalog_target")).alias("catalog_target")))
     # The broadcast size of the decoding stage is measured during this write.
     record = F.coalesce(F.octet_length(F.col("copy.delivery_file")), F.octet_length("path"))
     staged, metrics = materialize_observed(
@@ -116,7 +117,7 @@ def processed_images(raw: DataFrame, resolved: DataFrame, want=frozenset({"windo
 
 # Logbook columns carried with each image for the per-image reports.
 CONTEXT_COLUMNS = ["log_target", "log_filter", "log_disperser", "log_airmass", "log_seeing",
-                   "log_exptime", "name_key", "xpos_log", "ypos_log"]
+                   "log_exptime", "name_key", "xpos_log", "ypos_log", "inputs"]
 
 
 def image_outcomes(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
@@ -126,7 +127,11 @@ def image_outcomes(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
     the catalog ``target`` and the spectrum ``flux`` array (both null unless
     ok), ``catalog_target``/``resolved`` (null when skipped) and the logbook
     context columns of ``CONTEXT_COLUMNS``."""
-    staged = image_metadata(raw, logbook_text, targets, root, nights, images)
+    return outcomes_of_staged(raw, image_metadata(raw, logbook_text, targets, root, nights, images))
+
+
+def outcomes_of_staged(raw: DataFrame, staged: StagedImages) -> DataFrame:
+    """``image_outcomes`` for images whose metadata is already staged."""
     meta = staged.table
     processed = processed_images(raw, meta, keep=("catalog_target",) + tuple(CONTEXT_COLUMNS),
                                  stage_work=False, estimate=staged.usable_bytes)
@@ -164,18 +169,3 @@ def good_images(raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
     staged = image_metadata(raw, logbook_text, targets, root)
     processed = processed_images(raw, staged.table, want, stage_work=False, estimate=staged.usable_bytes)
     return processed.where(F.col("status") == "ok")
-
-
-def outcomes_from_files(spark, pattern: str, root: str, logbook_text: DataFrame,
-                        targets: DataFrame) -> DataFrame:
-    """The campaign job run straight on a directory tree of FITS files.
-
-    ``pattern`` is a Hadoop glob such as ``root/*/*.fits`` and ``root`` the
-    campaign root as it appears in the listed paths (with its scheme, e.g.
-    ``file:/data/c`` or ``hdfs://nn/c``). Files are listed and read by Spark's
-    ``binaryFile`` source, which already leaves out empty files and names
-    starting with '_' or '.'; each path has one version, its current file.
-    """
-    from slitflow.sources.tables import scan_files
-    raw = scan_files(spark, pattern)
-    return image_outcomes(raw, logbook_text, targets, root)

@@ -1,12 +1,11 @@
-"""Campaign runs that write their outputs: full, per night, resumed, incremental.
-
-A run computes every image's outcome once, checkpoints that narrow result
-(status plus the 64-value spectrum) to the shared checkpoint folder, and
-writes both the outcome table and the spectra table from it, partitioned by
-night. Replacing only the nights a run covers makes reruns idempotent and
-leaves other nights untouched. Each night a run covers also gets one marker
-row in the spectra table, so a night whose images all stop succeeding is
-still replaced; readers drop marker rows.
+"""Campaign runs that write their outputs: full, per night, resumed, incremental, corrected.
+
+A run decodes each image once: its outcome, its spectrum and the logbook and
+catalog values it came from are written in one pass, and the spectra table and
+the summary are read from what was written. Both tables are partitioned by
+night. Runs over whole nights replace those nights, so reruns change nothing.
+Runs over single images append only those images' new rows, and readers keep
+the newest (see ``sinks.tables``).
 """
 
 from __future__ import annotations
@@ -21,9 +20,12 @@ from pyspark.sql import types as T
 from slitflow import DEFAULT_ROOT, schemas
 from slitflow.operators.listing import campaign_images
 from slitflow.operators.outcomes import campaign_run_summary, nightly_run_summary
-from slitflow.plans.campaign import image_outcomes, outcomes_of, spectra_of
+from slitflow.plans.campaign import (StagedImages, image_metadata, image_outcomes, outcomes_of, outcomes_of_staged,
+                                     spectra_of)
 from slitflow.session import materialize
-from slitflow.sinks.tables import ensure_table, read_by_night, write_by_night, write_table
+from slitflow.sinks import tables
+from slitflow.sources.files import as_deliveries, list_files
+from slitflow.sources.tables import read_logbook_csv
 
 
 @dataclass
@@ -35,58 +37,58 @@ class CampaignRun:
     summary: DataFrame
 
 
+# Outcome rows as stored: the outcome columns, the catalog target and the
+# spectrum of ok images, and the values that decided how the image was processed.
+STORED_OUTCOMES = T.StructType(schemas.OUTCOMES.fields + [
+    T.StructField("target", T.StringType()),
+    T.StructField("flux", T.ArrayType(T.DoubleType())),
+    T.StructField("inputs", schemas.INPUTS),
+])
+
+
 def _paths(out_dir: str) -> dict[str, str]:
     return {name: os.path.join(out_dir, name) for name in ("outcomes", "spectra", "summary", "ledger")}
 
 
-def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_by_night(spark, _paths(out_dir)["outcomes"], schemas.OUTCOMES).where(F.col("tag").isNotNull())
+def _stored_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    return tables.read_images(spark, _paths(out_dir)["outcomes"], STORED_OUTCOMES, "status")
 
 
-def read_spectra(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_by_night(spark, _paths(out_dir)["spectra"], schemas.SPECTRA).where(F.col("tag").isNotNull())
+def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _stored_outcomes(spark, out_dir).select(*schemas.OUTCOMES.fieldNames())
 
 
-def _markers(nights: DataFrame, schema) -> DataFrame:
-    cols = [F.col("night") if f.name == "night" else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in schema.fields]
-    return nights.select("night").distinct().select(*cols)
+def read_spectra(spark: SparkSession, out_dir: str) -> DataFrame:
+    return tables.read_images(spark, _paths(out_dir)["spectra"], schemas.SPECTRA, "bin")
 
 
-# Outcome rows as stored: the outcome columns plus the catalog target and the
-# spectrum of ok images, so spectra and reports derive from one written pass.
-STORED_OUTCOMES = T.StructType(schemas.OUTCOMES.fields + [
-    T.StructField("target", T.StringType()),
-    T.StructField("flux", T.ArrayType(T.DoubleType())),
-])
+def compact_run(spark: SparkSession, out_dir: str, nights: list[str]) -> None:
+    """Drop superseded rows of the given nights from a run's tables."""
+    paths = _paths(out_dir)
+    tables.compact(spark, paths["outcomes"], STORED_OUTCOMES, "status", nights)
+    tables.compact(spark, paths["spectra"], schemas.SPECTRA, "bin", nights)
 
 
 def write_results(spark: SparkSession, results: DataFrame, out_dir: str,
-                  replace: str = "all", nights: list[str] | None = None) -> CampaignRun:
+                  nights: list[str] | None = None, summarise=nightly_run_summary) -> CampaignRun:
     """Write outcomes once (with each good image's spectrum), then spectra and summary from them.
 
     The decoding runs a single time: the outcome write is the only pass over
-    it, and the spectra table and the run summary are read from the written
-    outcomes of the nights this run covers.
+    it. With ``nights``, only those nights are replaced, whether ``results``
+    holds rows of them or not, and ``summarise`` reports them; otherwise all earlier output is.
     """
     paths = _paths(out_dir)
-    run_nights = results.select("night")
-    if nights is not None:
-        run_nights = run_nights.unionByName(spark.createDataFrame([(n,) for n in nights], "night string"))
     stored = results.select(*STORED_OUTCOMES.fieldNames())
-    if replace != "all":  # a full replacement clears every night by itself
-        stored = stored.unionByName(_markers(run_nights, STORED_OUTCOMES))
-    write_by_night(stored, paths["outcomes"], replace)
-    written = read_by_night(spark, paths["outcomes"], STORED_OUTCOMES).where(F.col("tag").isNotNull())
+    chosen = None if nights is None else spark.createDataFrame([(n,) for n in nights], "night string")
+    mark = (lambda rows: rows) if chosen is None else (lambda rows: tables.with_night_marks(rows, chosen))
+    replace = "all" if chosen is None else "nights"
+    tables.write_by_night(mark(stored), paths["outcomes"], replace)
+    written = _stored_outcomes(spark, out_dir)
     if nights is not None:
         written = written.where(F.col("night").isin(list(nights)))
-    covered = written.select("night")
-    if nights is not None:
-        covered = covered.unionByName(spark.createDataFrame([(n,) for n in nights], "night string"))
-    spectra = spectra_of(written).select(*schemas.SPECTRA.fieldNames())
-    write_by_night(spectra.unionByName(_markers(covered, schemas.SPECTRA)), paths["spectra"], replace)
-    summary = nightly_run_summary(written) if nights is not None else campaign_run_summary(written)
-    write_table(summary, paths["summary"])
+    tables.write_by_night(mark(spectra_of(written).select(*schemas.SPECTRA.fieldNames())), paths["spectra"], replace)
+    summary = summarise(written) if nights is not None else campaign_run_summary(written)
+    tables.write_table(summary, paths["summary"])
     return CampaignRun(read_outcomes(spark, out_dir), read_spectra(spark, out_dir),
                        spark.read.parquet(paths["summary"]))
 
@@ -94,8 +96,7 @@ def write_results(spark: SparkSession, results: DataFrame, out_dir: str,
 def run_campaign(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
                  out_dir: str, root: str = DEFAULT_ROOT) -> CampaignRun:
     """The whole job over every campaign image; replaces all earlier output."""
-    results = image_outcomes(raw, logbook_text, targets, root)
-    return write_results(spark, results, out_dir, replace="all")
+    return write_results(spark, image_outcomes(raw, logbook_text, targets, root), out_dir)
 
 
 def run_nights(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
@@ -106,61 +107,74 @@ def run_nights(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, tar
     the listed nights that survive the logbook checks.
     """
     results = image_outcomes(raw, logbook_text, targets, root, nights=list(nights))
-    run = write_results(spark, results, out_dir, replace="nights", nights=list(nights))
+    run = write_results(spark, results, out_dir, nights=list(nights))
     listed = F.col("night").isin(list(nights))
     return CampaignRun(run.outcomes.where(listed), run.spectra.where(listed), run.summary)
 
 
+def run_files(spark: SparkSession, data_dir: str, logbook_csv: str, targets: DataFrame, out_dir: str,
+              nights: list[str] | None = None) -> CampaignRun:
+    """The whole job on stored files: FITS images in ``data_dir``/NIGHT/ and a logbook as CSV.
+
+    The files are listed first. Only those that the logbook places are opened,
+    and of them only the header and the rows around the spectrum are read.
+    """
+    pattern = "*/*.fits" if nights is None else "{" + ",".join(nights) + "}/*.fits"
+    listed = materialize(as_deliveries(list_files(spark, data_dir, pattern), data_dir), "listing")
+    results = image_outcomes(listed, read_logbook_csv(spark, logbook_csv), targets, data_dir)
+    run = write_results(spark, results, out_dir, nights, campaign_run_summary)
+    listed_only = F.lit(True) if nights is None else F.col("night").isin(list(nights))
+    return CampaignRun(run.outcomes.where(listed_only), run.spectra.where(listed_only), run.summary)
+
+
 def run_since(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
               out_dir: str, since, root: str = DEFAULT_ROOT) -> DataFrame:
     """Process images whose newest version is later than ``since`` and upsert their outputs.
 
-    Outcomes and spectra are upserted by (night, tag): the nights touched
-    are rewritten from their stored rows of unchanged images plus the fresh
-    rows of changed ones. Images that left the listing lose their rows.
-    Returns the fresh outcome rows.
+    Only the rows of changed images are written; images that left the listing
+    lose theirs. Returns the fresh outcome rows.
     """
     images = campaign_images(raw, root)
     since_col = since if isinstance(since, Column) else F.lit(since).cast("timestamp")
     changed = images.where(F.col("modification_time") > since_col)
-    results = image_outcomes(raw, logbook_text, targets, root, images=changed)
-    results = materialize(results)
+    results = materialize(image_outcomes(raw, logbook_text, targets, root, images=changed))
     _upsert(spark, results, images, out_dir)
     return outcomes_of(results)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Stored rows of a night-partitioned table, created empty if it does not exist yet."""
-    ensure_table(spark, path, schema, "night")
-    return read_by_night(spark, path, schema).where(F.col("tag").isNotNull())
+def _upsert(spark: SparkSession, results: DataFrame, images: DataFrame, out_dir: str) -> None:
+    """Store new rows of the images in ``results``, and mark those no longer in ``images`` as removed."""
+    paths = _paths(out_dir)
+    tables.ensure_table(spark, paths["outcomes"], T.StructType([*STORED_OUTCOMES.fields, tables.CHANGE]), "night")
+    tables.ensure_table(spark, paths["spectra"], T.StructType([*schemas.SPECTRA.fields, tables.CHANGE]), "night")
+    gone = materialize(read_outcomes(spark, out_dir).select("night", "tag")
+                       .join(images.select("night", "tag"), ["night", "tag"], "left_anti"), "gone")
+    change = tables.next_change(spark, paths["outcomes"], paths["spectra"])
+    _append_spectra(results, gone, paths["spectra"], change)
+    tables.append_images(results.select(*STORED_OUTCOMES.fieldNames()), gone, paths["outcomes"], change)
 
 
-def _one_of(nights: DataFrame) -> Column:
-    """A filter on the listed nights that prunes the partitions of all others."""
-    return F.col("night").isin([r[0] for r in nights.collect()])
+def _append_spectra(results: DataFrame, gone: DataFrame, path: str, change: int) -> None:
+    without = results.where(F.col("status") != "ok").select("night", "tag").unionByName(gone)
+    tables.append_images(spectra_of(results).select(*schemas.SPECTRA.fieldNames()), without, path, change)
 
 
-def _upsert(spark: SparkSession, results: DataFrame, images: DataFrame, out_dir: str) -> None:
-    """Replace stored rows of the images in ``results``, and drop those of images no longer in ``images``."""
-    paths = _paths(out_dir)
-    stored = _read_or_empty(spark, paths["outcomes"], schemas.OUTCOMES).select("night", "tag")
-    gone = stored.join(images.select("night", "tag"), ["night", "tag"], "left_anti")
-    keys = materialize(results.select("night", "tag").unionByName(gone), "upsert-keys")
-    nights = keys.select("night").distinct()
-    touched = _one_of(nights)
-    old_outcomes = _read_or_empty(spark, paths["outcomes"], schemas.OUTCOMES).where(touched)
-    old_spectra = _read_or_empty(spark, paths["spectra"], schemas.SPECTRA).where(touched)
-    merged_outcomes = (old_outcomes.join(keys, ["night", "tag"], "left_anti")
-                       .unionByName(outcomes_of(results).select(*schemas.OUTCOMES.fieldNames()))
-                       .unionByName(_markers(nights, schemas.OUTCOMES)))
-    merged_spectra = (old_spectra.join(keys, ["night", "tag"], "left_anti")
-                      .unionByName(spectra_of(results).select(*schemas.SPECTRA.fieldNames()))
-                      .unionByName(_markers(nights, schemas.SPECTRA)))
-    # Cut lineage from the files about to be replaced before overwriting them.
-    merged_outcomes = materialize(merged_outcomes)
-    merged_spectra = materialize(merged_spectra)
-    write_by_night(merged_outcomes, paths["outcomes"], "nights")
-    write_by_night(merged_spectra, paths["spectra"], "nights")
+def run_corrected(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
+                  out_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Process again the images that a corrected logbook or catalog affects, and those never processed.
+
+    Each stored outcome carries the target, position, usable flag and catalog
+    name it came from. Images for which any of these differs now are opened
+    again; all others keep their rows. Returns the fresh outcome rows, none if
+    nothing was corrected.
+    """
+    staged = image_metadata(raw, logbook_text, targets, root)
+    earlier = _stored_outcomes(spark, out_dir).select("night", "tag", F.col("inputs").alias("earlier"))
+    affected = (staged.table.join(earlier, ["night", "tag"], "left")
+                .where(~F.col("earlier").eqNullSafe(F.col("inputs"))).drop("earlier"))
+    results = materialize(outcomes_of_staged(raw, StagedImages(materialize(affected, "affected"), staged.usable_bytes)))
+    _upsert(spark, results, staged.table, out_dir)
+    return outcomes_of(results)
 
 
 def merge_redelivered(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, targets: DataFrame,
@@ -170,8 +184,8 @@ def merge_redelivered(spark: SparkSession, raw: DataFrame, logbook_text: DataFra
     ``used_versions`` gives (night, tag, modification_time) of the version each
     stored image was extracted from. Images whose newest version differs
     lose all their rows and get the rows of the newest version (none if it is
-    no longer ok); images no longer in the listing lose their rows; other
-    images keep theirs untouched. Returns the merged table.
+    no longer ok); images no longer in the listing lose their rows. Nothing is
+    written for other images. Returns the merged table.
     """
     images = campaign_images(raw, root)
     used = used_versions.select("night", "tag", F.col("modification_time").alias("used_time"))
@@ -179,24 +193,9 @@ def merge_redelivered(spark: SparkSession, raw: DataFrame, logbook_text: DataFra
                .where(F.col("used_time").isNull() | (F.col("used_time") != F.col("modification_time")))
                .drop("used_time"))
     gone = used.join(images.select("night", "tag"), ["night", "tag"], "left_anti").select("night", "tag")
-    results = image_outcomes(raw, logbook_text, targets, root, images=changed)
-    results = materialize(results)
-    _upsert_spectra(spark, results, spectra_dir, gone)
-    return read_by_night(spark, spectra_dir, schemas.SPECTRA).where(F.col("tag").isNotNull())
-
-
-def _upsert_spectra(spark: SparkSession, results: DataFrame, spectra_dir: str,
-                    removed: DataFrame | None = None) -> None:
-    keys = results.select("night", "tag")
-    if removed is not None:
-        keys = keys.unionByName(removed)
-    nights = keys.select("night").distinct()
-    old = _read_or_empty(spark, spectra_dir, schemas.SPECTRA).where(_one_of(nights))
-    merged = (old.join(keys, ["night", "tag"], "left_anti")
-              .unionByName(spectra_of(results).select(*schemas.SPECTRA.fieldNames()))
-              .unionByName(_markers(nights, schemas.SPECTRA)))
-    merged = materialize(merged)
-    write_by_night(merged, spectra_dir, "nights")
+    results = materialize(image_outcomes(raw, logbook_text, targets, root, images=changed))
+    _append_spectra(results, gone, spectra_dir, tables.next_change(spark, spectra_dir))
+    return tables.read_images(spark, spectra_dir, schemas.SPECTRA, "bin")
 
 
 def done_versions(ledger: DataFrame) -> DataFrame:
@@ -206,7 +205,7 @@ def done_versions(ledger: DataFrame) -> DataFrame:
 
 
 def _ledger_so_far(spark: SparkSession, ledger: DataFrame, ledger_dir: str) -> DataFrame:
-    ensure_table(spark, ledger_dir, schemas.RUN_LEDGER)
+    tables.ensure_table(spark, ledger_dir, schemas.RUN_LEDGER)
     return ledger.unionByName(spark.read.schema(schemas.RUN_LEDGER).parquet(ledger_dir))
 
 
@@ -218,7 +217,7 @@ def run_resume(spark: SparkSession, raw: DataFrame, logbook_text: DataFrame, tar
     appended to ``out_dir/ledger`` and count as done on the next call.
     Outcomes and spectra of the processed images are upserted by (night, tag)
     into ``out_dir``: rows of done images stay as they are, and a rerun after
-    a stop between the upsert and the ledger append replaces the same rows
+    a stop between the upsert and the ledger append supersedes the same rows
     instead of adding them twice. Images that left the listing lose their rows.
     Returns the fresh outcome rows.
     """

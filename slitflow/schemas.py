@@ -73,4 +73,13 @@ SPECTRA = T.StructType([
     T.StructField("flux", T.DoubleType()),
 ])
 
+# What an image's processing depends on besides its file; nulls as in the lookups.
+INPUTS = T.StructType([
+    T.StructField("target", T.StringType()),
+    T.StructField("xpos", T.IntegerType()),
+    T.StructField("ypos", T.IntegerType()),
+    T.StructField("usable", T.BooleanType()),
+    T.StructField("catalog_target", T.StringType()),
+])
+
 SUMMARY_COUNTS = ["n_found", "n_processed", "n_good", "n_index", "n_value", "n_remote"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slitflow.functions import fits
-from slitflow.operators.frames import _ship_code, frame_products
+from slitflow.operators.frames import ship_code, frame_products
 
 EXPORT_SCHEMA = T.StructType([
     T.StructField("night", T.StringType()),
@@ -39,7 +39,7 @@ def export_spectrum_files(arrays: DataFrame, folder: str | None = None) -> DataF
 
     Returns night, tag, file_name (relative to the folder) and content.
     """
-    _ship_code()
+    ship_code()
 
     def encode(batches):
         from pyarrow import fs as pafs
@@ -73,8 +73,9 @@ def read_spectrum_files(spark: SparkSession, folder: str) -> DataFrame:
     tag = F.concat(F.expr(f"substring(substring_index(path, '/', -1), 1, "
                           f"length(substring_index(path, '/', -1)) - {len(SUFFIX)})"), F.lit(".fits"))
     obj = F.try_element_at(F.filter("cards", lambda c: c["keyword"] == "OBJECT"), F.lit(1))["value"]
-    # Names are percent-encoded where a header cannot hold them; a plus sign stands for itself.
-    obj = F.coalesce(F.try_url_decode(F.replace(obj, F.lit("+"), F.lit("%2B"))), obj)
+    # A plus sign in an encoded name stands for itself.
+    encoded = F.exists("cards", lambda c: (c["keyword"] == fits.ENCODED_CARD) & (c["value"] == "OBJECT"))
+    obj = F.when(encoded, F.url_decode(F.replace(obj, F.lit("+"), F.lit("%2B")))).otherwise(obj)
     return (decoded.where(F.col("valid") & name.endswith(SUFFIX))
             .select(night.alias("night"), tag.alias("tag"), obj.alias("target"),
                     F.posexplode("pixels").alias("bin", "flux"))

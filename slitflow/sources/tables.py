@@ -58,7 +58,8 @@ def scan_files(spark: SparkSession, pattern: str) -> DataFrame:
 
     Use this to run the pipeline straight on a directory tree of FITS files
     (``root/*/*.fits``). The ``binaryFile`` source skips empty files and names
-    starting with '_' or '.', so those never appear.
+    starting with '_' or '.', so those never appear. To read only parts of chosen
+    files, see ``sources.files``.
     """
     return (spark.read.format("binaryFile").load(pattern)
             .select(F.col("path"),
@@ -67,20 +68,17 @@ def scan_files(spark: SparkSession, pattern: str) -> DataFrame:
                     F.col("content")))
 
 
-def list_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Paths and sizes of files matching a glob, without reading their bytes."""
-    return scan_files(spark, pattern).select("path", "modification_time", "length")
-
-
 def read_logbook_csv(spark: SparkSession, path: str, delimiter: str = ",",
                      columns: dict[str, str] | None = None) -> DataFrame:
     """Read a CSV logbook into the text layout of the logbook table.
 
     ``columns`` maps logbook column names to the CSV header names when they
-    differ; columns absent from the file become null text.
+    differ; columns absent from the file become null text. Cells in quotes may
+    hold delimiters, line breaks and doubled quotes, so a file is read by one task.
     """
     columns = columns or {}
-    raw = spark.read.option("header", True).option("delimiter", delimiter).csv(path)
+    raw = (spark.read.option("header", True).option("delimiter", delimiter).option("multiLine", True)
+           .option("quote", '"').option("escape", '"').csv(path))
     present = set(raw.columns)
     cols = []
     for name in schemas.LOGBOOK_COLUMNS:
