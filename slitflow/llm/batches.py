@@ -6,13 +6,21 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slitflow.llm.words import blocks
 
 PIECE_ROWS = 256
+BATCH_ROWS = 1_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hold Arrow batches of texts to ``BATCH_ROWS``, unless the session has a number of its own."""
+    name, default = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+    if spark.conf.get(name) == default:
+        spark.conf.set(name, str(BATCH_ROWS))
 
 
 def map_texts(rows: DataFrame, text: str, function: Callable[[list[str]], list[pa.Array]],
@@ -23,6 +31,7 @@ def map_texts(rows: DataFrame, text: str, function: Callable[[list[str]], list[p
     together (a longer text comes alone), null as empty, and returns one array
     for each of ``fields`` (name to SQL type). Columns of those names are replaced.
     """
+    bound_batches(rows.sparkSession)
     own = [c for c in rows.columns if c not in fields and (keep_text or c != text)]
     given = rows.select(*own, F.col(text).alias("_text"))
     added = T.StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in fields.items()))

@@ -74,15 +74,16 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
-    """All candidates of ``docs``. A clear context decides; a forest trained on those candidates judges the rest."""
+    """All candidates of ``docs``, judged by a forest that is trained on those whose context is clear.
+
+    Where the context shows one label only, there is nothing to learn, and it decides by itself.
+    """
     found = materialize(secret_scan.candidates(docs, secret_scan.common_words(docs)), "secret-candidates")
     labelled = found.where("label is not null")
     if len(labelled.select("label").distinct().take(2)) < 2:  # nothing to tell apart
-        judged = found.withColumn("probability", F.lit(0.0))
-    else:
-        judged = secret_scan.find_secrets(found, secret_scan.train(labelled))
-    return (judged.withColumn("probability", F.coalesce("label", "probability"))
-            .withColumn("secret", F.col("probability") >= 0.5).drop("label"))
+        judged = found.withColumn("probability", F.coalesce("label", F.lit(0.0)))
+        return judged.withColumn("secret", F.col("probability") >= 0.5).drop("label")
+    return secret_scan.find_secrets(found, secret_scan.train(labelled)).drop("label")
 
 
 def shards(spark: SparkSession, folder: str) -> DataFrame:

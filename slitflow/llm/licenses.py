@@ -1,8 +1,9 @@
 """Find the licence of every file of a tree, from its own notice or its directory's licence file.
 
 Every sentence that sounds like a licence notice is compared with short
-templates by the cosine of their TF-IDF vectors, over the words of the
-templates; document frequencies come from all files. A file without a notice of
+templates by the cosine of their TF-IDF vectors; document frequencies come from
+all files, and a word that no template holds counts like the rarest. A reservation of
+all rights says nothing about the licence, so it counts only where no other notice does. A file without a notice of
 its own inherits from the nearest directory above it that has a licence file.
 
 Defined results: null and empty texts have no notice; a null path has no
@@ -19,11 +20,16 @@ from slitflow.session import materialize
 
 # Short notices by SPDX identifier.
 TEMPLATES = {
+    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3",
+    "Apache-1.1": "Licensed under the Apache License, Version 1.1",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "BSD-3-Clause": "Use of this source code is governed by a BSD-style license",
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
+    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC0-1.0": "Dedicated to the public domain under CC0 1.0",
+    "EPL-2.0": "Licensed under the Eclipse Public License, version 2.0",
     "GPL-2.0": "Licensed under the GNU General Public License, version 2",
     "GPL-3.0": "Licensed under the GNU General Public License, version 3",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
@@ -31,6 +37,7 @@ TEMPLATES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
 }
+RESERVED = "LicenseRef-proprietary"
 CUES = r"(?i)licen[cs]e|rights reserved|public domain|creative commons|\bCC BY"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)(\.(txt|md|rst))?$"
 SENTENCE_END = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
@@ -66,13 +73,15 @@ def notices(files: DataFrame, min_cosine: float = 0.75) -> DataFrame:
              .select("_file", "place", F.explode(terms(F.col("sentence"))).alias("term"))
              .groupBy("_file", "place", "term").agg(F.count("*").alias("tf")))
     idf = templates.select("term", "idf").distinct()
-    lengths = (words.join(F.broadcast(idf), "term").groupBy("_file", "place")
+    rarest = F.coalesce("idf", F.lit(idf.agg(F.max("idf")).first()[0]))
+    lengths = (words.join(F.broadcast(idf), "term", "left").withColumn("idf", rarest).groupBy("_file", "place")
                .agg(F.sqrt(F.sum((F.col("tf") * F.col("idf")) ** 2)).alias("length")))
     scores = (words.join(templates, "term").groupBy("_file", "place", "template")
               .agg(F.sum(F.col("tf") * F.col("idf") * F.col("weight")).alias("product"))
               .join(lengths, ["_file", "place"])
               .withColumn("cosine", F.col("product") / F.col("length")).where(F.col("cosine") >= min_cosine))
-    best = F.min(F.struct((-F.round("cosine", 9)).alias("order"), "template", "cosine"))
+    best = F.min(F.struct((F.col("template") == RESERVED).alias("last"), (-F.round("cosine", 9)).alias("order"),
+                          "template", "cosine"))
     return scores.groupBy("_file").agg(best.alias("best")).select(
         "_file", F.col("best.template").alias("licence"), F.col("best.cosine").alias("cosine"))
 

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slitflow.llm.toxicity import balanced_sample, score_column
+from slitflow.llm.toxicity import OneLabel, balanced_sample, score_column
 
 BLOCK_BYTES = 2_000
 
@@ -100,11 +100,17 @@ def _dictionary(texts: list[str], size: int) -> bytes:
         return b"".join(samples)[-size:] or b" " * 8
 
 
+def _teachable(y: np.ndarray) -> bool:
+    """Whether both labels occur both in the dictionaries' part of the sample and in the rest."""
+    held = np.arange(len(y)) % 3 == 2
+    return all(((y == v) & h).any() for v in (0, 1) for h in (held, ~held))
+
+
 def fit(texts: list[str], labels: list[int], dictionary_bytes: int = 65_536) -> QualityModel:
     """Train the dictionaries on two thirds of the labelled texts and calibrate on the rest."""
     y = np.asarray(labels)
     held = np.arange(len(y)) % 3 == 2
-    if not all(((y == v) & h).any() for v in (0, 1) for h in (held, ~held)):
+    if not _teachable(y):
         raise ValueError("the labelled texts need both labels, several times each")
     part = lambda v: [t for t, k, h in zip(texts, y, held, strict=True) if k == v and not h]
     model = QualityModel(_dictionary(part(1), dictionary_bytes), _dictionary(part(0), dictionary_bytes))
@@ -127,6 +133,8 @@ def fit_from_table(docs: DataFrame, labels: DataFrame, label: str = "quality", t
     """Fit to the texts of about ``sample_rows`` labelled documents, drawn evenly over both labels."""
     rows = balanced_sample(docs, labels, label, text, doc_id, sample_rows, seed)
     rows.sort(key=lambda r: hash_order(r["text"]))
+    if not _teachable(np.array([r["label"] for r in rows])):
+        return OneLabel(rows if len({r["label"] for r in rows}) == 1 else [])
     return fit([r["text"] for r in rows], [r["label"] for r in rows], **options)
 
 

@@ -8,8 +8,9 @@ dictionary of common words covers, its path, and the words around it. A random
 forest trained on labelled findings decides which are credentials.
 
 Without labelled findings, ``context_label`` makes some: key blocks, known key
-formats and mixed values assigned to such a name are credentials; plain words,
-numbers, links and addresses are none. What is less clear gets no label.
+formats and random-looking values assigned to such a name are credentials; plain
+words, numbers, versions, dates, links and addresses are none. What is less clear gets
+no label. The forest then judges all candidates, also those that it learned from.
 
 Defined results: null and empty texts have no candidates; a null path has no
 path features; repeated rows give repeated findings; an empty table gives none.
@@ -54,9 +55,17 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PLAIN_WORDS = re.compile(r"[+/_.=-]*(?:(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[A-Za-z](?![A-Za-z]))[+/_.=-]*)+$")
 _NUMBER = re.compile(r"[0-9+/_.=-]+$")
 _EXPRESSION = re.compile(r"[\s(){}<>\[\]]|^[$%]|\*{3}|\.{3}|(?i:x{4})")  # calls, variables and placeholders
+# Parts of identifiers, versions and times: words and numbers with at most one change between them.
+_PLAIN_PART = re.compile(r"(?:[0-9]{1,4}T?[0-9]{0,6}Z?|[A-Za-z]*[0-9]{0,4}|[0-9]{1,4}[A-Za-z]{1,2})$")
+PASSWORD_NAMES = ("pass", "passphrase", "passwd", "password", "pwd", "secret", "credential", "credentials")
 MASK = "[removed]"
 
 
+def looks_random(value: str) -> bool:
+    """Whether a value holds a part that is no word, number, version or time."""
+    return any(not _PLAIN_PART.match(part) for part in re.findall("[A-Za-z0-9]+", value))
+
+
 def secret_name(before: str) -> str | None:
     """The last of SECRET_NAMES in the name that stands before a value, as in ``dbPassword`` or ``API_KEY``."""
     name = _NAME.search(before)
@@ -107,7 +116,9 @@ def context_label(candidate: str, before: str, after: str, kind: str) -> float |
     mixed = re.search("[0-9]", candidate) and re.search("[A-Za-z]", candidate) and not _EXPRESSION.search(candidate)
     if kind != "run" or re.search(r"(?i)\bbearer\s+$", before):
         telling = len(candidate) >= LONG or len(candidate) >= 6 and (kind == "link" or name not in SECRET_NAMES[:4])
-        return 1.0 if mixed and telling else None
+        if looks_random(candidate):
+            return 1.0 if mixed and telling else None
+        return None if kind == "link" or name in PASSWORD_NAMES else 0.0
     if after[:1] == "@" or before[-1:] == "@" or _PLAIN_WORDS.match(candidate) or _NUMBER.match(candidate):
         return 0.0
     link = candidate.startswith("//") or candidate.startswith("www.")
@@ -131,7 +142,7 @@ def describe(candidate: str, before: str, after: str, path: str, dictionary: fro
     return [float(n), *shares, changes, float(entropy), vowels, float(covered.mean()),
             float(secret_name(before) is not None), float(before.rstrip("\"' ")[-1:] in ("=", ":")),
             float(before[-1:] in ("'", '"') and after[:1] == before[-1:]),
-            float(any(w in path.lower() for w in TEST_PATHS))]
+            float(looks_random(candidate)), float(any(w in path.lower() for w in TEST_PATHS))]
 
 
 def common_words(docs: DataFrame, text: str = "text", size: int = 3_000) -> frozenset[str]:
@@ -191,7 +202,7 @@ def find_secrets(found: DataFrame, model: RandomForestClassificationModel, thres
 
 
 def mask_secrets(docs: DataFrame, secrets: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                 broadcast_rows: int = 1_000_000) -> DataFrame:
+                 broadcast_bytes: int = 64_000_000) -> DataFrame:
     """Replace every found credential in the texts by a fixed mark; other texts stay as they are.
 
     Long credentials are replaced wherever they occur in the text, short ones only where they were found.
@@ -200,7 +211,8 @@ def mask_secrets(docs: DataFrame, secrets: DataFrame, doc_id: str = "doc_id", te
     lists = secrets.where("secret").groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(
         F.sort_array(F.collect_set(F.struct("start", size.alias("size"))), asc=False).alias("_places"),
         F.sort_array(F.collect_set(F.when(size >= LONG, F.struct(size.alias("size"), "candidate"))), asc=False).alias("_long"))
-    small = F.broadcast(lists) if secrets.where("secret").count() <= broadcast_rows else lists
+    needed = secrets.where("secret").agg(F.sum(F.octet_length("candidate") + 64)).first()[0] or 0
+    small = F.broadcast(lists) if needed <= broadcast_bytes else lists
     placed = F.aggregate("_places", F.col(text), lambda t, s: F.overlay(
         t, F.lit(MASK), (s["start"] + 1).cast("int"), s["size"]))
     masked = F.aggregate("_long", placed, lambda t, s: F.replace(t, s["candidate"], F.lit(MASK)))

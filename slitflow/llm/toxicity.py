@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slitflow.llm.batches import PIECE_ROWS, bound_batches
 from slitflow.llm.words import blocks, words
 
 # Names of groups, by kind. A name is swapped for the others of its kind.
@@ -167,9 +168,21 @@ def fit_from_table(docs: DataFrame, labels: DataFrame, label: str = "toxic", tex
     size follows from ``sample_rows`` whatever the size of the table.
     """
     rows = balanced_sample(docs, labels, label, text, doc_id, sample_rows, seed)
+    if len({r["label"] for r in rows}) < 2:
+        return OneLabel(rows)
     return fit([r["text"] for r in rows], [r["label"] for r in rows], **options)
 
 
+class OneLabel:
+    """Stands in for a model where the labelled texts do not show both labels: every text gets the one known, or 0.5."""
+
+    def __init__(self, rows: list):
+        self.value = float(rows[0]["label"]) if rows else 0.5
+
+    def score(self, texts: list[str]) -> np.ndarray:
+        return np.full(len(texts), self.value)
+
+
 def balanced_sample(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", doc_id: str = "doc_id",
                     rows: int = 8_000, seed: int = 7) -> list:
     """Text and label of about ``rows`` documents, half of each label (1 or 0) where there are as many.
@@ -196,18 +209,18 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
 
 def score_column(model, text: Column) -> Column:
     """Apply a fitted model's ``score`` to a text column, batch by batch."""
-    shared = _broadcast(model)
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.active()
+    bound_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(T.DoubleType())
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = shared.value
         for batch in batches:
-            yield pa.array(fitted.score([t or "" for t in batch.to_pylist()]), pa.float64())
+            scores = [fitted.score([t or "" for t in batch.slice(at, PIECE_ROWS).to_pylist()])
+                      for at in range(0, len(batch), PIECE_ROWS)]
+            yield pa.array(np.concatenate([np.zeros(0), *scores]), pa.float64())
 
     return score(text)
-
-
-def _broadcast(model):
-    from pyspark.sql import SparkSession
-
-    return SparkSession.active().sparkContext.broadcast(model)

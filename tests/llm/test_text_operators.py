@@ -278,3 +278,33 @@ def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(12)] + [(100, 100), (None, 5), (70, 80)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
     assert got == {i: 0 for i in range(13)} | {70: 70, 80: 70}
+
+
+def test_scores_without_both_labels(spark, odd_docs, no_docs):
+    docs = odd_docs.select("doc_id", "text")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    for module, add, only in ((quality, quality.with_quality, 1.0), (toxicity, toxicity.with_toxicity, 0.0)):
+        for table, known, want in ((docs, labels, {only}), (docs, labels.limit(0), {0.5}), (no_docs, labels, set())):
+            scored = add(table, module.fit_from_table(table, known))
+            assert {r["score"] for r in scored.collect()} == want
+
+
+def test_harmless_settings_are_no_secrets(spark):
+    secret = lambda i: hashlib.sha1(str(i).encode()).hexdigest()  # made-up credentials
+    harmless = ['cache_key = "user_profile_v2_settings"', "api_version: 2024-01-01T00:00:00", "api_url=api1.example.com/v2/users",
+                'token_type = "access_token_v2"']
+    texts = harmless + [f"api_key = {secret(i)}" for i in range(20)]
+    found = jobs.scan_secrets(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)],
+                                                    "doc_id long, text string, source string"))
+    assert sorted(r["doc_id"] for r in found.where("secret").collect()) == list(range(len(harmless), len(texts)))
+
+
+def test_licences_that_differ_in_one_word(spark):
+    texts = {"Licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+             "Licensed under the Eclipse Public License, version 2.0": "EPL-2.0",
+             "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0", "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0",
+             "Licensed under the Apache License, Version 1.1": "Apache-1.1", "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+             "All rights reserved.\nReleased under the MIT License": "MIT", "All rights reserved.": "LicenseRef-proprietary",
+             "Licensed under the Northern Lights Licence of our house, version 2": None, "": None}
+    rows = licenses.scan_licences(spark.createDataFrame([(f"d{i}/x.c", t) for i, t in enumerate(texts)], "path string, text string"))
+    assert {r["path"]: r["licence"] for r in rows.collect()} == {f"d{i}/x.c": v for i, v in enumerate(texts.values())}
