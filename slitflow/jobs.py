@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from slitflow import DEFAULT_ROOT
 from slitflow.functions.columns import name_key
+from slitflow.operators import alignment, apertures, detector, lost_images, response
 from slitflow.operators import headers as hdr
 from slitflow.operators import listing, logbook as lb, outcomes as oc, params as pm, resolve as rs
 from slitflow.operators import spectra as sp
 from slitflow.operators import shapes
-from slitflow.operators.extract import spectrum_array
+from slitflow.operators.extract import spectra_long, spectrum_array
 from slitflow.operators.frames import decode_work
 from slitflow.operators.safe_map import apply_with_outcomes as safe_apply
 from slitflow.operators.safe_map import measure_frame
@@ -29,7 +30,7 @@ from slitflow.plans import campaign as cp
 from slitflow.plans import runs
 from slitflow.session import checkpoint_dir, materialize
 from slitflow.sinks import fits_files
-from slitflow.sinks.tables import read_by_night, with_night_marks, write_by_night
+from slitflow.sinks.tables import read_by_night, with_night_marks, write_by_night, write_table
 from slitflow.sources import tables as src
 from slitflow import schemas
 
@@ -331,6 +332,73 @@ def _calibrated_with_header(spark: SparkSession, folder: str, root: str) -> Data
                                 keep=("exptime", "airmass", "filter", "disperser"))
 
 
+def flux_calibrated_targets(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT,
+                            out_dir: str | None = None) -> DataFrame:
+    """Every target's true spectrum, from the instrument response learned on targets with a reference.
+
+    Writes each setup's response (``response``) and each image's calibrated spectrum (``calibrated``, by night).
+    """
+    out_dir = out_dir or run_folder(spark, "flux_calibrated_targets")
+    calibrated = materialize(_calibrated_with_header(spark, folder, root), "calibrated")
+    learned = response.setup_response(calibrated, sp.site_transmission(calibrated))
+    write_table(learned, os.path.join(out_dir, "response"))
+    learned = spark.read.schema(learned.schema).parquet(os.path.join(out_dir, "response"))
+    spectra = response.true_spectra(calibrated, learned)
+    write_by_night(spectra, os.path.join(out_dir, "calibrated"))
+    return sp.mean_per_bin(read_by_night(spark, os.path.join(out_dir, "calibrated"), spectra.schema))
+
+
+def align_spectra_to_reference(spark: SparkSession, folder: str, max_shift: int = 8,
+                               root: str = DEFAULT_ROOT) -> DataFrame:
+    """Each spectrum shifted onto the wavelengths of its target's reference."""
+    return alignment.align_spectra(_arrays(spark, folder, root), src.read_reference_spectra(spark, folder), max_shift)
+
+
+def observed_arrays(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Each good image's spectrum with the start of its exposure: night, tag, target, flux, date_obs."""
+    good = _good(spark, folder, root, {"window", "cards"}).withColumn("flux", spectrum_array())
+    return hdr.frame_observation_log(good, ("night", "tag", "target", "flux")).select(
+        "night", "tag", "target", "flux", "date_obs")
+
+
+def compare_aperture_widths(spark: SparkSession, folder: str, half_widths: tuple[int, ...] = (0, 1, 2),
+                            root: str = DEFAULT_ROOT) -> DataFrame:
+    """Signal to noise of the whole campaign under several aperture widths, and the best per disperser."""
+    raw, log, targets = _inputs(spark, folder)
+    staged = cp.image_metadata(raw, log, targets, root)
+    images = cp.processed_images(raw, staged.table, keep=("log_disperser",), stage_work=False,
+                                 estimate=staged.usable_bytes).where(F.col("status") == "ok")
+    return apertures.compare_aperture_widths(images.withColumnRenamed("log_disperser", "disperser"), half_widths)
+
+
+def extract_flat_fielded(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT,
+                         out_dir: str | None = None) -> DataFrame:
+    """Spectra of images corrected with the season's master bias and flat frames, which are written too."""
+    out_dir = out_dir or run_folder(spark, "extract_flat_fielded")
+    raw, log, targets = _inputs(spark, folder)
+    params = materialize(cp.campaign_params(raw, log, root), "params")
+    frames = {kind: detector.calibration_frames(params, kind) for kind in ("bias", "flat")}
+    length = detector.run_length(max(f.count() for f in frames.values()))
+
+    def stored(runs_of_frames: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(out_dir, name)
+        write_table(detector.median_runs(runs_of_frames), path)
+        return spark.read.parquet(path)
+
+    bias = stored(detector.pixel_runs(frames["bias"], raw, length), "master_bias")
+    flats = materialize(detector.pixel_runs(frames["flat"], raw, length), "flat-runs")
+    flat = stored(detector.flat_runs(flats, bias), "master_flat")
+    corrected = detector.correct_windows(_good(spark, folder, root, {"window"}), bias, flat, length)
+    return spectra_long(corrected.withColumn("flux", spectrum_array()))
+
+
+def recover_lost_images(spark: SparkSession, folder: str, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Spectra of valid images that the logbook cannot place, found by their headers and pixels."""
+    raw, log, targets = _inputs(spark, folder)
+    lost = lost_images.lost_images(cp.campaign_params(raw, log, root), raw, targets)
+    return lost_images.recover_spectra(lost, raw)
+
+
 def spectrum_outliers(spark: SparkSession, folder: str, limit: float = 2.0, root: str = DEFAULT_ROOT) -> DataFrame:
     """Each good spectrum's distance from its target's co-add, in units of the bin spread."""
     return sp.spectrum_outliers(materialize(_arrays(spark, folder, root), "arrays"), limit)

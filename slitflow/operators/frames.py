@@ -65,6 +65,12 @@ PRODUCTS = {
         T.StructField("centroid", T.DoubleType()),
         T.StructField("rounds", T.IntegerType()),
     ],
+    # Position and cutout of the brightest spectrum, where the given position has none.
+    "located": [
+        T.StructField("located_xpos", T.IntegerType()),
+        T.StructField("located_ypos", T.IntegerType()),
+        T.StructField("located_window", T.ArrayType(T.DoubleType())),
+    ],
     # What the header promises, also for files that are cut short.
     "check": [
         T.StructField("state", T.StringType()),
@@ -73,7 +79,7 @@ PRODUCTS = {
         T.StructField("stated_height", T.IntegerType()),
     ],
 }
-EXTRA_PRODUCTS = ("cards", "pixels", "window", "stats", "trace", "check")
+EXTRA_PRODUCTS = ("cards", "pixels", "window", "stats", "trace", "located", "check")
 
 
 def ship_code() -> None:
@@ -267,6 +273,32 @@ def refine_trace(pixels: np.ndarray, xpos: int, ypos: int, length: int = WINDOW_
     return y, centroid, rounds
 
 
+def locate_spectrum(pixels: np.ndarray, length: int = WINDOW_LENGTH, half: int = WINDOW_HALF) -> tuple[int, int] | None:
+    """Position (x, y) of the brightest spectrum of a frame, or None if no window fits.
+
+    The row is the one whose best window has the largest median flux, and the column the window with
+    the largest sum in that row. The first of equal ones counts; non-finite fluxes count as 0.
+    """
+    height, width = pixels.shape
+    if height < 2 * half + 1 or width < length:
+        return None
+    best, position = -np.inf, None
+    for y in range(half, height - half):
+        with np.errstate(invalid="ignore", over="ignore"):
+            aperture = pixels[y - 1] + pixels[y] + pixels[y + 1]
+            sky = pixels[y - half] + pixels[y - half + 1] + pixels[y + half - 1] + pixels[y + half]
+            flux = aperture - 3 * (sky / 4)
+        flux = np.where(np.isfinite(flux), flux, 0.0)
+        if np.count_nonzero(flux > best) < length // 2:
+            continue  # too few bright pixels for a larger median
+        windows = np.lib.stride_tricks.sliding_window_view(flux, length)
+        middle = np.partition(windows, (length // 2 - 1, length // 2), axis=1)[:, length // 2 - 1:length // 2 + 1]
+        median = float(middle.mean(axis=1).max())
+        if median > best:
+            best, position = median, (int(windows.sum(axis=1).argmax()), y)
+    return position
+
+
 def _cards_list(cards):
     return [{"card_no": no, "keyword": key, "value": value}
             for no, key, value in fits.keyword_values(cards)]
@@ -321,6 +353,11 @@ def _products_fn(in_names, content_name, want, has_pos, length, half, min_axes):
                     arrays.append(pa.array(extra["centroid"], pa.float64()))
                     arrays.append(pa.array(extra["rounds"], pa.int32()))
                     names += ["refined_ypos", "centroid", "rounds"]
+                if "located" in want:
+                    arrays.append(pa.array(extra["located_xpos"], pa.int32()))
+                    arrays.append(pa.array(extra["located_ypos"], pa.int32()))
+                    arrays.append(_list_array(extra["located_window"], np.float64))
+                    names += ["located_xpos", "located_ypos", "located_window"]
                 if "check" in want:
                     arrays.append(pa.array(extra["state"], pa.string()))
                     for n in ("stated_bitpix", "stated_width", "stated_height"):
@@ -394,6 +431,14 @@ def _products_fn(in_names, content_name, want, has_pos, length, half, min_axes):
                         extra["refined_ypos"].append(None)
                         extra["centroid"].append(None)
                         extra["rounds"].append(None)
+                if "located" in want:
+                    at = (x, y) if inside else None
+                    if at is None and valid and len(frame.shape) == 2:
+                        at = locate_spectrum(frame.pixels, length, half)
+                    extra["located_xpos"].append(at and at[0])
+                    extra["located_ypos"].append(at and at[1])
+                    extra["located_window"].append(
+                        at and frame.rows(at[1] - half, at[1] + half + 1)[:, at[0]:at[0] + length].ravel())
                 if "check" in want:
                     stated = frame is not None and frame.shape is not None
                     extra["state"].append("no_header" if frame is None else "complete" if valid
@@ -417,10 +462,11 @@ def frame_products(df: DataFrame, want: set[str] | frozenset[str], length: int =
                    half: int = WINDOW_HALF, content_col: str | None = "content", min_axes: int = 2) -> DataFrame:
     """Decode ``content`` once per row and add the requested products.
 
-    ``want`` picks among 'cards', 'pixels', 'window', 'stats', 'trace' and 'check';
-    the base columns header_ok, valid, bitpix, width and height are always
+    ``want`` picks among 'cards', 'pixels', 'window', 'stats', 'trace', 'located' and
+    'check'; the base columns header_ok, valid, bitpix, width and height are always
     added. 'window' and 'trace' use the row's ``xpos`` and ``ypos`` when
-    present (null positions give null products). ``content`` is dropped;
+    present (null positions give null products); 'located' searches the frame
+    where no window fits there. ``content`` is dropped;
     without a content column, the file at ``path`` is opened instead.
     """
     ship_code()

@@ -147,15 +147,20 @@ def bins_of(arrays: DataFrame, *extra: str) -> DataFrame:
             .withColumn("bin", F.col("bin").cast("int")))
 
 
-def target_coadd(arrays: DataFrame) -> DataFrame:
-    """Mean and sample standard deviation of the flux per target and bin."""
-    return (bins_of(arrays).groupBy("target", "bin")
+def mean_per_bin(bins: DataFrame) -> DataFrame:
+    """Mean and sample standard deviation of the flux per target and bin, from one row per image and bin."""
+    return (bins.groupBy("target", "bin")
             .agg(F.count(F.lit(1)).alias("n_images"),
                  F.avg("flux").alias("mean_flux"),
                  F.stddev_samp("flux").alias("stddev_flux"))
             .withColumn("stddev_flux", F.when(F.col("n_images") >= 2, F.col("stddev_flux"))))
 
 
+def target_coadd(arrays: DataFrame) -> DataFrame:
+    """Mean and spread of each target's spectra, bin by bin."""
+    return mean_per_bin(bins_of(arrays))
+
+
 def approx_flux_median(arrays: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median flux per target and bin with a rank error of at most n / accuracy."""
     return (bins_of(arrays).groupBy("target", "bin")
@@ -218,6 +223,14 @@ def nightly_extinction(calibrated: DataFrame) -> DataFrame:
             .select("night", "target", "bin", "n_points", "extinction", "intercept"))
 
 
+def transmission_points(calibrated: DataFrame) -> DataFrame:
+    """The calibrated bins that tell about the atmosphere, with y = -ln(ratio / exptime)."""
+    # In Spark's order NaN is above infinity.
+    finite = lambda c: (F.col(c) > 0) & (F.col(c) < float("inf"))
+    return (calibrated.where(finite("ratio") & finite("exptime") & F.col("airmass").isNotNull())
+            .withColumn("y", -F.log(F.col("ratio") / F.col("exptime"))))
+
+
 def site_transmission(calibrated: DataFrame) -> DataFrame:
     """The atmosphere's extinction and transmission per bin, from all targets and instrument setups.
 
@@ -225,10 +238,7 @@ def site_transmission(calibrated: DataFrame) -> DataFrame:
     each setup (target, filter and disperser). Sums around each setup's own means give the slope in two
     aggregations, however many setups there are.
     """
-    # In Spark's order NaN is above infinity.
-    finite = lambda c: (F.col(c) > 0) & (F.col(c) < float("inf"))
-    points = (calibrated.where(finite("ratio") & finite("exptime") & F.col("airmass").isNotNull())
-              .withColumn("y", -F.log(F.col("ratio") / F.col("exptime"))))
+    points = transmission_points(calibrated)
     setups = (points.groupBy("bin", "target", "filter", "disperser")
               .agg(F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "airmass").alias("sxx"),
                    F.regr_sxy("y", "airmass").alias("sxy"),
