@@ -9,8 +9,10 @@ words reach the target.
 
 The smallest keys are found without sorting a source. Its documents are counted
 into cells by key, and only the cell in which the target is reached is looked at
-document by document. Both the number of cells and the size of a cell grow with
-the square root of the source, so one source may hold most of the corpus.
+document by document. Cells follow the distribution that the source's own quality
+weights give its keys, so they are even for good and poor sources alike. Both the
+number of cells and the size of a cell grow with the square root of the source,
+so one source may hold most of the corpus.
 
 Defined results: a null source is a source of its own and comes last; null and
 empty texts have size 0; equal rows have equal keys and are taken or left
@@ -25,6 +27,8 @@ from pyspark.sql import functions as F
 
 from slitflow.session import materialize
 
+# Steps of the quality weight in the expected distribution of keys.
+LEVELS = 20
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -41,11 +45,13 @@ def prose_weight(text: Column) -> Column:
 
 
 def _with_key(docs: DataFrame, text: str, source: str, doc_id: str, seed: int) -> DataFrame:
-    """Add the sampling columns _source, _size and _key."""
+    """Add the sampling columns _source, _size, _key and _level (the quality weight, rounded)."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text, source), 11)
     uniform = (bits + 1) / F.lit(2.0 ** 53)
-    return docs.withColumns({"_source": F.col(source), "_size": word_count(F.col(text)),
-                             "_key": -F.log(uniform) / prose_weight(F.col(text))})
+    weighted = docs.withColumns({"_source": F.col(source), "_size": word_count(F.col(text)),
+                                 "_weight": prose_weight(F.col(text))})
+    return weighted.withColumns({"_key": -F.log(uniform) / F.col("_weight"),
+                                 "_level": F.round(F.col("_weight") * LEVELS) / LEVELS}).drop("_weight")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,
@@ -69,12 +75,24 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float,
     return (ranked.withColumn("_rate", left / F.sum("_weight").over(after))
             .withColumn("_rate", F.max(F.when(F.col("_rate") < F.col("_ratio"), F.col("_rate"))).over(everything))
             .withColumn("target", F.least(F.col("_rate") * F.col("_weight"), "_most"))
-            .select("_source", "source_size", "_docs", "target"))
+            .select(*sizes.columns, "target"))
+
+
+def _cell_of_key() -> Column:
+    """The cell of a document in its source; it never falls as the key grows.
+
+    It follows from how many of the source's documents are expected to have a smaller key.
+    """
+    smaller = F.aggregate("_levels", F.lit(0.0), lambda total, level: total + level["n"] * (
+        1 - F.exp(-F.col("_key") * level["_level"])))
+    return F.floor(smaller / F.ceil(F.sqrt("_docs")))
 
 
 def _cutoffs(keyed: DataFrame, weights: tuple[float, ...], share: float, max_epochs: float) -> DataFrame:
     """Per source: its size, target, complete epochs, and the largest key the sample takes."""
-    sizes = keyed.groupBy("_source").agg(F.sum("_size").alias("source_size"), F.count("*").alias("_docs"))
+    sizes = (keyed.groupBy("_source", "_level").agg(F.sum("_size").alias("size"), F.count("*").alias("n"))
+             .groupBy("_source").agg(F.sum("size").alias("source_size"), F.sum("n").alias("_docs"),
+                                     F.sort_array(F.collect_list(F.struct("_level", "n"))).alias("_levels")))
     epochs = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
     targets = materialize(
         source_targets(sizes, weights, share, max_epochs).withColumn("_epochs", epochs)
@@ -82,7 +100,7 @@ def _cutoffs(keyed: DataFrame, weights: tuple[float, ...], share: float, max_epo
         .withColumnRenamed("_source", "_mixed"), "mix-targets")
 
     cells = (_of_source(keyed.select("_source", "_size", "_key"), targets)
-             .withColumn("_cell", F.floor((1 - F.exp(-F.col("_key"))) * F.ceil(F.sqrt("_docs")))))
+             .withColumn("_cell", _cell_of_key()).drop("_levels"))
     until = F.sum("_words").over(Window.partitionBy("_source").orderBy("_cell"))
     edges = materialize(  # the cell in which the running number of words passes the rest
         cells.groupBy("_source", "_cell", "_rest").agg(F.sum("_size").alias("_words"))
@@ -112,7 +130,7 @@ def _with_copies(keyed: DataFrame, limits: DataFrame) -> DataFrame:
     return (_of_source(keyed.drop("source_size", "target", "copies", "size", "taken"), limits)
             .withColumn("copies", F.col("_epochs") + sampled)
             .withColumns({"size": F.col("_size"), "taken": F.col("_size") * F.col("copies")})
-            .drop("_source", "_size", "_key", "_mixed", "_epochs", "_limit"))
+            .drop("_source", "_size", "_key", "_mixed", "_epochs", "_limit", "_level"))
 
 
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
@@ -135,7 +153,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     Texts are not shuffled; each row is compared with its source's limit.
     """
     keyed = _with_key(docs, text, source, doc_id, seed)
-    limits = _cutoffs(materialize(keyed.select("_source", "_size", "_key"), "mix-keys"),
+    limits = _cutoffs(materialize(keyed.select("_source", "_size", "_key", "_level"), "mix-keys"),
                       weights, share, max_epochs)
     copies = _with_copies(keyed.select(F.struct(*docs.columns).alias("_row"), "_source", "_size", "_key"), limits)
     return copies.select(F.explode(F.array_repeat("_row", F.col("copies").cast("int"))).alias("_row")).select("_row.*")

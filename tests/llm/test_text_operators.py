@@ -63,6 +63,25 @@ def test_mix_meets_its_targets(odd_docs, no_docs):
     assert mixing.mix(no_docs).count() == 0
 
 
+def test_the_mix_takes_the_smallest_keys_from_even_cells(spark):
+    # One source of numbers and one of half prose, made up for the test.
+    docs = spark.range(40_000).selectExpr(
+        "id AS doc_id", "if(id % 2 = 0, 'numbers', 'half') AS source",
+        "concat_ws(' ', id, 71, if(id % 2 = 0, '12 34 56', 'plain words here'), repeat('9 ', int(id % 7))) AS text")
+    keyed = mixing._with_key(docs, "text", "source", "doc_id", 11)
+    plan = mixing.mix_plan(docs, share=0.6)
+    rows = plan.join(keyed.select("doc_id", "_key"), "doc_id").orderBy("_key").collect()
+    for source in ("numbers", "half"):
+        mine = [r for r in rows if r["source"] == source]
+        copies = [r["copies"] for r in mine]
+        assert copies == sorted(copies, reverse=True) and copies[0] - copies[-1] == 1
+        assert abs(sum(r["taken"] for r in mine) - mine[0]["target"]) <= max(r["size"] for r in mine) / 2
+    levels = keyed.groupBy("_source", "_level").count().groupBy("_source").agg(
+        F.sum("count").alias("_docs"), F.collect_list(F.struct("_level", F.col("count").alias("n"))).alias("_levels"))
+    cells = keyed.join(levels, "_source").groupBy("_source", mixing._cell_of_key().alias("cell")).count()
+    assert cells.count() > 200 and cells.agg(F.max("count")).first()[0] < 5 * 20_000 ** 0.5
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return jobs.vocabulary()
