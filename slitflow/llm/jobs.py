@@ -69,8 +69,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates for credentials in all documents, with the forest's verdict; values appear as checksums."""
     found = scan_secrets(read_table(spark, folder, "documents"))
-    return found.select("doc_id", "start", F.length("candidate").alias("length"),
-                        F.sha2("candidate", 256).alias("value_sha256"), "probability", "secret")
+    return found.select("doc_id", "start", "length", "value_sha256", "probability", "secret")
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:

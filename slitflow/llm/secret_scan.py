@@ -12,12 +12,16 @@ formats and random-looking values assigned to such a name are credentials; plain
 words, numbers, versions, dates, links and addresses are none. What is less clear gets
 no label. The forest then judges all candidates, also those that it learned from.
 
+Findings say where a credential stands (``start`` and ``length``, in characters) and hold
+its checksum, never the credential itself, so that stored findings give nothing away.
+
 Defined results: null and empty texts have no candidates; a null path has no
 path features; repeated rows give repeated findings; an empty table gives none.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections import Counter
@@ -154,8 +158,8 @@ def common_words(docs: DataFrame, text: str = "text", size: int = 3_000) -> froz
 
 def candidates(docs: DataFrame, dictionary: frozenset[str], doc_id: str = "doc_id", text: str = "text",
                path: str = "source") -> DataFrame:
-    """One row for each candidate: doc_id, text_hash, start, candidate, inputs, and the label its context gives it."""
-    found = "array<struct<start: bigint, candidate: string, label: double, inputs: array<double>>>"
+    """One row for each candidate: doc_id, text_hash, start, length, value_sha256, inputs, and the label its context gives it."""
+    found = "array<struct<start: bigint, length: int, value_sha256: string, label: double, inputs: array<double>>>"
 
     def scan(texts: list[str]) -> list[pa.Array]:
         out = []
@@ -164,11 +168,12 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], doc_id: str = "doc_i
             rows = []
             for start, end, kind in spans(whole):
                 value, before, after = whole[start:end], whole[max(0, start - 40):start], whole[end:end + 40]
-                rows.append({"start": start, "candidate": value, "label": context_label(value, before, after, kind),
-                             "inputs": describe(value, before, after, place, dictionary)})
+                checksum = hashlib.sha256(value.encode("utf-8", "surrogatepass")).hexdigest()
+                rows.append({"start": start, "length": end - start, "value_sha256": checksum,
+                             "label": context_label(value, before, after, kind), "inputs": describe(value, before, after, place, dictionary)})
             out.append(rows)
-        kind = pa.struct([("start", pa.int64()), ("candidate", pa.string()), ("label", pa.float64()),
-                          ("inputs", pa.list_(pa.float64()))])
+        kind = pa.struct([("start", pa.int64()), ("length", pa.int32()), ("value_sha256", pa.string()),
+                          ("label", pa.float64()), ("inputs", pa.list_(pa.float64()))])
         return [pa.array(out, pa.list_(kind))]
 
     blank = lambda c: F.coalesce(F.col(c), F.lit(""))
@@ -180,7 +185,7 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], doc_id: str = "doc_i
 
 def train(findings: DataFrame, sample_rows: int = 4_000, trees: int = 30, seed: int = 5) -> RandomForestClassificationModel:
     """Fit the forest to at most ``sample_rows`` different labelled findings of each label."""
-    distinct = (findings.groupBy("label", F.xxhash64("candidate", F.lit(seed)).alias("order"))
+    distinct = (findings.groupBy("label", F.xxhash64("value_sha256", F.lit(seed)).alias("order"))
                 .agg(F.min_by("inputs", F.xxhash64("inputs")).alias("inputs")))
     rows = [distinct.where(F.col("label") == v).orderBy("order").limit(sample_rows).select("label", "inputs")
             for v in (0.0, 1.0)]
@@ -207,15 +212,15 @@ def mask_secrets(docs: DataFrame, secrets: DataFrame, doc_id: str = "doc_id", te
 
     Long credentials are replaced wherever they occur in the text, short ones only where they were found.
     """
-    size = F.length("candidate")
     lists = secrets.where("secret").groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(
-        F.sort_array(F.collect_set(F.struct("start", size.alias("size"))), asc=False).alias("_places"),
-        F.sort_array(F.collect_set(F.when(size >= LONG, F.struct(size.alias("size"), "candidate"))), asc=False).alias("_long"))
-    needed = secrets.where("secret").agg(F.sum(F.octet_length("candidate") + 64)).first()[0] or 0
-    small = F.broadcast(lists) if needed <= broadcast_bytes else lists
+        F.sort_array(F.collect_set(F.struct("start", "length")), asc=False).alias("_places"))
+    small = F.broadcast(lists) if secrets.where("secret").count() * 64 <= broadcast_bytes else lists
     placed = F.aggregate("_places", F.col(text), lambda t, s: F.overlay(
-        t, F.lit(MASK), (s["start"] + 1).cast("int"), s["size"]))
-    masked = F.aggregate("_long", placed, lambda t, s: F.replace(t, s["candidate"], F.lit(MASK)))
+        t, F.lit(MASK), (s["start"] + 1).cast("int"), s["length"]))
+    values = F.transform(F.filter("_places", lambda s: s["length"] >= LONG), lambda s: F.struct(
+        s["length"], F.substring(text, (s["start"] + 1).cast("int"), s["length"]).alias("value")))
+    masked = F.aggregate(F.sort_array(F.array_distinct(values), asc=False), placed,
+                         lambda t, s: F.replace(t, s["value"], F.lit(MASK)))
     return (docs.join(small, F.col(doc_id).eqNullSafe(F.col("_doc")) & (F.xxhash64(text) == F.col("_hash")), "left")
             .withColumn(text, F.when(F.col("_places").isNull(), F.col(text)).otherwise(masked))
             .select(*docs.columns))

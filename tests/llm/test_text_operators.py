@@ -186,13 +186,20 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     assert neardup.drop_near_duplicates(no_docs).count() == 0
 
 
+def cut(text, finding):
+    """The value that a finding marks in its text."""
+    return text[finding["start"]:finding["start"] + finding["length"]]
+
+
 def test_secrets_are_found_and_masked(spark, odd_docs, no_docs):
     secret = lambda i: hashlib.sha1(str(i).encode()).hexdigest()  # made-up credentials
     rows = [(i, f'{prose(i, 20)} token = "{secret(i)}" {prose(-i, 9)}', None) for i in range(1, 30)]
     rows += [(100 + i, f"{prose(i)} {'thewordgoeson' * 2} end", "src") for i in range(30)] + [(200, None, None), (201, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = jobs.scan_secrets(docs)
-    assert {r["candidate"] for r in found.where("secret").collect()} == {secret(i) for i in range(1, 30)}
+    texts = {i: t for i, t, _ in rows}
+    assert {cut(texts[r["doc_id"]], r) for r in found.where("secret").collect()} == {secret(i) for i in range(1, 30)}
+    assert not any(secret(1) in str(r) for r in found.collect())
     masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs, found).collect()}
     assert masked == {i: t and t.replace(secret(i), secret_scan.MASK) for i, t, _ in rows}
     assert jobs.scan_secrets(odd_docs).where("secret").count() == 0 == jobs.scan_secrets(no_docs).count()
@@ -222,9 +229,9 @@ def test_every_form_of_secret_is_found(spark):
     harmless = ["plainwordsinonelongrun", "https://www.example.com/some/page.html", "first.middle.last@example.com"]
     for texts in [[f] for f in forms] + [forms + harmless]:
         docs = spark.createDataFrame([(i, t.format(key(i)), None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
-        secret = jobs.scan_secrets(docs).where("secret").select("doc_id", "candidate").collect()
+        secret = jobs.scan_secrets(docs).where("secret").collect()
         assert {r["doc_id"] for r in secret} == {i for i, t in enumerate(texts) if t in forms}
-        assert all(key(r["doc_id"]) in r["candidate"] for r in secret)
+        assert all(key(r["doc_id"]) in cut(texts[r["doc_id"]].format(key(r["doc_id"])), r) for r in secret)
     unclear = secret_scan.context_label(key(1), "commit ", "", "run")
     assert unclear is None
 
@@ -233,7 +240,7 @@ def test_secret_dictionary_and_sample_pass_over_copies(spark):
     docs = spark.createDataFrame([("copied text",)] * 3_000 + [(f"rare words {WORDS[i]}",) for i in range(14)], "text string")
     assert {"copied", "text", "rare", "words", *WORDS[:14]} <= secret_scan.common_words(docs)
     rows = [(1.0, "same", [0.0])] * 50 + [(1.0, f"k{i}", [1.0]) for i in range(5)] + [(0.0, f"w{i}", [2.0]) for i in range(5)]
-    model = secret_scan.train(spark.createDataFrame(rows, "label double, candidate string, inputs array<double>"), sample_rows=6)
+    model = secret_scan.train(spark.createDataFrame(rows, "label double, value_sha256 string, inputs array<double>"), sample_rows=6)
     found = spark.createDataFrame([([1.0],), ([2.0],)], "inputs array<double>")
     assert [r["secret"] for r in secret_scan.find_secrets(found, model).orderBy("inputs").collect()] == [True, False]
 
