@@ -19,6 +19,8 @@ table gives an empty result.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -88,19 +90,38 @@ def with_nearest_pivots(vectors: DataFrame, pivots: dict[int, np.ndarray], neare
     return vectors.mapInArrow(describe, schema)
 
 
-def _memberships(near: pa.ChunkedArray, pivots: int) -> np.ndarray:
-    rows = near.to_pylist()
-    out = np.zeros((len(rows), pivots), np.float32)
-    out[np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)] = 1
-    return out
+def index_size(vectors: int) -> tuple[int, int]:
+    """How many pivots an index of so many vectors has, and how many of them describe a vector.
+
+    Pivots grow with the square root of the table, so lists hold an ever smaller
+    share of it. Among more pivots, two near vectors agree on fewer; one more
+    nearest pivot for each doubling makes up for that.
+    """
+    pivots = max(PIVOTS, math.isqrt(vectors))
+    return pivots, NEAREST + round(math.log2(pivots / PIVOTS))
+
+
+def _meet_here(x: np.ndarray, y: np.ndarray, pivot: int) -> np.ndarray:
+    """Which rows of nearest pivots share at least ``SHARED``, ``pivot`` being the first of them."""
+    seen = np.unique(x)  # pivots that only y has are never shared
+
+    def members(near: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(seen, near), len(seen) - 1)
+        row, column = np.nonzero(seen[place] == near)
+        out = np.zeros((len(near), len(seen)), np.float32)
+        out[row, place[row, column]] = 1
+        return out
+
+    mx, my, first = members(x), members(y), np.searchsorted(seen, pivot)
+    return (mx @ my.T >= min(SHARED, x.shape[1])) & (mx[:, :first] @ my[:, :first].T == 0)
 
 
-def _compare(table: pa.Table, threshold: float, pivots: int) -> pa.Table:
+def _compare(table: pa.Table, threshold: float) -> pa.Table:
     """Linked copies and group label of each vector in two blocks of one pivot's list."""
     left, right = two_blocks(table)
     pivot, same = table["pivot"][0].as_py(), table["_a"][0] == table["_b"][0]
     x, y = unit_vectors(left["vector"]), unit_vectors(right["vector"])
-    mx, my = _memberships(left["near"], pivots), _memberships(right["near"], pivots)
+    near_x, near_y = (np.array(t["near"].to_pylist()) for t in (left, right))
     wx, wy = (t["copies"].to_numpy().astype(float) for t in (left, right))
     a, b = (t["node"].to_numpy() for t in (left, right))
     links_x, links_y = np.zeros(len(a)), np.zeros(len(b))
@@ -108,10 +129,10 @@ def _compare(table: pa.Table, threshold: float, pivots: int) -> pa.Table:
     for at in range(0, len(a), TILE_ROWS):
         tile = slice(at, at + TILE_ROWS)
         linked = x[tile] @ y.T >= threshold
-        linked &= mx[tile] @ my.T >= min(SHARED, mx[0].sum())
-        # Vectors that also share an earlier pivot are counted in that pivot's list.
-        linked &= mx[tile, :pivot] @ my[:, :pivot].T == 0
         linked &= a[tile, None] != b[None, :]
+        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        if len(rows):  # vectors that also share an earlier pivot are counted in that pivot's list
+            linked[np.ix_(rows, columns)] &= _meet_here(near_x[tile][rows], near_y[columns], pivot)
         links_x[tile] = linked @ wy
         if not same:
             links_y += wx[tile] @ linked
@@ -162,12 +183,12 @@ def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: str = "vec_id",
-                           embedding: str = "embedding", pivots: int = PIVOTS,
-                           nearest: int = NEAREST) -> DataFrame:
+                           embedding: str = "embedding", pivots: int | None = None,
+                           nearest: int | None = None) -> DataFrame:
     """Links and components of all vectors: vec_id, n_links, component_id and kept, one row each.
 
-    Raise ``pivots`` and ``nearest`` together with the table: a list holds
-    about nearest / pivots of all vectors.
+    Unless given, ``pivots`` and ``nearest`` follow the number of different
+    vectors (``index_size``); a list holds about nearest / pivots of them.
     """
     finite = F.coalesce(F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))), F.lit(False))
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(embedding).cast("array<double>").alias("vector"),
@@ -175,9 +196,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: s
     rows = rows.withColumn("node", F.xxhash64("vector"))
     distinct = materialize(rows.where("valid").groupBy("node").agg(
         F.any_value("vector").alias("vector"), F.count("*").alias("copies")), "vectors")
-    if distinct.isEmpty():
+    count = distinct.count()
+    if not count:
         return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
                            F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    usual = index_size(count)
+    pivots, nearest = pivots or usual[0], nearest or usual[1]
     described = with_nearest_pivots(distinct, choose_pivots(distinct, pivots), nearest)
     # Two vectors with SHARED pivots in common meet at the first, which is never their last.
     lists = described.withColumn("pivot", F.explode(F.slice("near", 1, F.greatest(
@@ -185,7 +209,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, vec_id: s
     lists = lists.withColumn("list", F.size("vector").cast("long") * pivots + F.col("pivot"))
     found = materialize(
         paired_blocks(lists, "list", "node", BLOCK_ROWS).groupBy("list", "_a", "_b")
-        .applyInArrow(lambda t: _compare(t, threshold, pivots), "node long, links long, other long"), "vector-links")
+        .applyInArrow(lambda t: _compare(t, threshold), "node long, links long, other long"), "vector-links")
 
     components = connected_components(found, "node", "other")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -300,6 +300,22 @@ def test_vectors_of_every_length_are_linked(spark):
     assert all(got[at + i] == got[at + i + n] for at, n in ((0, 100), (200, 100), (400, 1)) for i in range(n))
 
 
+def test_larger_indexes_keep_their_recall(spark):
+    assert embeddings.index_size(0) == embeddings.index_size(128 ** 2) == (128, 7)
+    assert embeddings.index_size(512 ** 2) == (512, 9)
+    r = np.random.default_rng(6)
+    x, away = r.normal(size=(2, 500, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    away -= (x * away).sum(axis=1)[:, None] * x
+    away /= np.linalg.norm(away, axis=1)[:, None]
+    both = np.concatenate([x, 0.91 * x + np.sqrt(1 - 0.91 ** 2) * away])  # pairs just within the threshold
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(both)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"])
+           for r in embeddings.near_duplicate_vectors(table, pivots=512, nearest=9).collect()}
+    assert all(got[i] in ((1, i % 500), (0, i)) for i in range(1000))
+    assert sum(n for n, _ in got.values()) >= 0.98 * 1000
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(12)] + [(100, 100), (None, 5), (70, 80)], "a long, b long")
     got = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
