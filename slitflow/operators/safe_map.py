@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from slitflow.functions import fits
 from slitflow.operators.frames import WINDOW_HALF, WINDOW_LENGTH, ship_code, attach_content
 from slitflow.operators.outcomes import with_labels
+from slitflow.session import bound_batches
 
 
 class RemoteServiceError(Exception):
@@ -59,6 +60,7 @@ def apply_with_outcomes(usable: DataFrame, raw: DataFrame, fn) -> DataFrame:
     ship_code()
     work = usable.select("path", "modification_time", "copy", "night", "tag", "target", "xpos", "ypos")
     rows, unique = attach_content(work, raw)
+    bound_batches(rows.sparkSession)
 
     def run(batches):
         for pdf in batches:

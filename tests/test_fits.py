@@ -5,6 +5,7 @@ import struct
 from urllib.parse import unquote
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from slitflow.functions import fits
@@ -112,6 +113,26 @@ def test_trace_refinement_moves_to_the_trace():
     assert (y2, c2, r2) == (12, None, 1)
 
 
+def test_image_bytes_reach_python_in_small_batches(spark):
+    limits = {f"spark.sql.execution.arrow.{n}": None for n in ("maxBytesPerBatch", "maxRecordsPerBatch")}
+    for name in limits:
+        limits[name] = spark.conf.get(name)
+        spark.conf.unset(name)
+    try:
+        files = spark.range(0, 40, 1, 1).selectExpr("id", "cast(repeat('x', 1000000) as binary) AS content")
+        assert frame_products(files, {"cards"}).where("not header_ok").count() == 40
+
+        def sizes(batches):
+            for b in batches:
+                yield pa.RecordBatch.from_pydict({"id": [b.nbytes]})
+
+        got = [r["id"] for r in files.mapInArrow(sizes, "id long").collect()]
+        assert sum(got) > 40_000_000 and max(got) < 12_000_000
+    finally:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+
+
 def test_frame_products_on_spark(spark):
     good = image(16, 70, 12, [i % 50 for i in range(70 * 12)])
     rows = [("a", good, 0, 5), ("b", b"junk", 0, 5), ("c", good, 10, 5)]
